@@ -1,0 +1,16 @@
+"""Join helpers whose physical strategy is backed by a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of ``df``; above the bound the
+    frame is returned unmarked and the planner shuffles both sides instead.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
