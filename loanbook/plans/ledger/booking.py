@@ -57,18 +57,18 @@ def book_movements(movements: DataFrame, catalog: DataFrame, accounts: DataFrame
     )
 
 
-def _day_accounts(accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+def day_accounts(accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """The business date's snapshot, keeping the date column for the keyed joins."""
     return scan_accounts(accounts, cfg.day).withColumn("information_date", F.lit(cfg.day))
 
 
 def receipt_ledger_day(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
-    return book_receipts(scan_receipts(inputs.receipts, cfg.day), _day_accounts(inputs.accounts, cfg), cfg)
+    return book_receipts(scan_receipts(inputs.receipts, cfg.day), day_accounts(inputs.accounts, cfg), cfg)
 
 
 def movement_ledger_day(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     return book_movements(
-        scan_movements(inputs.movements, cfg.day), inputs.catalog, _day_accounts(inputs.accounts, cfg), cfg
+        scan_movements(inputs.movements, cfg.day), inputs.catalog, day_accounts(inputs.accounts, cfg), cfg
     )
 
 
