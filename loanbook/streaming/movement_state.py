@@ -1,0 +1,94 @@
+"""Per-id currency sets of streamed movements, kept exactly across micro-batches.
+
+A labelled movement appears once per distinct currency found for *any*
+labelled row with the same id on the same date. When rows sharing an id arrive
+in different micro-batches (ids of different accounts can coincide), a later
+row can add a currency to the id; every earlier row of the id must then gain
+a line in that currency. The state of each (date, id) therefore holds its
+currency set and the rows seen so far, and each batch emits
+
+* new rows times the updated set, and
+* earlier rows times the currencies the batch added.
+
+Rows are serialized as JSON text in the state. A null id never matches any
+currency set: such rows pass through once with a null currency and no state.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+ROW_FIELDS = [
+    "g_detail_loan_type",
+    "contract_entity_branch_id",
+    "associated_contract_account_id",
+    "gf_detail_loan_amount",
+    "movement_sequence_id",
+    "gf_audit_operuser_id",
+]
+
+OUTPUT_SCHEMA = (
+    "gf_operation_date date, g_movement_id string, g_detail_loan_type string, "
+    "contract_entity_branch_id string, associated_contract_account_id string, "
+    "gf_detail_loan_amount decimal(17,2), movement_sequence_id string, gf_audit_operuser_id string, "
+    "g_detail_loan_currency_id string"
+)
+STATE_SCHEMA = "currencies string, rows string"
+_NULL = None
+
+
+def _encode_row(values: list) -> list:
+    return [None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in values]
+
+
+def _currencies_of(entry) -> list:
+    """Currencies found for one row: its account's snapshot currencies, or [null] if none."""
+    if entry is None or (isinstance(entry, float) and pd.isna(entry)):
+        return [_NULL]
+    values = list(entry)
+    return [None if v is None else v["c"] if isinstance(v, dict) else v[0] for v in values] or [_NULL]
+
+
+def _ordered_union(base: list, extra: list) -> tuple[list, list]:
+    merged, added = list(base), []
+    for value in extra:
+        if value not in merged:
+            merged.append(value)
+            added.append(value)
+    return merged, added
+
+
+def track_currency_sets(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    day, movement_id = key
+    frame = pd.concat(list(batches), ignore_index=True)
+    new_rows = [_encode_row([row[f] for f in ROW_FIELDS]) for _, row in frame.iterrows()]
+    out = []
+    if movement_id is None:
+        out = [[day, None, *r, None] for r in new_rows]
+    else:
+        if state.exists:
+            stored_currencies, stored_rows = state.get
+            currencies, rows = json.loads(stored_currencies), json.loads(stored_rows)
+        else:
+            currencies, rows = [], []
+        found = []
+        for entry in frame["_currencies"]:
+            found.extend(_currencies_of(entry))
+        merged, added = _ordered_union(currencies, found)
+        for r in new_rows:
+            out.extend([day, movement_id, *r, c] for c in merged)
+        for r in rows:
+            out.extend([day, movement_id, *r, c] for c in added)
+        state.update((json.dumps(merged), json.dumps(rows + new_rows)))
+    columns = ["gf_operation_date", "g_movement_id", *ROW_FIELDS, "g_detail_loan_currency_id"]
+    result = pd.DataFrame(out, columns=columns)
+    if not result.empty:
+        from decimal import Decimal
+
+        result["gf_detail_loan_amount"] = result["gf_detail_loan_amount"].map(
+            lambda v: None if v is None else Decimal(v)
+        )
+    yield result
