@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from importlib import resources
 
-THEMES = ("ledger", "steps", "reports", "quality", "accounts", "storage")
+PACKAGES = (
+    "loanbook.plans.ledger",
+    "loanbook.plans.steps",
+    "loanbook.plans.reports",
+    "loanbook.plans.quality",
+    "loanbook.plans.accounts",
+    "loanbook.plans.storage",
+    "loanbook.streaming",
+)
 
 
 def reference_sql(name: str) -> str:
     """Text of ``<name>.sql`` from whichever job package holds it."""
-    for theme in THEMES:
-        candidate = resources.files(f"loanbook.plans.{theme}").joinpath(f"{name}.sql")
+    for package in PACKAGES:
+        candidate = resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
             return candidate.read_text()
     raise KeyError(f"no reference SQL named {name}")
@@ -18,8 +26,8 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     names = []
-    for theme in THEMES:
-        for entry in resources.files(f"loanbook.plans.{theme}").iterdir():
+    for package in PACKAGES:
+        for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 names.append(entry.name[:-4])
     return sorted(names)

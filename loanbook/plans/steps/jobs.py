@@ -18,10 +18,12 @@ from loanbook.operators.catalog import (
 )
 from loanbook.operators.components import component_line, component_lines
 from loanbook.operators.conform import add_placeholders
+from loanbook.operators.conform import conform_ledger as conform
 from loanbook.operators.conform import rename_to_ledger as rename_columns
 from loanbook.operators.currency import (
     CURRENCY,
     attach_currency,
+    attach_movement_currency,
     movement_currency_lookup,
 )
 from loanbook.plans.ledger.booking import day_accounts, labelled_movements
@@ -214,3 +216,11 @@ def distinct_catalog_labels(spark: SparkSession, folder: str, catalog_id="C362",
 def catalog_label_preview(spark: SparkSession, folder: str, limit: int = 55) -> DataFrame:
     """Up to ``limit`` distinct loan-catalog labels in code-point order, null first."""
     return label_preview(read_table(spark, folder, "catalog_values"), limit)
+
+
+def conform_ledger(spark: SparkSession, folder: str, business_date=DAY, cutoff_date=None) -> DataFrame:
+    """The day's labelled, currency-tagged movements projected onto the 14 ledger columns."""
+    cfg = LedgerConfig(business_date=business_date, cutoff_date=cutoff_date)
+    labelled = movement_catalog_join(spark, folder, business_date)
+    with_currency = attach_movement_currency(labelled, day_accounts(read_table(spark, folder, "accounts"), cfg))
+    return conform(with_currency, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern)
