@@ -5,7 +5,9 @@ the absolute amounts and the spread their median absolute deviation, both from
 ``percentile_approx`` (a mergeable sketch, so a very busy account is summarized
 in pieces). A line scores by how many orders of magnitude it sits from the
 typical size, and by a robust z-score. A receipt keyed to the wrong account or
-typed a million times too large stands out with a magnitude near 6.
+typed a million times too large stands out with a magnitude near 6. An
+account with fewer than ``min_history`` lines of a kind is measured against
+the typical size of that kind over all accounts instead.
 """
 
 from __future__ import annotations
@@ -45,12 +47,23 @@ def amount_observations(lines: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD) -> DataFrame:
+def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD, min_history: int = 5) -> DataFrame:
     size = F.abs(F.col("amount"))
-    typical = observations.groupBy(*KEYS).agg(
-        F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("typical_amount"),
+    per_account = observations.groupBy(*KEYS).agg(
+        F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("_account_typical"),
         F.count(F.lit(1)).alias("history_rows"),
     )
+    # One row per (source, kind); adaptive execution broadcasts it once measured small.
+    per_kind = observations.groupBy("source", "kind").agg(
+        F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("_kind_typical")
+    )
+    typical = per_account.join(per_kind, ["source", "kind"]).select(
+        *KEYS,
+        "history_rows",
+        F.when(F.col("history_rows") >= min_history, F.col("_account_typical"))
+        .otherwise(F.col("_kind_typical"))
+        .alias("typical_amount"),
+    )
     with_typical = observations.join(typical, KEYS)
     spread = (
         with_typical.groupBy(*KEYS)
