@@ -100,9 +100,9 @@ def audit_parse_failures(receipts: DataFrame, movements: DataFrame) -> DataFrame
     )
 
 
-def late_rows(receipts: DataFrame, min_lag_days: int = 1) -> DataFrame:
-    """Receipts stamped ``min_lag_days`` or more calendar days after their transaction date."""
-    stamped = receipts.select(
+def late_rows(table: DataFrame, min_lag_days: int = 1) -> DataFrame:
+    """Rows stamped ``min_lag_days`` or more calendar days after their transaction date."""
+    stamped = table.select(
         "contract_entity_branch_id",
         "associated_contract_account_id",
         "transaction_date",

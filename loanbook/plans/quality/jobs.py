@@ -55,6 +55,11 @@ def late_receipts(spark: SparkSession, folder: str, min_lag_days: int = 1) -> Da
     return quality.late_rows(read_table(spark, folder, "receipts"), min_lag_days)
 
 
+def late_movements(spark: SparkSession, folder: str, min_lag_days: int = 1) -> DataFrame:
+    """Movements stamped at least ``min_lag_days`` days after their transaction date."""
+    return quality.late_rows(read_table(spark, folder, "movements"), min_lag_days)
+
+
 def receipt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per receipt id and date: amounts carried, amounts booked and the difference."""
     return quality.reconcile_receipts(read_table(spark, folder, "receipts"))
