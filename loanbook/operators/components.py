@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.config import RECEIPT_COMPONENTS
+from loanbook.config import COMPONENT_LABELS, RECEIPT_COMPONENTS
 from loanbook.functions import receipt_key
 from loanbook.schema import COMPONENT_LINE_COLUMNS, LEDGER_AMOUNT
 
@@ -46,31 +46,56 @@ def component_line(receipts: DataFrame, label: str, prefix: str = "MX", code: st
     )
 
 
-def component_lines(receipts: DataFrame, prefix: str = "MX", code: str = "14") -> DataFrame:
-    """All component lines of the given receipts (any dates), duplicates kept.
+def component_sums(
+    receipts: DataFrame, prefix: str = "MX", code: str = "14", per_receipt: dict[str, Column] | None = None
+) -> DataFrame:
+    """One row per receipt with at least one positive component: id, carried columns, six sums.
 
-    Each receipt gives 0 to 6 lines, at most one per label; amounts are widened
-    to the ledger's decimal(21,2) so the six components share one column.
+    Sums are widened to the ledger's decimal(21,2) so the six share one type.
+    ``per_receipt`` adds columns computed once per receipt, before the reshape
+    multiplies rows. Receipts with no positive sum are dropped here, before any
+    join or shuffle sees them.
     """
-    labels = [label for label, _ in RECEIPT_COMPONENTS]
+    labels = list(COMPONENT_LABELS)
+    extra = per_receipt or {}
+    sums = [component_sum(label).cast(LEDGER_AMOUNT).alias(label) for label in labels]
     wide = receipts.select(
         receipt_key(prefix, code).alias("g_movement_id"),
         F.col("transaction_date").alias("gf_operation_date"),
         *CARRIED,
-        *[component_sum(label).cast(LEDGER_AMOUNT).alias(label) for label in labels],
+        *[column.alias(name) for name, column in extra.items()],
+        *sums,
     )
-    ids = ["g_movement_id", "gf_operation_date", *CARRIED]
+    return wide.where(F.greatest(*[F.col(label) for label in labels]) > 0)
+
+
+def unpivot_components(wide: DataFrame) -> DataFrame:
+    """Reshape the six sums into one line per positive sum (an ``Expand`` node, no shuffle)."""
+    labels = list(COMPONENT_LABELS)
+    ids = [c for c in wide.columns if c not in labels]
     long = wide.unpivot(ids, labels, "g_detail_loan_type", "gf_detail_loan_amount")
-    return long.where(F.col("gf_detail_loan_amount") > 0).select(
-        "g_movement_id",
-        "g_detail_loan_type",
+    kept = long.where(F.col("gf_detail_loan_amount") > 0)
+    leading = ["g_movement_id", "g_detail_loan_type"]
+    rest = [c for c in ids if c not in ("g_movement_id", "gf_operation_date")]
+    return kept.select(
+        *leading,
         F.lit(None).cast(T.StringType()).alias("g_account_ref_move_id"),
         "gf_detail_loan_amount",
         "gf_operation_date",
-        *CARRIED,
+        *rest,
     )
 
 
+def component_lines(
+    receipts: DataFrame, prefix: str = "MX", code: str = "14", per_receipt: dict[str, Column] | None = None
+) -> DataFrame:
+    """All component lines of the given receipts (any dates), duplicates kept.
+
+    Each receipt gives 0 to 6 lines, at most one per label, from one scan.
+    """
+    return unpivot_components(component_sums(receipts, prefix, code, per_receipt))
+
+
 def component_states(receipts: DataFrame) -> DataFrame:
     """One row per receipt and component: the component's sum and whether it is booked.
 
@@ -96,5 +121,7 @@ __all__ = [
     "component_lines",
     "component_states",
     "component_sum",
+    "component_sums",
+    "unpivot_components",
     "with_receipt_key",
 ]

@@ -50,9 +50,12 @@ def conform_ledger(
 
     ``df`` carries the id, label, amount, currency, operation date, the audit
     sequence text and the operator column ``user_column``. The audit stamp is
-    parsed once and fills the three audit timestamps.
+    parsed once and fills the three audit timestamps; a ``_audit_ts`` column
+    already parsed upstream is used as it is.
     """
-    stamped = df.withColumn("_audit_ts", audit_timestamp("movement_sequence_id", stamp_pattern))
+    stamped = df if "_audit_ts" in df.columns else df.withColumn(
+        "_audit_ts", audit_timestamp("movement_sequence_id", stamp_pattern)
+    )
     return stamped.select(
         "g_movement_id",
         "g_detail_loan_type",

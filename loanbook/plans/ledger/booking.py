@@ -7,8 +7,10 @@ backfill or a stream): a line only ever meets the account snapshot of its own
 
 Plan shape, per half:
 
-* receipts: one scan -> project six sums -> ``Expand`` (unpivot) -> filter > 0
-  -> left join to the snapshot -> project. No shuffle besides the join's.
+* receipts: one scan -> project id, stamp and six sums, drop receipts with no
+  positive sum -> left join to the snapshot -> ``Expand`` (unpivot) -> filter
+  > 0 -> project. No shuffle besides the join's, which moves one row per
+  receipt rather than one per line.
 * movements: one scan -> broadcast join to the catalog (checked size) -> left
   join of the distinct (date, id, account) keys to the snapshot -> distinct
   currency sets -> left join back by (date, id) -> project.
@@ -19,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanbook.config import LedgerConfig, as_date
+from loanbook.functions import audit_timestamp
 from loanbook.operators.catalog import label_movements
-from loanbook.operators.components import component_lines
+from loanbook.operators.components import component_sums, unpivot_components
 from loanbook.operators.conform import conform_ledger
 from loanbook.operators.currency import attach_currency, attach_movement_currency
 from loanbook.sources.parquet import LedgerInputs, scan_accounts, scan_movements, scan_receipts
@@ -29,10 +32,14 @@ from pyspark.sql import functions as F
 
 def book_receipts(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """Receipt ledger lines for every date present in ``receipts``."""
-    lines = component_lines(receipts, cfg.key_prefix, cfg.receipt_code)
-    with_currency = attach_currency(lines, accounts)
+    # Receipts meet the snapshot before the reshape: the join probes (and, when
+    # it shuffles, moves) one row per receipt instead of up to six lines, and
+    # the stamp is parsed once per receipt.
+    stamp = {"_audit_ts": audit_timestamp("movement_sequence_id", cfg.stamp_pattern)}
+    wide = component_sums(receipts, cfg.key_prefix, cfg.receipt_code, per_receipt=stamp)
+    lines = unpivot_components(attach_currency(wide, accounts))
     return conform_ledger(
-        with_currency, user_column="user_audit_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
+        lines, user_column="user_audit_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
     )
 
 

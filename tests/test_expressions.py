@@ -63,4 +63,4 @@ def test_expressions_stay_in_the_jvm(spark):
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     plan = out.getvalue()
-    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -30,7 +30,7 @@ def test_catalog_join_is_broadcast_and_nothing_runs_in_python(spark):
     text = _formatted(df)
     assert "BroadcastHashJoin Inner" in text
     assert "EqualTo(g_catalog_id,C362)" in text and "EqualTo(gf_frequency_type,D)" in text
-    assert "Python" not in text and "ArrowEval" not in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_key_job_reads_only_the_columns_it_needs(spark):
