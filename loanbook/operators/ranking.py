@@ -1,12 +1,16 @@
 """Exact ranks within large groups without sending a whole group to one task.
 
 ``rank() OVER (PARTITION BY day ORDER BY total DESC)`` sorts every account of a
-day in a single task. Here each group is first cut into value ranges whose
-boundaries come from a mergeable quantile sketch; ranks are then computed
-within each range, and each range adds the row count of all ranges above it.
+day in a single task. Here the value axis is cut into ranges at quantile
+boundaries from a mergeable sketch; ranks are computed within each (group,
+range), and each range adds the row count of the ranges above it in its group.
 Equal values always fall in the same range, so the result is exactly SQL's
-``rank()`` (ties share a rank, the next rank skips) whatever the quality of
-the boundaries; the sketch only decides how evenly the work spreads.
+``rank()`` (ties share a rank, the next rank skips) whatever the quality of the
+boundaries; the sketch only decides how evenly the work spreads.
+
+The boundaries are ``ranges - 1`` numbers, fetched once and compiled into a
+plain comparison expression (no per-row lambda). The input is checkpointed
+first, so it is computed once although three steps read it.
 """
 
 from __future__ import annotations
@@ -15,24 +19,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_descending(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str = "rank",
-                    ranges: int = 64, accuracy: int = 10_000) -> DataFrame:
-    """Add ``rank_col``: 1 + the number of rows of the same group with a strictly larger value."""
+def range_boundaries(df: DataFrame, value_col: str, ranges: int, accuracy: int) -> list:
     cuts = [i / ranges for i in range(1, ranges)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(value_col, cuts, accuracy)).alias("_bounds")
-    )
-    # Range 0 holds the largest values; nulls sort last, in a range of their own.
-    # The boundary and offset tables hold one row per group and per range; adaptive
-    # execution broadcasts them once their measured size is known to be small.
-    above_value = F.size(F.filter(F.coalesce("_bounds", F.array()), lambda b: b > F.col(value_col)))
-    with_range = df.join(bounds, group_cols, "left").withColumn(
-        "_range", F.when(F.col(value_col).isNull(), F.lit(ranges)).otherwise(above_value)
-    ).drop("_bounds")
+    row = df.agg(F.percentile_approx(value_col, cuts, accuracy).alias("bounds")).collect()[0]
+    return sorted(set(row.bounds or []))
+
+
+def rank_descending(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str = "rank",
+                    ranges: int = 64, accuracy: int = 1_000, checkpoint: bool = True) -> DataFrame:
+    """Add ``rank_col``: 1 + the number of rows of the same group with a strictly larger value.
+
+    Null values rank after every non-null value of their group, as in SQL.
+    """
+    base = df.checkpoint() if checkpoint else df
+    bounds = range_boundaries(base, value_col, ranges, accuracy)
+    value = F.col(value_col)
+    # Range 0 holds the largest values: count the boundaries a value lies below.
+    below = sum(((value < F.lit(b)).cast("int") for b in bounds), F.lit(0))
+    with_range = base.withColumn("_range", F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(below))
     sizes = with_range.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and range; adaptive execution broadcasts it once measured small.
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(above), F.lit(0))).drop("_n")
-    within = Window.partitionBy(*group_cols, "_range").orderBy(F.col(value_col).desc())
+    within = Window.partitionBy(*group_cols, "_range").orderBy(value.desc())
     return (
         with_range.join(offsets, [*group_cols, "_range"], "left")
         .withColumn(rank_col, (F.col("_offset") + F.rank().over(within)).cast("int"))

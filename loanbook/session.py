@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from measured shuffle
 # sizes: it turns a join into a broadcast only when the measured side is small,
-# splits skewed join partitions (one very busy account) and coalesces small ones.
+# splits skewed join partitions (one very busy account can hold a large share
+# of a day's receipts; every join here keeps that side on the left, where a
+# left outer join can be split) and coalesces small ones.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -97,3 +97,17 @@ def test_ledger_ignores_partitioning(spark, rows, world):
     one = loan_ledger_day(LedgerInputs(**{k: v.coalesce(1) for k, v in frames.items()}), cfg)
     many = loan_ledger_day(LedgerInputs(**{k: v.repartition(7) for k, v in frames.items()}), cfg)
     assert spark_rows(one) == spark_rows(many)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.sampled_from(["d1", "d2"]), st.one_of(st.none(), st.integers(-3, 3))),
+                       min_size=1, max_size=40))
+def test_range_rank_equals_window_rank(spark, values):
+    from pyspark.sql import Window
+
+    from loanbook.operators.ranking import rank_descending
+
+    df = spark.createDataFrame(values, "g string, v int")
+    expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int"))
+    got = rank_descending(df, ["g"], "v", "r", ranges=4)
+    assert spark_rows(got) == spark_rows(expected)
