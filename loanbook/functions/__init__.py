@@ -3,6 +3,7 @@
 from loanbook.functions.audit import STAMP_SHAPE, audit_timestamp
 from loanbook.functions.catalog import catalog_label, concept_code
 from loanbook.functions.currency import normalize_currency
+from loanbook.functions.cutoff import cutoff_date
 from loanbook.functions.keys import movement_key, receipt_key
 
 __all__ = [
@@ -10,6 +11,7 @@ __all__ = [
     "audit_timestamp",
     "catalog_label",
     "concept_code",
+    "cutoff_date",
     "movement_key",
     "normalize_currency",
     "receipt_key",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions import audit_timestamp
+from loanbook.functions import audit_timestamp, cutoff_date
 from loanbook.schema import LEDGER_AMOUNT, LEDGER_COLUMNS, LEDGER_SCHEMA, PLACEHOLDER_COLUMNS
 
 
@@ -35,10 +35,6 @@ def rename_to_ledger(movements: DataFrame) -> DataFrame:
     )
 
 
-def cutoff_column(cutoff: dt.date | None):
-    return F.lit(cutoff) if cutoff is not None else F.current_date()
-
-
 def conform_ledger(
     df: DataFrame,
     *,
@@ -70,7 +66,7 @@ def conform_ledger(
         F.col(user_column).alias("gf_audit_operuser_id"),
         null_string("gf_user_audit_id"),
         F.col("_audit_ts").alias("gf_audit_date"),
-        cutoff_column(cutoff).alias("gf_cutoff_date"),
+        cutoff_date(cutoff).alias("gf_cutoff_date"),
     )
 
 

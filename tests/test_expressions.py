@@ -4,6 +4,8 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from loanbook.functions import audit_timestamp, catalog_label, concept_code, normalize_currency, receipt_key
 
 
@@ -64,3 +66,38 @@ def test_expressions_stay_in_the_jvm(spark):
         df.explain(mode="formatted")
     plan = out.getvalue()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cutoff_defaults_to_the_run_date(spark):
+    from loanbook.functions import cutoff_date
+
+    row = spark.range(1).select(cutoff_date().alias("c"), F.current_date().alias("today"),
+                                cutoff_date(dt.date(2022, 6, 16)).alias("p")).collect()[0]
+    assert row.c == row.today and row.p == dt.date(2022, 6, 16)
+
+
+def test_label_preview_keeps_the_first_55_of_60_labels(spark):
+    from loanbook.operators.catalog import distinct_labels, label_preview
+    from loanbook.schema import CATALOG_SCHEMA
+
+    # Made-up catalog: sixty distinct descriptions, two that clean to the same label, one null.
+    rows = [("C362", "D", f"{i:02d}1", f"LABEL {chr(65 + i // 26)}{chr(65 + i % 26)}") for i in range(60)]
+    rows += [("C362", "D", "981", "LABEL AA 7"), ("C362", "D", "991", None), ("C362", "M", "971", "MONTHLY")]
+    catalog = spark.createDataFrame(rows, CATALOG_SCHEMA)
+    assert distinct_labels(catalog).count() == 62
+    preview = [r[0] for r in label_preview(catalog).collect()]
+    assert len(preview) == 55 and preview[0] is None and preview[1] == "LABEL AA"
+
+
+def test_wrong_branch_finds_no_currency(spark):
+    from loanbook.operators.currency import attach_currency
+
+    day = dt.date(2022, 6, 15)
+    # Made-up line and snapshot row: the right account under another branch.
+    lines = spark.createDataFrame([("10010002", "0000000001", day)],
+                                  "contract_entity_branch_id string, associated_contract_account_id string, "
+                                  "gf_operation_date date")
+    snapshot = spark.createDataFrame([("10010001", "0000000001", "MXN", day)],
+                                     "concatenated_entity_branch_id string, account_id string, currency_id string, "
+                                     "information_date date")
+    assert [r.g_detail_loan_currency_id for r in attach_currency(lines, snapshot).collect()] == [None]
