@@ -91,15 +91,16 @@ def inputs_quarantine(spark: SparkSession, folder: str, output_folder: str | Non
     Each table is written once to ``output_folder/<table>``, partitioned by
     ``status`` (``clean`` or ``quarantined``): the ledger can read the clean
     partition directly, and the quarantined one keeps every set-aside row with
-    its ``reasons``. Returns the quarantined rows of both tables.
+    its ``reasons``. The folder must not exist yet; nothing is overwritten.
+    Returns the quarantined rows of both tables.
     """
     out = (output_folder or work_folder(spark, "inputs_quarantine")).rstrip("/")
     receipts = quality.quarantine_status(quality.flag_receipts(read_table(spark, folder, "receipts")))
     movements = quality.quarantine_status(
         quality.flag_movements(read_table(spark, folder, "movements"), read_table(spark, folder, "catalog_values"))
     )
-    receipts.write.mode("overwrite").partitionBy("status").parquet(f"{out}/receipts")
-    movements.write.mode("overwrite").partitionBy("status").parquet(f"{out}/movements")
+    receipts.write.partitionBy("status").parquet(f"{out}/receipts")
+    movements.write.partitionBy("status").parquet(f"{out}/movements")
     parts = []
     for table in ("receipts", "movements"):
         written = spark.read.parquet(f"{out}/{table}")

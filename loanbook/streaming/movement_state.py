@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 
@@ -40,55 +41,46 @@ STATE_SCHEMA = "currencies string, rows string"
 _NULL = None
 
 
-def _encode_row(values: list) -> list:
-    return [None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in values]
+def _text(value):
+    return None if value is None or (isinstance(value, float) and value != value) else str(value)
 
 
 def _currencies_of(entry) -> list:
     """Currencies found for one row: its account's snapshot currencies, or [null] if none."""
-    if entry is None or (isinstance(entry, float) and pd.isna(entry)):
+    if entry is None or (isinstance(entry, float) and entry != entry) or len(entry) == 0:
         return [_NULL]
-    values = list(entry)
-    return [None if v is None else v["c"] if isinstance(v, dict) else v[0] for v in values] or [_NULL]
+    return [v["c"] if isinstance(v, dict) else v[0] for v in entry]
 
 
-def _ordered_union(base: list, extra: list) -> tuple[list, list]:
-    merged, added = list(base), []
-    for value in extra:
-        if value not in merged:
-            merged.append(value)
-            added.append(value)
-    return merged, added
+OUTPUT_COLUMNS = ["gf_operation_date", "g_movement_id", *ROW_FIELDS, "g_detail_loan_currency_id"]
+
+
+def _frame(out: list) -> pd.DataFrame:
+    frame = pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+    frame["gf_detail_loan_amount"] = [None if v is None else Decimal(v) for v in frame["gf_detail_loan_amount"]]
+    return frame
 
 
 def track_currency_sets(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     day, movement_id = key
-    frame = pd.concat(list(batches), ignore_index=True)
-    new_rows = [_encode_row([row[f] for f in ROW_FIELDS]) for _, row in frame.iterrows()]
-    out = []
+    frames = list(batches)
+    frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    new_rows = [[_text(v) for v in row] for row in frame[ROW_FIELDS].itertuples(index=False, name=None)]
     if movement_id is None:
-        out = [[day, None, *r, None] for r in new_rows]
+        yield _frame([[day, None, *r, None] for r in new_rows])
+        return
+    if state.exists:
+        stored_currencies, stored_rows = state.get
+        currencies, rows = json.loads(stored_currencies), json.loads(stored_rows)
     else:
-        if state.exists:
-            stored_currencies, stored_rows = state.get
-            currencies, rows = json.loads(stored_currencies), json.loads(stored_rows)
-        else:
-            currencies, rows = [], []
-        found = []
-        for entry in frame["_currencies"]:
-            found.extend(_currencies_of(entry))
-        merged, added = _ordered_union(currencies, found)
-        for r in new_rows:
-            out.extend([day, movement_id, *r, c] for c in merged)
-        for r in rows:
-            out.extend([day, movement_id, *r, c] for c in added)
-        state.update((json.dumps(merged), json.dumps(rows + new_rows)))
-    columns = ["gf_operation_date", "g_movement_id", *ROW_FIELDS, "g_detail_loan_currency_id"]
-    result = pd.DataFrame(out, columns=columns)
-    if not result.empty:
-        from decimal import Decimal
-
-        result["gf_detail_loan_amount"] = result["gf_detail_loan_amount"].map(
-            lambda v: None if v is None else Decimal(v)
-        )
-    yield result
+        currencies, rows = [], []
+    added = []
+    for entry in frame["_currencies"]:
+        for value in _currencies_of(entry):
+            if value not in currencies:
+                currencies.append(value)
+                added.append(value)
+    out = [[day, movement_id, *r, c] for r in new_rows for c in currencies]
+    out += [[day, movement_id, *r, c] for r in rows for c in added]
+    state.update((json.dumps(currencies), json.dumps(rows + new_rows)))
+    yield _frame(out)
