@@ -13,18 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanbook.config import LedgerConfig
-from loanbook.functions import normalize_currency
 from loanbook.operators.components import component_lines
 from loanbook.operators.conform import conform_ledger
 from loanbook.operators.reporting import TOTAL
+from loanbook.operators.currency import CURRENCY, movement_currency_lookup
 from loanbook.plans.ledger.booking import book_receipts, labelled_movements
 from loanbook.schema import INPUT_SCHEMAS, LEDGER_COLUMNS, LEDGER_SCHEMA
 from loanbook.session import work_folder
 from loanbook.sources.parquet import read_table
-from loanbook.streaming import movement_state
 from loanbook.streaming.sources import read_stream, run_to_end
 
 
@@ -40,30 +38,42 @@ def receipt_ledger_stream(receipts_stream: DataFrame, accounts: DataFrame, cfg:
 
 def movement_ledger_stream(movements_stream: DataFrame, catalog: DataFrame, accounts: DataFrame,
                            cfg: LedgerConfig) -> DataFrame:
-    """Streaming movement ledger, with exact per-id currency sets kept in state."""
+    """Streaming movement ledger with exact per-id currency sets, planned entirely in the JVM.
+
+    The batch rule, each labelled row once per distinct currency found for any
+    labelled row with its (date, id), becomes two stateful streaming steps:
+
+    * a streaming distinct of (date, id, currency) over the labelled rows
+      looked up in the static snapshots (null currency when unmatched), which
+      emits each currency of an id once, when first seen;
+    * a stream-stream inner join of the labelled rows with those currencies on
+      (date, id), which pairs a new row with every currency already seen and
+      a newly seen currency with every row already seen, so rows sharing an id
+      that arrive in different micro-batches still meet.
+
+    Rows with a null id cannot join and pass through once with a null currency.
+    No watermark is set: late rows are never dropped, and both joins keep their
+    state in the checkpoint.
+    """
     labelled = labelled_movements(movements_stream, catalog, cfg)
-    account_sets = accounts.groupBy(
-        F.col("concatenated_entity_branch_id").alias("_b"),
-        F.col("account_id").alias("_a"),
-        F.col("information_date").alias("_d"),
-    ).agg(F.collect_list(F.struct(normalize_currency("currency_id").alias("c"))).alias("_currencies"))
-    match = (
-        (labelled["contract_entity_branch_id"] == account_sets["_b"])
-        & (labelled["associated_contract_account_id"] == account_sets["_a"])
-        & (labelled["gf_operation_date"] == account_sets["_d"])
-    )
-    with_sets = labelled.join(account_sets, match, "left").select(
-        "gf_operation_date", "g_movement_id", *movement_state.ROW_FIELDS, "_currencies"
+    currencies = (
+        movement_currency_lookup(labelled.where(F.col("g_movement_id").isNotNull()), accounts)
+        .withColumnRenamed("gf_operation_date", "_c_date")
+        .withColumnRenamed("g_movement_id", "_c_id")
+        .dropDuplicates(["_c_date", "_c_id", CURRENCY])
     )
-    tracked = with_sets.groupBy("gf_operation_date", "g_movement_id").applyInPandasWithState(
-        movement_state.track_currency_sets,
-        movement_state.OUTPUT_SCHEMA,
-        movement_state.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    keyed = labelled.where(F.col("g_movement_id").isNotNull())
+    joined = keyed.join(
+        currencies,
+        (keyed["gf_operation_date"] == currencies["_c_date"]) & (keyed["g_movement_id"] == currencies["_c_id"]),
+        "inner",
+    ).drop("_c_date", "_c_id")
+    unkeyed = labelled.where(F.col("g_movement_id").isNull()).withColumn(
+        CURRENCY, F.lit(None).cast("string")
     )
+    booked = joined.unionByName(unkeyed)
     return conform_ledger(
-        tracked, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
+        booked, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
     )
 
 
