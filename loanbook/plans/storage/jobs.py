@@ -96,8 +96,11 @@ def ledger_backfill(
     for batch in batches[:max_jobs]:
         ledger = loan_ledger_all_dates(inputs, cfg, dates=batch)
         with legacy_parquet_session(spark):
+            # Rows of one date go to the same tasks (split when a date is large),
+            # so each date gets a few full files rather than one per upstream task.
             (
-                ledger.write.mode("overwrite")
+                ledger.hint("rebalance", PARTITION)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(PARTITION)
                 .parquet(out)

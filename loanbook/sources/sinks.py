@@ -37,9 +37,14 @@ def legacy_parquet_session(spark: SparkSession):
 
 
 def write_legacy_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path`` in the legacy Parquet layout and calendar."""
+    """Write ``df`` to ``path`` in the legacy Parquet layout and calendar.
+
+    A ``rebalance`` before the write lets adaptive execution cut the rows into
+    evenly sized tasks (and so files of a sensible size), however the upstream
+    plan happened to be partitioned.
+    """
     with legacy_parquet_session(df.sparkSession):
-        df.write.mode(mode).parquet(path)
+        df.hint("rebalance").write.mode(mode).parquet(path)
 
 
 def partition_path(root: str, column: str, day: str | dt.date) -> str:
