@@ -44,3 +44,19 @@ def test_six_components_cost_one_scan(spark):
     df = steps.receipt_components(spark, data_folder("sf0.001"))
     text = _formatted(df)
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) == 1
+
+
+def test_day_filter_prunes_date_partitioned_inputs(spark, scratch):
+    from loanbook.sources.parquet import read_table
+    from tests.helpers import spark_rows
+
+    folder = data_folder("sf0.001")
+    for name, column in (("receipts", "transaction_date"), ("movements", "transaction_date"),
+                         ("accounts", "information_date")):
+        read_table(spark, folder, name).write.partitionBy(column).parquet(f"{scratch}/{name}.parquet")
+    read_table(spark, folder, "catalog_values").write.parquet(f"{scratch}/catalog_values.parquet")
+    df = ledger.loan_ledger(spark, scratch, cutoff_date="2022-07-01")
+    text = _formatted(df)
+    assert re.search(r"PartitionFilters: \[[^\]]*transaction_date[^\]]*= 2022-06-15", text)
+    assert re.search(r"PartitionFilters: \[[^\]]*information_date[^\]]*= 2022-06-15", text)
+    assert spark_rows(df) == spark_rows(ledger.loan_ledger(spark, folder, cutoff_date="2022-07-01"))
