@@ -57,8 +57,6 @@ class LedgerConfig:
     key_prefix: str = "MX"
     receipt_code: str = "14"
     movement_code: str = "54"
-    # Upper bound on the filtered catalog for it to be broadcast to every task.
-    catalog_broadcast_rows: int = 100_000
 
     @property
     def day(self) -> dt.date:

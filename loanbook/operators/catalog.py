@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import catalog_label, concept_code, movement_key
-from loanbook.operators.joins import broadcast_if_small
 from loanbook.schema import LABELLED_MOVEMENT_COLUMNS
 from loanbook.sources.parquet import scan_catalog
 
@@ -69,25 +68,25 @@ def label_movements(
     frequency: str = "D",
     prefix: str = "MX",
     code: str = "54",
-    broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Pair each movement with every loan-catalog entry of its concept code.
 
     Exact text match (``' 1'`` never equals ``'01'``, null never matches); each
     pair is a row with the full amount; movements without an entry vanish. The
-    catalog side is a small taxonomy: it is broadcast after a row-count check,
-    so the movements are never shuffled for this join.
+    catalog is a small taxonomy: the planner broadcasts it because its scan is
+    measured below ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
+    execution re-checks the filtered size at run time), so the movements are
+    never shuffled for this join. A catalog grown past the threshold would be
+    joined by shuffling instead, with the same result.
     """
-    labels = broadcast_if_small(loan_catalog(catalog, catalog_id, frequency), broadcast_rows)
+    labels = loan_catalog(catalog, catalog_id, frequency)
     keyed = keyed_movements(movements, prefix, code)
     joined = keyed.join(labels, keyed["concept_id"] == labels["concept_code"], "inner")
     return joined.select(*LABELLED_MOVEMENT_COLUMNS)
 
 
-def unmatched_concepts(movements: DataFrame, catalog: DataFrame, catalog_id: str = "C362", frequency: str = "D",
-                       broadcast_rows: int = 100_000) -> DataFrame:
+def unmatched_concepts(movements: DataFrame, catalog: DataFrame, catalog_id: str = "C362",
+                       frequency: str = "D") -> DataFrame:
     """Movements whose concept code has no loan-catalog entry (null codes included)."""
-    codes = broadcast_if_small(
-        loan_catalog(catalog, catalog_id, frequency).select("concept_code").distinct(), broadcast_rows
-    )
+    codes = loan_catalog(catalog, catalog_id, frequency).select("concept_code").distinct()
     return movements.join(codes, movements["concept_id"] == codes["concept_code"], "left_anti")

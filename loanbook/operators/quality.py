@@ -17,7 +17,6 @@ from loanbook.config import RECEIPT_COMPONENTS
 from loanbook.functions import audit_timestamp, receipt_key
 from loanbook.operators.catalog import loan_catalog
 from loanbook.operators.components import component_sum
-from loanbook.operators.joins import broadcast_if_small
 from loanbook.schema import RECEIPT_AMOUNT_COLUMNS
 
 RECONCILE = T.DecimalType(38, 2)
@@ -54,15 +53,15 @@ def unmatched_receipt_accounts(receipts: DataFrame, accounts: DataFrame) -> Data
     return keys.join(snapshot, match, "left_anti")
 
 
-def concept_codes(catalog: DataFrame, catalog_id: str, frequency: str, broadcast_rows: int) -> DataFrame:
-    codes = loan_catalog(catalog, catalog_id, frequency).select("concept_code").distinct()
-    return broadcast_if_small(codes, broadcast_rows)
+def concept_codes(catalog: DataFrame, catalog_id: str, frequency: str) -> DataFrame:
+    """Distinct concept codes of the loan catalog (a small taxonomy the planner broadcasts)."""
+    return loan_catalog(catalog, catalog_id, frequency).select("concept_code").distinct()
 
 
-def with_known_concept(movements: DataFrame, catalog: DataFrame, catalog_id: str = "C362", frequency: str = "D",
-                       broadcast_rows: int = 100_000) -> DataFrame:
+def with_known_concept(movements: DataFrame, catalog: DataFrame, catalog_id: str = "C362",
+                       frequency: str = "D") -> DataFrame:
     """Movements with ``_known_concept``: whether their concept code has a loan-catalog entry."""
-    codes = concept_codes(catalog, catalog_id, frequency, broadcast_rows).withColumn("_known", F.lit(True))
+    codes = concept_codes(catalog, catalog_id, frequency).withColumn("_known", F.lit(True))
     joined = movements.join(codes, movements["concept_id"] == codes["concept_code"], "left")
     return joined.withColumn("_known_concept", F.coalesce("_known", F.lit(False))).drop("concept_code", "_known")
 

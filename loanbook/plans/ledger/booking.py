@@ -11,7 +11,8 @@ Plan shape, per half:
   positive sum -> left join to the snapshot -> ``Expand`` (unpivot) -> filter
   > 0 -> project. No shuffle besides the join's, which moves one row per
   receipt rather than one per line.
-* movements: one scan -> broadcast join to the catalog (checked size) -> left
+* movements: one scan -> broadcast join to the catalog (size-checked by the
+  planner) -> left
   join of the distinct (date, id, account) keys to the snapshot -> distinct
   currency sets -> left join back by (date, id) -> project.
 """
@@ -51,7 +52,6 @@ def labelled_movements(movements: DataFrame, catalog: DataFrame, cfg: LedgerConf
         frequency=cfg.frequency,
         prefix=cfg.key_prefix,
         code=cfg.movement_code,
-        broadcast_rows=cfg.catalog_broadcast_rows,
     )
 
 
