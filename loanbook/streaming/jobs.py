@@ -11,6 +11,7 @@ folders under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,13 +88,35 @@ def _ledger_sink(spark, stream, output, checkpoint) -> DataFrame:
 
 def ledger_stream_receipts(spark: SparkSession, folder: str, cutoff_date=None, output_folder: str | None = None,
                            checkpoint_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Keep the receipt ledger of every date current from streamed receipts."""
+    """Keep the receipt ledger of every date current from streamed receipts.
+
+    Each micro-batch is booked as a batch job against only the snapshots of
+    the dates it carries (a handful of values, fetched from the batch), so the
+    account table is read with a pushed-down date filter instead of whole on
+    every trigger. A batch writes its lines to ``batch=<id>`` under the output
+    folder; a batch replayed after a restart replaces its own folder, so no
+    line is stored twice.
+    """
     output, checkpoint = _folders(spark, "ledger_stream_receipts", output_folder, checkpoint_folder)
     cfg = LedgerConfig(cutoff_date=cutoff_date)
-    stream = receipt_ledger_stream(
-        read_stream(spark, folder, "receipts", files_per_batch), read_table(spark, folder, "accounts"), cfg
-    )
-    return _ledger_sink(spark, stream, output, checkpoint)
+    accounts = read_table(spark, folder, "accounts")
+
+    def book(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            days = [r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None]
+            snapshots = accounts.where(F.col("information_date").isin(days))
+            lines = book_receipts(batch, snapshots, cfg).select(*LEDGER_COLUMNS)
+            lines.hint("rebalance").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    stream = read_stream(spark, folder, "receipts", files_per_batch)
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(book))
+    try:
+        return spark.read.parquet(output).select(*LEDGER_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def ledger_stream_movements(spark: SparkSession, folder: str, cutoff_date=None, output_folder: str | None = None,
