@@ -19,7 +19,8 @@ from loanbook.config import LedgerConfig
 from loanbook.operators.components import component_lines
 from loanbook.operators.conform import conform_ledger
 from loanbook.operators.reporting import TOTAL
-from loanbook.operators.currency import CURRENCY, movement_currency_lookup
+from loanbook.functions import normalize_currency
+from loanbook.operators.currency import CURRENCY
 from loanbook.plans.ledger.booking import book_receipts, labelled_movements
 from loanbook.schema import INPUT_SCHEMAS, LEDGER_COLUMNS, LEDGER_SCHEMA
 from loanbook.session import work_folder
@@ -37,44 +38,76 @@ def receipt_ledger_stream(receipts_stream: DataFrame, accounts: DataFrame, cfg:
     return book_receipts(receipts_stream, accounts, cfg)
 
 
-def movement_ledger_stream(movements_stream: DataFrame, catalog: DataFrame, accounts: DataFrame,
-                           cfg: LedgerConfig) -> DataFrame:
-    """Streaming movement ledger with exact per-id currency sets, planned entirely in the JVM.
+STAGED_MOVEMENTS_SCHEMA = (
+    "g_movement_id string, g_detail_loan_type string, concept_id string, contract_entity_branch_id string, "
+    "associated_contract_account_id string, gf_detail_loan_amount decimal(17,2), gf_operation_date date, "
+    "movement_sequence_id string, gf_audit_operuser_id string, _currencies array<struct<c:string>>, batch bigint"
+)
+
+
+def stage_labelled_movements(batch: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Label one micro-batch of movements and attach the currencies of each row's own account-day.
+
+    Only the snapshots of the batch's dates are read (a handful of values,
+    fetched from the batch). ``_currencies`` lists the normalized currency of
+    every matching snapshot row (each in a one-field struct, so nulls are
+    kept), or is null when the account has none that day.
+    """
+    days = [r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None]
+    snapshots = accounts.where(F.col("information_date").isin(days))
+    per_account_day = snapshots.groupBy(
+        F.col("concatenated_entity_branch_id").alias("_b"),
+        F.col("account_id").alias("_a"),
+        F.col("information_date").alias("_d"),
+    ).agg(F.collect_list(F.struct(normalize_currency("currency_id").alias("c"))).alias("_currencies"))
+    labelled = labelled_movements(batch, catalog, cfg)
+    match = (
+        (labelled["contract_entity_branch_id"] == per_account_day["_b"])
+        & (labelled["associated_contract_account_id"] == per_account_day["_a"])
+        & (labelled["gf_operation_date"] == per_account_day["_d"])
+    )
+    return labelled.join(per_account_day, match, "left").drop("_b", "_a", "_d")
+
+
+def movement_ledger_from_staged(staged: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Streaming movement ledger over staged rows, with exact per-id currency sets.
 
     The batch rule, each labelled row once per distinct currency found for any
     labelled row with its (date, id), becomes two stateful streaming steps:
 
-    * a streaming distinct of (date, id, currency) over the labelled rows
-      looked up in the static snapshots (null currency when unmatched), which
-      emits each currency of an id once, when first seen;
-    * a stream-stream inner join of the labelled rows with those currencies on
-      (date, id), which pairs a new row with every currency already seen and
-      a newly seen currency with every row already seen, so rows sharing an id
+    * a streaming distinct of (date, id, currency), which emits each currency
+      of an id once, when first seen;
+    * a stream-stream inner join of the rows with those currencies on
+      (date, id), which pairs a new row with every currency already seen and a
+      newly seen currency with every row already seen, so rows sharing an id
       that arrive in different micro-batches still meet.
 
     Rows with a null id cannot join and pass through once with a null currency.
-    No watermark is set: late rows are never dropped, and both joins keep their
-    state in the checkpoint.
+    No watermark is set: late rows are never dropped, and the state lives in
+    the checkpoint.
     """
-    labelled = labelled_movements(movements_stream, catalog, cfg)
+    keyed = staged.where(F.col("g_movement_id").isNotNull())
+    # Each currency sits in a one-field struct, so a null currency stays in the list.
+    unmatched = F.array(F.struct(F.lit(None).cast("string").alias("c")))
+    found = F.explode(F.coalesce(F.col("_currencies"), unmatched))
     currencies = (
-        movement_currency_lookup(labelled.where(F.col("g_movement_id").isNotNull()), accounts)
-        .withColumnRenamed("gf_operation_date", "_c_date")
-        .withColumnRenamed("g_movement_id", "_c_id")
+        keyed.select(
+            F.col("gf_operation_date").alias("_c_date"), F.col("g_movement_id").alias("_c_id"), found.alias("_found")
+        )
+        .select("_c_date", "_c_id", F.col("_found.c").alias(CURRENCY))
         .dropDuplicates(["_c_date", "_c_id", CURRENCY])
     )
-    keyed = labelled.where(F.col("g_movement_id").isNotNull())
-    joined = keyed.join(
+    joined = keyed.drop("_currencies").join(
         currencies,
         (keyed["gf_operation_date"] == currencies["_c_date"]) & (keyed["g_movement_id"] == currencies["_c_id"]),
         "inner",
     ).drop("_c_date", "_c_id")
-    unkeyed = labelled.where(F.col("g_movement_id").isNull()).withColumn(
+    unkeyed = staged.where(F.col("g_movement_id").isNull()).drop("_currencies").withColumn(
         CURRENCY, F.lit(None).cast("string")
     )
-    booked = joined.unionByName(unkeyed)
     return conform_ledger(
-        booked, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
+        joined.unionByName(unkeyed), user_column="gf_audit_operuser_id", cutoff=cfg.cutoff,
+        stamp_pattern=cfg.stamp_pattern,
     )
 
 
@@ -121,16 +154,38 @@ def ledger_stream_receipts(spark: SparkSession, folder: str, cutoff_date=None, o
 
 def ledger_stream_movements(spark: SparkSession, folder: str, cutoff_date=None, output_folder: str | None = None,
                             checkpoint_folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Keep the movement ledger of every date current from streamed movements."""
+    """Keep the movement ledger of every date current from streamed movements.
+
+    Two streaming queries run in turn. The first labels each micro-batch and
+    looks its accounts up in the snapshots of the batch's own dates only,
+    staging the rows under ``<checkpoint>/staged/batch=<id>`` (a replayed
+    batch replaces its own folder before the second query can list it). The
+    second reads the staged rows as a stream and keeps the per-id currency
+    sets exact across micro-batches (see :func:`movement_ledger_from_staged`),
+    writing to a file sink.
+    """
     output, checkpoint = _folders(spark, "ledger_stream_movements", output_folder, checkpoint_folder)
     cfg = LedgerConfig(cutoff_date=cutoff_date)
-    stream = movement_ledger_stream(
-        read_stream(spark, folder, "movements", files_per_batch),
-        read_table(spark, folder, "catalog_values"),
-        read_table(spark, folder, "accounts"),
-        cfg,
-    )
-    return _ledger_sink(spark, stream, output, checkpoint)
+    catalog = read_table(spark, folder, "catalog_values")
+    accounts = read_table(spark, folder, "accounts")
+    staged_folder = f"{checkpoint}/staged"
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            staged = stage_labelled_movements(batch, catalog, accounts, cfg)
+            staged.write.mode("overwrite").parquet(f"{staged_folder}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    movements = read_stream(spark, folder, "movements", files_per_batch)
+    run_to_end(movements.writeStream.option("checkpointLocation", f"{checkpoint}/label").foreachBatch(stage))
+    try:
+        spark.read.parquet(staged_folder).limit(1).count()
+    except AnalysisException:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    staged_stream = spark.readStream.schema(STAGED_MOVEMENTS_SCHEMA).parquet(staged_folder)
+    return _ledger_sink(spark, movement_ledger_from_staged(staged_stream, cfg), output, f"{checkpoint}/book")
 
 
 def stream_daily_totals(spark: SparkSession, folder: str, output_folder: str | None = None,
