@@ -6,10 +6,9 @@ Day-scoped steps take ``business_date``; whole-table steps read every row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanbook.config import LedgerConfig
 from loanbook import functions as fx
+from loanbook.config import LedgerConfig
 from loanbook.operators.catalog import (
     catalog_codes,
     catalog_labels_clean,
@@ -28,35 +27,30 @@ from loanbook.operators.currency import (
 )
 from loanbook.plans.ledger.booking import day_accounts, labelled_movements
 from loanbook.schema import COMPONENT_LINE_COLUMNS, LABELLED_MOVEMENT_COLUMNS
-from loanbook.sources.parquet import (
-    read_table,
-)
-from loanbook.sources.parquet import scan_accounts as _scan_accounts
-from loanbook.sources.parquet import scan_catalog as _scan_catalog
-from loanbook.sources.parquet import scan_movements as _scan_movements
-from loanbook.sources.parquet import scan_receipts as _scan_receipts
+from loanbook.sources import parquet as source
+from loanbook.sources.parquet import read_table
 
 DAY = "2022-06-15"
 
 
 def scan_receipts(spark: SparkSession, folder: str, business_date=DAY) -> DataFrame:
     """Receipts booked on the business date, all 20 columns."""
-    return _scan_receipts(read_table(spark, folder, "receipts"), business_date)
+    return source.scan_receipts(read_table(spark, folder, "receipts"), business_date)
 
 
 def scan_movements(spark: SparkSession, folder: str, business_date=DAY) -> DataFrame:
     """Movements booked on the business date, all 8 columns."""
-    return _scan_movements(read_table(spark, folder, "movements"), business_date)
+    return source.scan_movements(read_table(spark, folder, "movements"), business_date)
 
 
 def scan_accounts(spark: SparkSession, folder: str, business_date=DAY) -> DataFrame:
     """The account snapshot of exactly the business date."""
-    return _scan_accounts(read_table(spark, folder, "accounts"), business_date)
+    return source.scan_accounts(read_table(spark, folder, "accounts"), business_date)
 
 
 def scan_catalog(spark: SparkSession, folder: str, catalog_id="C362", frequency="D") -> DataFrame:
     """Catalog entries of one catalog and frequency."""
-    return _scan_catalog(read_table(spark, folder, "catalog_values"), catalog_id, frequency)
+    return source.scan_catalog(read_table(spark, folder, "catalog_values"), catalog_id, frequency)
 
 
 def receipt_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +110,7 @@ def audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _component(spark, folder, business_date, label) -> DataFrame:
-    return component_line(_scan_receipts(read_table(spark, folder, "receipts"), business_date), label)
+    return component_line(source.scan_receipts(read_table(spark, folder, "receipts"), business_date), label)
 
 
 def component_capital(spark: SparkSession, folder: str, business_date=DAY) -> DataFrame:
@@ -151,7 +145,7 @@ def component_general_expenses(spark: SparkSession, folder: str, business_date=D
 
 def receipt_components(spark: SparkSession, folder: str, business_date=DAY) -> DataFrame:
     """All six component lines of the day's receipts, from one scan."""
-    return component_lines(_scan_receipts(read_table(spark, folder, "receipts"), business_date))
+    return component_lines(source.scan_receipts(read_table(spark, folder, "receipts"), business_date))
 
 
 def receipt_components_all_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from loanbook.config import as_date
 from loanbook.schema import (
-    ACCOUNTS_SCHEMA,
     CATALOG_SCHEMA,
     INPUT_SCHEMAS,
     MOVEMENTS_SCHEMA,
@@ -95,7 +94,6 @@ def scan_catalog(catalog: DataFrame, catalog_id: str = "C362", frequency: str =
 
 
 __all__ = [
-    "ACCOUNTS_SCHEMA",
     "LedgerInputs",
     "read_table",
     "scan_accounts",
