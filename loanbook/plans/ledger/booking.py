@@ -12,14 +12,15 @@ Plan shape, per half:
   > 0 -> project. No shuffle besides the join's, which moves one row per
   receipt rather than one per line.
 * movements: one scan -> broadcast join to the catalog (size-checked by the
-  planner) -> left
-  join of the distinct (date, id, account) keys to the snapshot -> distinct
-  currency sets -> left join back by (date, id) -> project.
+  planner) -> left join of the distinct (date, id, account) keys to the
+  snapshot -> distinct currency sets, hash-partitioned by (date, id) -> left
+  join back by (date, id), reusing that partitioning -> project.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanbook.config import LedgerConfig, as_date
 from loanbook.functions import audit_timestamp
@@ -28,7 +29,6 @@ from loanbook.operators.components import component_sums, unpivot_components
 from loanbook.operators.conform import conform_ledger
 from loanbook.operators.currency import attach_currency, attach_movement_currency
 from loanbook.sources.parquet import LedgerInputs, scan_accounts, scan_movements, scan_receipts
-from pyspark.sql import functions as F
 
 
 def book_receipts(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:

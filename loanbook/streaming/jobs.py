@@ -1,9 +1,10 @@
 """Streaming jobs: the ledger and its totals kept current as input files arrive.
 
 Every job reads its table as a file stream with a declared schema, keeps its
-progress (and any state) in a checkpoint folder, and writes to a sink whose
-commits are tied to that checkpoint, so a stop and restart neither loses nor
-repeats rows. Late rows are booked like any other: no watermark drops them.
+progress (and any state) in a checkpoint folder, and writes either to a file
+sink whose commits are tied to that checkpoint or, from ``foreachBatch``, to a
+folder per micro-batch that a replayed batch replaces; so a stop and restart
+neither loses nor repeats rows. Late rows are booked like any other: no watermark drops them.
 Each job function runs the stream over everything available and returns the
 sink's contents; ``output_folder`` and ``checkpoint_folder`` default to new
 folders under the shared checkpoint folder.
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import LedgerConfig
+from loanbook.functions import normalize_currency
 from loanbook.operators.components import component_lines
 from loanbook.operators.conform import conform_ledger
-from loanbook.operators.reporting import TOTAL
-from loanbook.functions import normalize_currency
 from loanbook.operators.currency import CURRENCY
+from loanbook.operators.reporting import TOTAL
 from loanbook.plans.ledger.booking import book_receipts, labelled_movements
 from loanbook.schema import INPUT_SCHEMAS, LEDGER_COLUMNS, LEDGER_SCHEMA
 from loanbook.session import work_folder
@@ -33,11 +34,6 @@ def _folders(spark, job, output_folder, checkpoint_folder):
     return (output_folder or f"{base}/output").rstrip("/"), (checkpoint_folder or f"{base}/checkpoint").rstrip("/")
 
 
-def receipt_ledger_stream(receipts_stream: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
-    """Streaming receipt ledger: stateless per row, joined to the static snapshots."""
-    return book_receipts(receipts_stream, accounts, cfg)
-
-
 STAGED_MOVEMENTS_SCHEMA = (
     "g_movement_id string, g_detail_loan_type string, concept_id string, contract_entity_branch_id string, "
     "associated_contract_account_id string, gf_detail_loan_amount decimal(17,2), gf_operation_date date, "
