@@ -114,6 +114,15 @@ def late_rows(table: DataFrame, min_lag_days: int = 1) -> DataFrame:
     )
 
 
+def settlement_lag_profile(receipts: DataFrame) -> DataFrame:
+    """Receipts per transaction date by days from transaction to settlement (null when unsettled)."""
+    lag = F.datediff("settlement_date", "transaction_date")
+    return receipts.groupBy("transaction_date", lag.alias("settlement_lag_days")).agg(
+        F.count(F.lit(1)).alias("receipt_rows"),
+        F.sum("movement_capital_amount").alias("capital_total"),
+    )
+
+
 def reconcile_receipts(receipts: DataFrame) -> DataFrame:
     """Per (date, receipt id): what the receipts carry against what the ledger books from them."""
     carried = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in RECEIPT_AMOUNT_COLUMNS])

@@ -60,6 +60,11 @@ def late_movements(spark: SparkSession, folder: str, min_lag_days: int = 1) -> D
     return quality.late_rows(read_table(spark, folder, "movements"), min_lag_days)
 
 
+def settlement_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their transaction date receipts settle, per business date."""
+    return quality.settlement_lag_profile(read_table(spark, folder, "receipts"))
+
+
 def receipt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per receipt id and date: amounts carried, amounts booked and the difference."""
     return quality.reconcile_receipts(read_table(spark, folder, "receipts"))
