@@ -65,15 +65,15 @@ def movement_currency_sets(labelled: DataFrame, accounts: DataFrame) -> DataFram
 
     The labelled rows are first reduced to their distinct (date, id, branch,
     account), which a partial aggregation does before any shuffle, so a busy
-    account sends one key per id to the join rather than every movement. The
-    final distinct is hash-partitioned on (date, id) explicitly: that one
-    shuffle serves both the distinct and the join back onto the movements.
+    account, or a movement delivered many times over, sends one key per id to
+    the join rather than every row. The join back onto the movements then
+    shuffles both of its sides itself, which keeps it eligible for adaptive
+    skew-join splitting when one id carries very many rows.
     """
     keys = labelled.where(F.col("g_movement_id").isNotNull()).select(
         "gf_operation_date", "g_movement_id", "contract_entity_branch_id", "associated_contract_account_id"
     ).distinct()
-    pairs = movement_currency_lookup(keys, accounts)
-    return pairs.repartition("gf_operation_date", "g_movement_id").distinct()
+    return movement_currency_lookup(keys, accounts).distinct()
 
 
 def attach_movement_currency(labelled: DataFrame, accounts: DataFrame) -> DataFrame:

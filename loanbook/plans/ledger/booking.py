@@ -13,8 +13,8 @@ Plan shape, per half:
   receipt rather than one per line.
 * movements: one scan -> broadcast join to the catalog (size-checked by the
   planner) -> left join of the distinct (date, id, account) keys to the
-  snapshot -> distinct currency sets, hash-partitioned by (date, id) -> left
-  join back by (date, id), reusing that partitioning -> project.
+  snapshot -> distinct currency sets -> left join back by (date, id) ->
+  project.
 """
 
 from __future__ import annotations
