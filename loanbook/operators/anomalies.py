@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.operators.skew import salted_key_join
+
 KEYS = ["source", "contract_entity_branch_id", "associated_contract_account_id", "kind"]
 # A line is flagged when it is at least this many orders of magnitude from typical.
 MAGNITUDE_THRESHOLD = 3.0
@@ -47,7 +49,8 @@ def amount_observations(lines: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD, min_history: int = 5) -> DataFrame:
+def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD, min_history: int = 5,
+                  rows_per_task: int = 1_000_000) -> DataFrame:
     size = F.abs(F.col("amount"))
     per_account = observations.groupBy(*KEYS).agg(
         F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("_account_typical"),
@@ -64,12 +67,16 @@ def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOL
         .otherwise(F.col("_kind_typical"))
         .alias("typical_amount"),
     )
-    with_typical = observations.join(typical, KEYS)
+    # A busy account's lines are spread over several tasks for both joins back.
+    with_typical = salted_key_join(observations, typical, KEYS, "history_rows", rows_per_task)
     spread = (
         with_typical.groupBy(*KEYS)
-        .agg(F.percentile_approx(F.abs(size - F.col("typical_amount")), 0.5, 1_000).alias("mad"))
+        .agg(
+            F.percentile_approx(F.abs(size - F.col("typical_amount")), 0.5, 1_000).alias("mad"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
     )
-    scored = with_typical.join(spread, KEYS)
+    scored = salted_key_join(with_typical, spread, KEYS, "_rows", rows_per_task).drop("_rows")
     magnitude = F.log10(size / F.col("typical_amount"))
     robust_z = F.when(F.col("mad") > 0, (size - F.col("typical_amount")) / (F.lit(MAD_SCALE) * F.col("mad")))
     return scored.select(

@@ -111,3 +111,18 @@ def test_range_rank_equals_window_rank(spark, values):
     expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int"))
     got = rank_descending(df, ["g"], "v", "r", ranges=4)
     assert spark_rows(got) == spark_rows(expected)
+
+
+@SETTINGS
+@given(counts=st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=5),
+       per_task=st.integers(min_value=1, max_value=8))
+def test_salted_join_equals_plain_join(spark, counts, per_task):
+    from loanbook.operators.skew import salted_key_join
+
+    rows = [(f"k{i}", j) for i, n in enumerate(counts) for j in range(n)] + [("k0", 0)] * 3
+    facts = spark.createDataFrame(rows, "k string, v int")
+    per_key = facts.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("top"))
+    plain = facts.join(per_key, "k")
+    salted = salted_key_join(facts, per_key, ["k"], "n", rows_per_task=per_task)
+    columns = sorted(plain.columns)
+    assert spark_rows(salted.select(columns)) == spark_rows(plain.select(columns))
