@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import receipt_key
+from loanbook.operators.skew import salted_key_join
 
 
 def collision_links(receipts: DataFrame) -> DataFrame:
@@ -32,25 +33,33 @@ def collision_links(receipts: DataFrame) -> DataFrame:
     return spokes.unionByName(spokes.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label): each node with the smallest node of its component."""
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+def connected_components(links: DataFrame, max_rounds: int = 64, rows_per_task: int = 1_000_000) -> DataFrame:
+    """(node, label): each node with the smallest node of its component.
+
+    Each node carries its number of links, so the join that hands a node's
+    label to its neighbours spreads a node with very many links (the hub of a
+    large group) over several tasks.
+    """
+    degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("_links"))
+    labels = degree.withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "other"), "other").select(
-            "node", F.col("label").alias("offer")
-        )
+        senders = labels.select(F.col("node").alias("other"), F.col("label").alias("offer"), "_links")
+        offered = salted_key_join(links, senders, ["other"], "_links", rows_per_task).select("node", "offer")
         updated = (
             labels.join(offered, "node", "left")
             .groupBy("node")
-            .agg(F.min(F.least("label", F.coalesce("offer", "label"))).alias("label"))
+            .agg(
+                F.min(F.least("label", F.coalesce("offer", "label"))).alias("label"),
+                F.max("_links").alias("_links"),
+            )
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
+        changed = updated.join(labels.select("node", F.col("label").alias("old")), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = updated
         if changed == 0:
-            return labels
+            return labels.drop("_links")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 

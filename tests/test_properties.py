@@ -126,3 +126,28 @@ def test_salted_join_equals_plain_join(spark, counts, per_task):
     salted = salted_key_join(facts, per_key, ["k"], "n", rows_per_task=per_task)
     columns = sorted(plain.columns)
     assert spark_rows(salted.select(columns)) == spark_rows(plain.select(columns))
+
+
+@SETTINGS
+@given(edges=st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=1, max_size=25))
+def test_connected_components_match_union_find(spark, edges):
+    from loanbook.operators.collisions import connected_components
+
+    pairs = [(a, b) for a, b in edges if a != b]
+    if not pairs:
+        return
+    links = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "node int, other int").distinct()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    expected = {n: find(n) for n in {x for p in pairs for x in p}}
+    got = {r.node: r.label for r in connected_components(links, rows_per_task=2).collect()}
+    assert got == expected
