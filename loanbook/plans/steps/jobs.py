@@ -218,3 +218,17 @@ def conform_ledger(spark: SparkSession, folder: str, business_date=DAY, cutoff_d
     labelled = movement_catalog_join(spark, folder, business_date)
     with_currency = attach_movement_currency(labelled, day_accounts(read_table(spark, folder, "accounts"), cfg))
     return conform(with_currency, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern)
+
+
+def cutoff_date(spark: SparkSession, folder: str, business_date=DAY, cutoff=None) -> DataFrame:
+    """Each ledger line of the business date with the cutoff date it is stamped with.
+
+    The cutoff is the date of the run unless one is pinned, the same for every
+    line of one run whatever its business date.
+    """
+    from loanbook.plans.ledger.booking import loan_ledger_day
+    from loanbook.sources.parquet import LedgerInputs
+
+    cfg = LedgerConfig(business_date=business_date, cutoff_date=cutoff)
+    ledger = loan_ledger_day(LedgerInputs.read(spark, folder), cfg)
+    return ledger.select("g_movement_id", "g_detail_loan_type", "gf_operation_date", "gf_cutoff_date")
