@@ -27,7 +27,7 @@ from loanbook.functions import audit_timestamp
 from loanbook.operators.catalog import label_movements
 from loanbook.operators.components import component_sums, unpivot_components
 from loanbook.operators.conform import conform_ledger
-from loanbook.operators.currency import attach_currency, attach_movement_currency
+from loanbook.operators.currency import attach_currency, attach_movement_currency, movement_currency_sets
 from loanbook.sources.parquet import LedgerInputs, scan_accounts, scan_movements, scan_receipts
 
 
@@ -98,3 +98,51 @@ def loan_ledger_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, dates: list |
         movements = movements.where(F.col("transaction_date").isin(days))
         accounts = accounts.where(F.col("information_date").isin(days))
     return book_receipts(receipts, accounts, cfg).unionByName(book_movements(movements, inputs.catalog, accounts, cfg))
+
+
+TOTAL_KEYS = ["gf_operation_date", "g_detail_loan_type", "g_detail_loan_currency_id"]
+
+
+def receipt_totals(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Line count and amount of the receipt ledger per (date, type, currency), aggregated early.
+
+    Lines are first summed per account, day and type, so the snapshot join
+    sees one row per account-day-type however many receipts a busy account
+    has; each matching snapshot row then repeats that partial total, exactly
+    as it repeats every line in the ledger itself.
+    """
+    lines = unpivot_components(component_sums(receipts, cfg.key_prefix, cfg.receipt_code))
+    partial = lines.groupBy(
+        "gf_operation_date", "contract_entity_branch_id", "associated_contract_account_id", "g_detail_loan_type"
+    ).agg(F.count(F.lit(1)).alias("_lines"), F.sum("gf_detail_loan_amount").alias("_amount"))
+    with_currency = attach_currency(partial, accounts)
+    return with_currency.groupBy(*TOTAL_KEYS).agg(
+        F.sum("_lines").alias("line_count"), F.sum("_amount").alias("total_amount")
+    )
+
+
+def movement_totals(movements: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Line count and amount of the movement ledger per (date, type, currency), aggregated early.
+
+    Labelled rows are summed per (date, id, label) before meeting the per-id
+    currency sets; each currency of the set repeats the partial total.
+    """
+    labelled = labelled_movements(movements, catalog, cfg)
+    sets = movement_currency_sets(labelled, accounts)
+    partial = labelled.groupBy("gf_operation_date", "g_movement_id", "g_detail_loan_type").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("gf_detail_loan_amount").alias("_amount")
+    )
+    with_currency = partial.join(sets, ["gf_operation_date", "g_movement_id"], "left")
+    return with_currency.groupBy(*TOTAL_KEYS).agg(
+        F.sum("_lines").alias("line_count"), F.sum("_amount").alias("total_amount")
+    )
+
+
+def ledger_totals_all_dates(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+    """Line count and amount per (date, type, currency) of the ledger of every date."""
+    both = receipt_totals(inputs.receipts, inputs.accounts, cfg).unionByName(
+        movement_totals(inputs.movements, inputs.catalog, inputs.accounts, cfg)
+    )
+    return both.groupBy(*TOTAL_KEYS).agg(
+        F.sum("line_count").alias("line_count"), F.sum("total_amount").cast("decimal(31,2)").alias("total_amount")
+    )

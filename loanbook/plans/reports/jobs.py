@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.config import LedgerConfig
 from loanbook.operators import anomalies, approx, reporting
 from loanbook.operators.components import component_lines, component_states
-from loanbook.plans.ledger.booking import book_receipts, labelled_movements, loan_ledger_all_dates
+from loanbook.plans.ledger.booking import labelled_movements, ledger_totals_all_dates, receipt_totals
 from loanbook.sources.parquet import LedgerInputs, read_table
 
 
@@ -16,9 +16,13 @@ def _lines(spark, folder) -> DataFrame:
 
 
 def ledger_daily_totals(spark: SparkSession, folder: str, cutoff_date=None) -> DataFrame:
-    """Line count and amount per (date, loan type, currency) of the ledger of every date."""
-    ledger = loan_ledger_all_dates(LedgerInputs.read(spark, folder), LedgerConfig(cutoff_date=cutoff_date))
-    return reporting.daily_totals(ledger)
+    """Line count and amount per (date, loan type, currency) of the ledger of every date.
+
+    Equal to grouping the booked ledger, but each half is summed per account
+    (receipts) or per id (movements) before its currency join, so the joins
+    move partial totals instead of lines.
+    """
+    return ledger_totals_all_dates(LedgerInputs.read(spark, folder), LedgerConfig(cutoff_date=cutoff_date))
 
 
 def ledger_running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +32,8 @@ def ledger_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Per date and currency: the six receipt component totals side by side."""
-    ledger = book_receipts(read_table(spark, folder, "receipts"), read_table(spark, folder, "accounts"), LedgerConfig())
-    return reporting.type_pivot(ledger)
+    totals = receipt_totals(read_table(spark, folder, "receipts"), read_table(spark, folder, "accounts"), LedgerConfig())
+    return reporting.type_pivot(totals.withColumnRenamed("total_amount", "gf_detail_loan_amount"))
 
 
 def branch_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
