@@ -27,16 +27,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, rebase_mode: str = "CORRECTED") -> DataFrame:
-    """Read input ``name`` (receipts, movements, accounts, catalog_values) from ``folder``."""
+def read_path(spark: SparkSession, path: str, name: str, *, rebase_mode: str = "CORRECTED") -> DataFrame:
+    """Read input ``name`` (receipts, movements, accounts, catalog_values) stored at ``path``."""
     return (
         spark.read.schema(INPUT_SCHEMAS[name])
         .option("datetimeRebaseMode", rebase_mode)
         .option("int96RebaseMode", rebase_mode)
-        .parquet(table_path(folder, name))
+        .parquet(path)
     )
 
 
+def read_table(spark: SparkSession, folder: str, name: str, *, rebase_mode: str = "CORRECTED") -> DataFrame:
+    """Read input ``name`` from ``<folder>/<name>.parquet``."""
+    return read_path(spark, table_path(folder, name), name, rebase_mode=rebase_mode)
+
+
 def stream_path(folder: str, name: str) -> str:
     """Path for reading an input as a stream.
 
@@ -57,6 +62,7 @@ class LedgerInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "LedgerInputs":
+        """The four inputs stored side by side as ``<folder>/<table>.parquet``."""
         return cls(
             receipts=read_table(spark, folder, "receipts"),
             movements=read_table(spark, folder, "movements"),
@@ -64,6 +70,17 @@ class LedgerInputs:
             catalog=read_table(spark, folder, "catalog_values"),
         )
 
+    @classmethod
+    def from_paths(cls, spark: SparkSession, *, receipts: str, movements: str, accounts: str,
+                   catalog: str) -> "LedgerInputs":
+        """The four inputs from wherever each is stored (files or folders, date-partitioned or not)."""
+        return cls(
+            receipts=read_path(spark, receipts, "receipts"),
+            movements=read_path(spark, movements, "movements"),
+            accounts=read_path(spark, accounts, "accounts"),
+            catalog=read_path(spark, catalog, "catalog_values"),
+        )
+
 
 def _on_day(column: str, day: str | dt.date):
     return F.col(column) == F.lit(as_date(day))
@@ -95,6 +112,7 @@ def scan_catalog(catalog: DataFrame, catalog_id: str = "C362", frequency: str =
 
 __all__ = [
     "LedgerInputs",
+    "read_path",
     "read_table",
     "scan_accounts",
     "scan_catalog",

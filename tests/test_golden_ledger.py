@@ -118,3 +118,20 @@ def test_empty_business_date_keeps_all_columns(inputs):
     df = loan_ledger_day(inputs, LedgerConfig(business_date="1999-01-01"))
     assert df.count() == 0
     assert len(df.columns) == 14
+
+
+def test_inputs_from_separate_paths(spark):
+    from loanbook.sources.parquet import table_path
+    from tests.conftest import data_folder
+
+    folder = data_folder("sf0.001")
+    inputs = LedgerInputs.from_paths(
+        spark,
+        receipts=table_path(folder, "receipts"),
+        movements=table_path(folder, "movements"),
+        accounts=table_path(folder, "accounts"),
+        catalog=table_path(folder, "catalog_values"),
+    )
+    same = LedgerInputs.read(spark, folder)
+    cfg = LedgerConfig(cutoff_date="2022-07-01")
+    assert loan_ledger_day(inputs, cfg).count() == loan_ledger_day(same, cfg).count() > 0
