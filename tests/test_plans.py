@@ -60,3 +60,38 @@ def test_day_filter_prunes_date_partitioned_inputs(spark, scratch):
     assert re.search(r"PartitionFilters: \[[^\]]*transaction_date[^\]]*= 2022-06-15", text)
     assert re.search(r"PartitionFilters: \[[^\]]*information_date[^\]]*= 2022-06-15", text)
     assert spark_rows(df) == spark_rows(ledger.loan_ledger(spark, folder, cutoff_date="2022-07-01"))
+
+
+def test_busy_account_is_split_across_tasks(spark, scratch):
+    """With several input files, adaptive execution splits the busy account's join partition."""
+    from loanbook.sources.parquet import read_table
+
+    folder = data_folder("sf0.01")
+    read_table(spark, folder, "receipts").repartition(8).write.parquet(f"{scratch}/receipts.parquet")
+    for name in ("movements", "accounts", "catalog_values"):
+        read_table(spark, folder, name).write.parquet(f"{scratch}/{name}.parquet")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = ledger.receipt_ledger(spark, scratch, cutoff_date="2022-07-01")
+        df.collect()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        final = out.getvalue().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in final
