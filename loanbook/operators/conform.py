@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions import audit_timestamp, cutoff_date
-from loanbook.schema import LEDGER_AMOUNT, LEDGER_COLUMNS, LEDGER_SCHEMA, PLACEHOLDER_COLUMNS
-
-
-def null_string(name: str):
-    return F.lit(None).cast(T.StringType()).alias(name)
+from loanbook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, PLACEHOLDER_COLUMNS
 
 
 def add_placeholders(df: DataFrame, names: tuple[str, ...] = PLACEHOLDER_COLUMNS) -> DataFrame:
@@ -52,21 +48,22 @@ def conform_ledger(
     stamped = df if "_audit_ts" in df.columns else df.withColumn(
         "_audit_ts", audit_timestamp("movement_sequence_id", stamp_pattern)
     )
+    values = {
+        "g_movement_id": F.col("g_movement_id"),
+        "g_detail_loan_type": F.col("g_detail_loan_type"),
+        "gf_detail_loan_amount": F.col("gf_detail_loan_amount"),
+        "g_detail_loan_currency_id": F.col("g_detail_loan_currency_id"),
+        "gf_operation_date": F.col("gf_operation_date"),
+        "gf_opern_audit_insert_date": F.col("_audit_ts"),
+        "gf_operational_audit_date": F.col("_audit_ts"),
+        "gf_audit_operuser_id": F.col(user_column),
+        "gf_audit_date": F.col("_audit_ts"),
+        "gf_cutoff_date": cutoff_date(cutoff),
+    }
+    # The ledger schema decides the order and type of every column; the
+    # placeholders, absent from ``values``, become typed nulls.
     return stamped.select(
-        "g_movement_id",
-        "g_detail_loan_type",
-        null_string("g_account_ref_move_id"),
-        null_string("g_banking_operation_id"),
-        null_string("gf_local_account_contract_id"),
-        F.col("gf_detail_loan_amount").cast(LEDGER_AMOUNT).alias("gf_detail_loan_amount"),
-        F.col("g_detail_loan_currency_id").cast(T.StringType()).alias("g_detail_loan_currency_id"),
-        F.col("gf_operation_date").cast(T.DateType()).alias("gf_operation_date"),
-        F.col("_audit_ts").alias("gf_opern_audit_insert_date"),
-        F.col("_audit_ts").alias("gf_operational_audit_date"),
-        F.col(user_column).alias("gf_audit_operuser_id"),
-        null_string("gf_user_audit_id"),
-        F.col("_audit_ts").alias("gf_audit_date"),
-        cutoff_date(cutoff).alias("gf_cutoff_date"),
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
     )
 
 
