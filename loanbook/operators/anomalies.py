@@ -52,6 +52,9 @@ def amount_observations(lines: DataFrame, movements: DataFrame) -> DataFrame:
 def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD, min_history: int = 5,
                   rows_per_task: int = 1_000_000) -> DataFrame:
     size = F.abs(F.col("amount"))
+    # Several steps below read the observations and the first join's result;
+    # checkpointing each computes it once and keeps the plan from repeating it.
+    observations = observations.checkpoint()
     per_account = observations.groupBy(*KEYS).agg(
         F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("_account_typical"),
         F.count(F.lit(1)).alias("history_rows"),
@@ -68,7 +71,7 @@ def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOL
         .alias("typical_amount"),
     )
     # A busy account's lines are spread over several tasks for both joins back.
-    with_typical = salted_key_join(observations, typical, KEYS, "history_rows", rows_per_task)
+    with_typical = salted_key_join(observations, typical, KEYS, "history_rows", rows_per_task).checkpoint()
     spread = (
         with_typical.groupBy(*KEYS)
         .agg(
