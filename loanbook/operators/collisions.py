@@ -40,6 +40,8 @@ def connected_components(links: DataFrame, max_rounds: int = 64, rows_per_task:
     label to its neighbours spreads a node with very many links (the hub of a
     large group) over several tasks.
     """
+    # Every round reads the links; checkpointing them computes them once.
+    links = links.checkpoint()
     degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("_links"))
     labels = degree.withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
