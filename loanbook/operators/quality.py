@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.config import RECEIPT_COMPONENTS
-from loanbook.functions import audit_timestamp, receipt_key
+from loanbook.functions import audit_timestamp, movement_key, receipt_key
 from loanbook.operators.catalog import loan_catalog
 from loanbook.operators.components import component_sum
 from loanbook.schema import RECEIPT_AMOUNT_COLUMNS
@@ -189,8 +189,6 @@ def quarantine_status(flagged: DataFrame) -> DataFrame:
 
 def id_collisions(receipts: DataFrame, movements: DataFrame) -> DataFrame:
     """Ids that two or more distinct (branch, account) pairs produce, per source."""
-    from loanbook.functions import movement_key
-
     ids = receipts.select(
         F.lit("receipts").alias("source"), receipt_key().alias("g_movement_id"),
         "contract_entity_branch_id", "associated_contract_account_id",

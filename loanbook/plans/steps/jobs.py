@@ -25,10 +25,10 @@ from loanbook.operators.currency import (
     attach_movement_currency,
     movement_currency_lookup,
 )
-from loanbook.plans.ledger.booking import day_accounts, labelled_movements
+from loanbook.plans.ledger.booking import day_accounts, labelled_movements, loan_ledger_day
 from loanbook.schema import COMPONENT_LINE_COLUMNS, LABELLED_MOVEMENT_COLUMNS
 from loanbook.sources import parquet as source
-from loanbook.sources.parquet import read_table
+from loanbook.sources.parquet import LedgerInputs, read_table
 
 DAY = "2022-06-15"
 
@@ -226,9 +226,6 @@ def cutoff_date(spark: SparkSession, folder: str, business_date=DAY, cutoff=None
     The cutoff is the date of the run unless one is pinned, the same for every
     line of one run whatever its business date.
     """
-    from loanbook.plans.ledger.booking import loan_ledger_day
-    from loanbook.sources.parquet import LedgerInputs
-
     cfg = LedgerConfig(business_date=business_date, cutoff_date=cutoff)
     ledger = loan_ledger_day(LedgerInputs.read(spark, folder), cfg)
     return ledger.select("g_movement_id", "g_detail_loan_type", "gf_operation_date", "gf_cutoff_date")
