@@ -3,8 +3,8 @@
 Accounts match by exact branch and account text on the snapshot of the line's
 own business date. Receipt lines repeat once per matching snapshot row;
 movements take, per movement id, the set of distinct currencies found for any
-labelled row carrying that id. Neither side is deduplicated beforehand, since
-that would change how many lines the ledger books.
+labelled row carrying that id. The snapshot is never deduplicated beforehand:
+a repeated snapshot row repeats receipt lines, and the ledger books them so.
 """
 
 from __future__ import annotations
