@@ -22,6 +22,9 @@ KEYS = ["source", "contract_entity_branch_id", "associated_contract_account_id",
 MAGNITUDE_THRESHOLD = 3.0
 # Scale factor making the median absolute deviation comparable to a standard deviation.
 MAD_SCALE = 1.4826
+# Rank accuracy of the per-account medians: within 1% of the history's size,
+# plenty for a typical size, and a small sketch for each of many accounts.
+TYPICAL_ACCURACY = 100
 
 
 def amount_observations(lines: DataFrame, movements: DataFrame) -> DataFrame:
@@ -56,12 +59,12 @@ def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOL
     # checkpointing each computes it once and keeps the plan from repeating it.
     observations = observations.checkpoint()
     per_account = observations.groupBy(*KEYS).agg(
-        F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("_account_typical"),
+        F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("_account_typical"),
         F.count(F.lit(1)).alias("history_rows"),
     )
     # One row per (source, kind); adaptive execution broadcasts it once measured small.
     per_kind = observations.groupBy("source", "kind").agg(
-        F.percentile_approx(F.abs("amount"), 0.5, 1_000).alias("_kind_typical")
+        F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("_kind_typical")
     )
     typical = per_account.join(per_kind, ["source", "kind"]).select(
         *KEYS,
@@ -75,7 +78,7 @@ def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOL
     spread = (
         with_typical.groupBy(*KEYS)
         .agg(
-            F.percentile_approx(F.abs(size - F.col("typical_amount")), 0.5, 1_000).alias("mad"),
+            F.percentile_approx(F.abs(size - F.col("typical_amount")), 0.5, TYPICAL_ACCURACY).alias("mad"),
             F.count(F.lit(1)).alias("_rows"),
         )
     )
