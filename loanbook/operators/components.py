@@ -49,24 +49,23 @@ def component_line(receipts: DataFrame, label: str, prefix: str = "MX", code: st
 def component_sums(
     receipts: DataFrame, prefix: str = "MX", code: str = "14", per_receipt: dict[str, Column] | None = None
 ) -> DataFrame:
-    """One row per receipt with at least one positive component: id, carried columns, six sums.
+    """One row per receipt: id, carried columns and the six component sums.
 
     Sums are widened to the ledger's decimal(21,2) so the six share one type.
     ``per_receipt`` adds columns computed once per receipt, before the reshape
-    multiplies rows. Receipts with no positive sum are dropped here, before any
-    join or shuffle sees them.
+    multiplies rows. Non-positive sums are dropped after the reshape; testing
+    them here as well would compute every sum twice to save very few rows.
     """
     labels = list(COMPONENT_LABELS)
     extra = per_receipt or {}
     sums = [component_sum(label).cast(LEDGER_AMOUNT).alias(label) for label in labels]
-    wide = receipts.select(
+    return receipts.select(
         receipt_key(prefix, code).alias("g_movement_id"),
         F.col("transaction_date").alias("gf_operation_date"),
         *CARRIED,
         *[column.alias(name) for name, column in extra.items()],
         *sums,
     )
-    return wide.where(F.greatest(*[F.col(label) for label in labels]) > 0)
 
 
 def unpivot_components(wide: DataFrame) -> DataFrame:

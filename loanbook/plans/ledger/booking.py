@@ -7,9 +7,8 @@ backfill or a stream): a line only ever meets the account snapshot of its own
 
 Plan shape, per half:
 
-* receipts: one scan -> project id, stamp and six sums, drop receipts with no
-  positive sum -> left join to the snapshot -> ``Expand`` (unpivot) -> filter
-  > 0 -> project. No shuffle besides the join's, which moves one row per
+* receipts: one scan -> project id, stamp and six sums -> left join to the
+  snapshot -> ``Expand`` (unpivot) -> filter > 0 -> project. No shuffle besides the join's, which moves one row per
   receipt rather than one per line.
 * movements: one scan -> broadcast join to the catalog (size-checked by the
   planner) -> left join of the distinct (date, id, account) keys to the
