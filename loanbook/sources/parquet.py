@@ -9,7 +9,7 @@ test frame; Catalyst pushes their predicates into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,35 +51,64 @@ def stream_path(folder: str, name: str) -> str:
     return table_path(folder, name) + "{,}"
 
 
-@dataclass(frozen=True)
 class LedgerInputs:
-    """The four inputs of a ledger run, as DataFrames."""
+    """The four inputs of a ledger run, as DataFrames.
 
-    receipts: DataFrame
-    movements: DataFrame
-    accounts: DataFrame
-    catalog: DataFrame
+    Frames given directly are used as they are; frames from :meth:`read` or
+    :meth:`from_paths` are read when first used, so a job touching two tables
+    never lists or opens the other two.
+    """
+
+    NAMES = ("receipts", "movements", "accounts", "catalog")
+
+    def __init__(self, receipts: DataFrame | None = None, movements: DataFrame | None = None,
+                 accounts: DataFrame | None = None, catalog: DataFrame | None = None,
+                 *, loaders: dict[str, Callable[[], DataFrame]] | None = None):
+        self._frames = {"receipts": receipts, "movements": movements, "accounts": accounts, "catalog": catalog}
+        self._loaders = loaders or {}
+
+    def _frame(self, name: str) -> DataFrame:
+        if self._frames[name] is None:
+            if name not in self._loaders:
+                raise ValueError(f"no {name} input given")
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    @property
+    def receipts(self) -> DataFrame:
+        return self._frame("receipts")
+
+    @property
+    def movements(self) -> DataFrame:
+        return self._frame("movements")
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self._frame("accounts")
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self._frame("catalog")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "LedgerInputs":
         """The four inputs stored side by side as ``<folder>/<table>.parquet``."""
-        return cls(
-            receipts=read_table(spark, folder, "receipts"),
-            movements=read_table(spark, folder, "movements"),
-            accounts=read_table(spark, folder, "accounts"),
-            catalog=read_table(spark, folder, "catalog_values"),
-        )
+        tables = {"receipts": "receipts", "movements": "movements", "accounts": "accounts",
+                  "catalog": "catalog_values"}
+        return cls(loaders={
+            key: (lambda table=table: read_table(spark, folder, table)) for key, table in tables.items()
+        })
 
     @classmethod
     def from_paths(cls, spark: SparkSession, *, receipts: str, movements: str, accounts: str,
                    catalog: str) -> "LedgerInputs":
         """The four inputs from wherever each is stored (files or folders, date-partitioned or not)."""
-        return cls(
-            receipts=read_path(spark, receipts, "receipts"),
-            movements=read_path(spark, movements, "movements"),
-            accounts=read_path(spark, accounts, "accounts"),
-            catalog=read_path(spark, catalog, "catalog_values"),
-        )
+        paths = {"receipts": (receipts, "receipts"), "movements": (movements, "movements"),
+                 "accounts": (accounts, "accounts"), "catalog": (catalog, "catalog_values")}
+        return cls(loaders={
+            key: (lambda path=path, table=table: read_path(spark, path, table))
+            for key, (path, table) in paths.items()
+        })
 
 
 def _on_day(column: str, day: str | dt.date):
