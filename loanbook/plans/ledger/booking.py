@@ -102,7 +102,8 @@ def loan_ledger_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, dates: list |
 TOTAL_KEYS = ["gf_operation_date", "g_detail_loan_type", "g_detail_loan_currency_id"]
 
 
-def receipt_totals(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+def receipt_totals(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
+                   by_branch: bool = False) -> DataFrame:
     """Line count and amount of the receipt ledger per (date, type, currency), aggregated early.
 
     Lines are first summed per account, day and type, so the snapshot join
@@ -115,12 +116,14 @@ def receipt_totals(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig)
         "gf_operation_date", "contract_entity_branch_id", "associated_contract_account_id", "g_detail_loan_type"
     ).agg(F.count(F.lit(1)).alias("_lines"), F.sum("gf_detail_loan_amount").alias("_amount"))
     with_currency = attach_currency(partial, accounts)
-    return with_currency.groupBy(*TOTAL_KEYS).agg(
+    keys = [*TOTAL_KEYS, "contract_entity_branch_id"] if by_branch else TOTAL_KEYS
+    return with_currency.groupBy(*keys).agg(
         F.sum("_lines").alias("line_count"), F.sum("_amount").alias("total_amount")
     )
 
 
-def movement_totals(movements: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+def movement_totals(movements: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
+                    by_branch: bool = False) -> DataFrame:
     """Line count and amount of the movement ledger per (date, type, currency), aggregated early.
 
     Labelled rows are summed per (date, id, label) before meeting the per-id
@@ -128,20 +131,26 @@ def movement_totals(movements: DataFrame, catalog: DataFrame, accounts: DataFram
     """
     labelled = labelled_movements(movements, catalog, cfg)
     sets = movement_currency_sets(labelled, accounts)
-    partial = labelled.groupBy("gf_operation_date", "g_movement_id", "g_detail_loan_type").agg(
+    branch = ["contract_entity_branch_id"] if by_branch else []
+    partial = labelled.groupBy("gf_operation_date", "g_movement_id", "g_detail_loan_type", *branch).agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("gf_detail_loan_amount").alias("_amount")
     )
     with_currency = partial.join(sets, ["gf_operation_date", "g_movement_id"], "left")
-    return with_currency.groupBy(*TOTAL_KEYS).agg(
+    return with_currency.groupBy(*TOTAL_KEYS, *branch).agg(
         F.sum("_lines").alias("line_count"), F.sum("_amount").alias("total_amount")
     )
 
 
-def ledger_totals_all_dates(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
-    """Line count and amount per (date, type, currency) of the ledger of every date."""
-    both = receipt_totals(inputs.receipts, inputs.accounts, cfg).unionByName(
-        movement_totals(inputs.movements, inputs.catalog, inputs.accounts, cfg)
+def ledger_totals_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, by_branch: bool = False) -> DataFrame:
+    """Line count and amount per (date, type, currency) of the ledger of every date.
+
+    ``by_branch`` adds the branch code of the receipt or movement each line
+    was booked from to the grouping.
+    """
+    keys = [*TOTAL_KEYS, "contract_entity_branch_id"] if by_branch else TOTAL_KEYS
+    both = receipt_totals(inputs.receipts, inputs.accounts, cfg, by_branch).unionByName(
+        movement_totals(inputs.movements, inputs.catalog, inputs.accounts, cfg, by_branch)
     )
-    return both.groupBy(*TOTAL_KEYS).agg(
+    return both.groupBy(*keys).agg(
         F.sum("line_count").alias("line_count"), F.sum("total_amount").cast("decimal(31,2)").alias("total_amount")
     )

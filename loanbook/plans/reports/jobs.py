@@ -25,6 +25,23 @@ def ledger_daily_totals(spark: SparkSession, folder: str, cutoff_date=None) -> D
     return ledger_totals_all_dates(LedgerInputs.read(spark, folder), LedgerConfig(cutoff_date=cutoff_date))
 
 
+def ledger_branch_currency_totals(spark: SparkSession, folder: str, cutoff_date=None) -> DataFrame:
+    """Ledger line count and amount per branch office, date, loan type and currency, every date.
+
+    The ledger itself carries no branch column; each line is counted under the
+    branch of the receipt or movement it was booked from, so every office can
+    reconcile its own books. Summed per account or id before the currency
+    joins, as the daily totals are.
+    """
+    totals = ledger_totals_all_dates(
+        LedgerInputs.read(spark, folder), LedgerConfig(cutoff_date=cutoff_date), by_branch=True
+    )
+    return totals.select(
+        "contract_entity_branch_id", "gf_operation_date", "g_detail_loan_type", "g_detail_loan_currency_id",
+        "line_count", "total_amount",
+    )
+
+
 def ledger_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and component: each day's receipt amount and the total so far."""
     return reporting.running_totals(_lines(spark, folder))
