@@ -2,10 +2,7 @@
 
 Two accounts are linked when rows of each produce the same receipt id. Each id
 links its accounts as a star around the smallest of them (never all pairs), and
-components are found by iterated minimum-label propagation: every account takes
-the smallest label among itself and its neighbours until nothing changes. The
-label table is checkpointed after each round, so the plan never grows with
-the number of rounds and a lost executor recomputes one round at most.
+:mod:`loanbook.operators.linking` follows the links to the end.
 """
 
 from __future__ import annotations
@@ -14,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import receipt_key
-from loanbook.operators.skew import salted_key_join
+from loanbook.operators.linking import connected_components
 
 
 def collision_links(receipts: DataFrame) -> DataFrame:
-    """Undirected links (node, other) between accounts sharing a receipt id."""
+    """Links (node, other) between accounts sharing a receipt id."""
     node = F.struct(
         F.col("contract_entity_branch_id").alias("b"), F.col("associated_contract_account_id").alias("a")
     )
@@ -30,43 +27,11 @@ def collision_links(receipts: DataFrame) -> DataFrame:
     )
     hubs = keyed.groupBy("k").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     spokes = keyed.join(hubs, "k").where(F.col("node") != F.col("hub")).select("node", F.col("hub").alias("other"))
-    return spokes.unionByName(spokes.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
+    return spokes.distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 64, rows_per_task: int = 1_000_000) -> DataFrame:
-    """(node, label): each node with the smallest node of its component.
-
-    Each node carries its number of links, so the join that hands a node's
-    label to its neighbours spreads a node with very many links (the hub of a
-    large group) over several tasks.
-    """
-    # Every round reads the links; checkpointing them computes them once.
-    links = links.checkpoint()
-    degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("_links"))
-    labels = degree.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        senders = labels.select(F.col("node").alias("other"), F.col("label").alias("offer"), "_links")
-        offered = salted_key_join(links, senders, ["other"], "_links", rows_per_task).select("node", "offer")
-        updated = (
-            labels.join(offered, "node", "left")
-            .groupBy("node")
-            .agg(
-                F.min(F.least("label", F.coalesce("offer", "label"))).alias("label"),
-                F.max("_links").alias("_links"),
-            )
-            .checkpoint()
-        )
-        changed = updated.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels.drop("_links")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def collision_groups(receipts: DataFrame, max_rounds: int = 64) -> DataFrame:
-    labels = connected_components(collision_links(receipts), max_rounds)
+def collision_groups(receipts: DataFrame) -> DataFrame:
+    labels = connected_components(collision_links(receipts))
     return labels.select(
         F.col("node.b").alias("contract_entity_branch_id"),
         F.col("node.a").alias("associated_contract_account_id"),

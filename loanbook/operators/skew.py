@@ -5,9 +5,10 @@ was aggregated on the join key it arrives already partitioned, so adaptive
 execution cannot split a hot key's task either. :func:`salted_key_join`
 spreads each hot key over several tasks instead:
 
-* the keys holding more than ``rows_per_task`` rows are listed with how many
-  tasks each needs; there are at most (total rows / ``rows_per_task``) of
-  them, a bound independent of the data's shape, so the list is broadcast;
+* the keys holding more than ``rows_per_task`` rows, and more than one
+  ``MOST_HOT_KEYS``-th of all rows, are listed with how many tasks each needs;
+  no more than ``MOST_HOT_KEYS`` keys can be that large, whatever the size of
+  the data, so the list is broadcast;
 * each row of a hot key draws a salt among its key's tasks (copies of one row
   draw independently, so even a row delivered very many times is spread);
 * the key's single row is repeated once per salt.
@@ -21,6 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Upper bound of the broadcast list of hot keys.
+MOST_HOT_KEYS = 10_000
+
+
+def hot_key_size(per_key: DataFrame, rows_per_key: str, rows_per_task: int) -> int:
+    """Rows above which a key is spread: at most ``MOST_HOT_KEYS`` keys can hold more."""
+    total = per_key.agg(F.sum(rows_per_key)).first()[0] or 0
+    return max(rows_per_task, total // MOST_HOT_KEYS)
+
+
 def salted_key_join(
     rows: DataFrame,
     per_key: DataFrame,
@@ -30,6 +41,7 @@ def salted_key_join(
     how: str = "inner",
 ) -> DataFrame:
     """Join ``rows`` to ``per_key`` (one row per key, counting its rows in ``rows_per_key``)."""
+    rows_per_task = hot_key_size(per_key, rows_per_key, rows_per_task)
     hot = per_key.where(F.col(rows_per_key) > rows_per_task).select(
         *[F.col(k).alias(f"_hot_{k}") for k in keys],
         F.ceil(F.col(rows_per_key) / F.lit(rows_per_task)).cast("int").alias("_salts"),
