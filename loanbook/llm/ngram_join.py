@@ -23,9 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import read_corpus, stored
+from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
 from loanbook.llm.words import WordBlock, ragged_take, split_words, text_blocks, word_hashes
 from loanbook.operators.linking import connected_components
+from loanbook.operators.skew import salted_key_join
 
 WORDS = 5
 #: Similarity in hundredths from which documents are linked.
@@ -139,7 +140,7 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFram
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], ["doc_id", "shingles"])
 
-    whole = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>")
+    whole = docs.select("doc_id", "text").join(sent_whole_if_small(asked), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>")
     both = pairs.join(whole.toDF("a", "a_set"), "a").join(whole.toDF("b", "b_set"), "b")
     overlap = F.size(F.array_intersect("a_set", "b_set"))
     return both.where(100 * overlap >= SIMILARITY * (F.size("a_set") + F.size("b_set") - overlap)).select("a", "b")
@@ -152,11 +153,13 @@ def similar_groups(docs: DataFrame, ranked: int = RANKED) -> DataFrame:
     shingles and stay alone. Rows that repeat a ``doc_id`` are documents of their own that share the id.
     """
     profiles = stored(shingle_profiles(docs, ranked), "ngram-profiles")
-    classes = profiles.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    members = stored(profiles.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "ngram-members")
-    firsts = members.where("doc_id = first").select("doc_id").distinct()
+    sized = profiles.select("doc_id", "n_shingles", "set_key")
+    classes = sized.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    members = salted_key_join(sized.where("n_shingles > 0"), classes, ["set_key"], "copies").select("doc_id", "n_shingles", "first")
+    members = stored(members.unionByName(sized.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("first"))), "ngram-members")
+    copies = members.where("doc_id != first").select("doc_id").distinct()
 
-    places = profiles.join(firsts, "doc_id", "left_semi").select(
+    places = profiles.where("n_shingles > 0").join(sent_whole_if_small(copies), "doc_id", "left_anti").select(
         F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle")
     )
     # Most shingles in the prefixes are found in one document alone and end here.
@@ -167,7 +170,7 @@ def similar_groups(docs: DataFrame, ranked: int = RANKED) -> DataFrame:
     links = stored(verified(near.select(F.col("lead_doc").alias("a"), F.col("doc").alias("b")), docs, profiles), "ngram-links")
 
     groups = connected_components(links.toDF("node", "other")).toDF("doc", "group")
-    grouped = met.select("shingle", "doc", "n", "at").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    grouped = met.select("shingle", "doc", "n", "at").join(sent_whole_if_small(groups), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
     split = grouped.withColumns({"main": F.expr("min(group) over (partition by shingle)"), "other": F.expr("max(group) over (partition by shingle)")})
     split = stored(split.where("main < other").drop("other"), "ngram-split")
     strays = split.where("group != main").select("shingle", *(F.col(c).alias(f"stray_{c}") for c in ("doc", "n", "at", "group")))
@@ -175,8 +178,8 @@ def similar_groups(docs: DataFrame, ranked: int = RANKED) -> DataFrame:
     more = verified(left.select(F.least("doc", "stray_doc").alias("a"), F.greatest("doc", "stray_doc").alias("b")), docs, profiles)
 
     labels = connected_components(links.unionByName(more).toDF("node", "other")).toDF("first", "label")
-    return members.join(labels, "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "first", "doc_id").alias("component_id")
+    return members.join(sent_whole_if_small(labels), "first", "left").select(
+        "doc_id", "n_shingles", F.coalesce("label", "first").alias("component_id")
     )
 
 

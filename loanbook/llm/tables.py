@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.session import work_folder
 from loanbook.sources import parquet
@@ -18,3 +19,12 @@ def stored(table: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     path = work_folder(table.sparkSession, job)
     table.write.option("compression", compression).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+#: Rows of a few numbers each that are sent whole to every executor: some tens of megabytes.
+SENT_ROWS = 2_000_000
+
+
+def sent_whole_if_small(side: DataFrame, most: int = SENT_ROWS) -> DataFrame:
+    """A narrow join side, broadcast if it has been counted to ``most`` rows at most; beyond, both sides are shuffled."""
+    return F.broadcast(side) if side.limit(most + 1).count() <= most else side
