@@ -30,12 +30,12 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
+def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS, lower: bool = False) -> list[str]:
     """The ``size`` most frequent words of all texts; every block of text reports as many of its own at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = split_words(block.column("text"))
+            words = split_words(block.column("text"), lower)
             counts = np.bincount(words.codes, minlength=len(words.distinct))
             top = np.flatnonzero(counts > 1)
             top = top[np.argsort(-counts[top], kind="stable")[:size]]
