@@ -132,18 +132,21 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= SIMILARITY * union))
 
     pairs = stored(pairs.distinct().join(a, "a").join(b, "b").mapInArrow(bounded, "a long, b long"), "ngram-pairs")
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            found, starts = shingles(split_words(block.column("text"), lower=True))
-            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], ["doc_id", "shingles"])
-
-    whole = docs.select("doc_id", "text").join(sent_whole_if_small(asked), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>")
-    both = pairs.join(whole.toDF("a", "a_set"), "a").join(whole.toDF("b", "b_set"), "b")
-    overlap = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * overlap >= SIMILARITY * (F.size("a_set") + F.size("b_set") - overlap)).select("a", "b")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "a_text"):
+            (left, left_at), (right, right_at) = (shingles(split_words(block.column(c), lower=True)) for c in ("a_text", "b_text"))
+            overlap = np.zeros(block.num_rows, np.int64)
+            for row in range(block.num_rows):
+                own, other = left[left_at[row] : left_at[row + 1]], right[right_at[row] : right_at[row + 1]]
+                overlap[row] = len(np.intersect1d(own, other, assume_unique=True))
+            union = np.diff(left_at) + np.diff(right_at) - overlap
+            yield block.select(["a", "b"]).filter(pa.array(100 * overlap >= SIMILARITY * union))
+
+    # The pairs find their texts where these are read; texts travel once per pair, and smaller than their shingles.
+    asked, texts = sent_whole_if_small(pairs), docs.select("doc_id", "text")
+    left = texts.toDF("a", "a_text").join(asked, "a")
+    return left.join(texts.toDF("b", "b_text").join(asked, "b"), ["a", "b"]).mapInArrow(compared, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, ranked: int = RANKED) -> DataFrame:

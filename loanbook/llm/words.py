@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text that a task holds as words at once; a longer single text forms a block of its own.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 5_000_000
 
 
 class WordBlock(NamedTuple):
