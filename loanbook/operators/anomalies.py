@@ -5,9 +5,11 @@ the absolute amounts and the spread their median absolute deviation, both from
 ``percentile_approx`` (a mergeable sketch, so a very busy account is summarized
 in pieces). A line scores by how many orders of magnitude it sits from the
 typical size, and by a robust z-score. A receipt keyed to the wrong account or
-typed a million times too large stands out with a magnitude near 6. An
-account with fewer than ``min_history`` lines of a kind is measured against
-the typical size of that kind over all accounts instead.
+typed a million times too large stands out with a magnitude near 6. The typical
+size of the kind over all accounts stands beside it, for accounts whose own
+history is short. Reversals and zero amounts are scored by their size like all
+others; only a null amount has nothing to score. Sizes count from one currency
+unit up, so a zero has a magnitude too.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.config import RECEIPT_COMPONENTS
 from loanbook.operators.skew import salted_key_join
 
 KEYS = ["source", "contract_entity_branch_id", "associated_contract_account_id", "kind"]
@@ -27,16 +30,22 @@ MAD_SCALE = 1.4826
 TYPICAL_ACCURACY = 100
 
 
-def amount_observations(lines: DataFrame, movements: DataFrame) -> DataFrame:
-    """Receipt component lines and movements as (source, account, kind, date, stamp, amount)."""
-    receipts_side = lines.select(
+def amount_observations(receipts: DataFrame, movements: DataFrame) -> DataFrame:
+    """Receipt components and movements as (source, account, kind, date, stamp, amount).
+
+    A component is the sum of its terms that are not null, and null only if all of them are.
+    """
+    components = []
+    for label, terms in RECEIPT_COMPONENTS:
+        total = sum((F.coalesce(F.col(term), F.lit(0)) for term in terms), F.lit(0)).cast("double")
+        components.append(F.struct(F.lit(label).alias("kind"), F.when(F.coalesce(*terms).isNotNull(), total).alias("amount")))
+    receipts_side = receipts.select(
         F.lit("receipts").alias("source"),
         "contract_entity_branch_id",
         "associated_contract_account_id",
-        F.col("g_detail_loan_type").alias("kind"),
-        F.col("gf_operation_date").alias("transaction_date"),
+        "transaction_date",
         "movement_sequence_id",
-        F.col("gf_detail_loan_amount").cast("double").alias("amount"),
+        F.inline(F.array(*components)),
     )
     movements_side = movements.select(
         F.lit("movements").alias("source"),
@@ -47,43 +56,37 @@ def amount_observations(lines: DataFrame, movements: DataFrame) -> DataFrame:
         "movement_sequence_id",
         F.col("movement_amount").cast("double").alias("amount"),
     )
-    return receipts_side.unionByName(movements_side).where(
-        F.col("amount").isNotNull() & (F.col("amount") != 0) & F.col("associated_contract_account_id").isNotNull()
-    )
+    return receipts_side.unionByName(movements_side).where(F.col("amount").isNotNull())
 
 
-def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD, min_history: int = 5,
+def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD,
                   rows_per_task: int = 1_000_000) -> DataFrame:
     size = F.abs(F.col("amount"))
     # Several steps below read the observations and the first join's result;
     # checkpointing each computes it once and keeps the plan from repeating it.
-    observations = observations.checkpoint()
-    per_account = observations.groupBy(*KEYS).agg(
-        F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("_account_typical"),
+    # One key column: rows without an account then meet their own history, too.
+    observations = observations.withColumn("history", F.struct(*KEYS)).checkpoint()
+    per_account = observations.groupBy("history").agg(
+        F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("typical_amount"),
         F.count(F.lit(1)).alias("history_rows"),
     )
     # One row per (source, kind); adaptive execution broadcasts it once measured small.
     per_kind = observations.groupBy("source", "kind").agg(
-        F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("_kind_typical")
-    )
-    typical = per_account.join(per_kind, ["source", "kind"]).select(
-        *KEYS,
-        "history_rows",
-        F.when(F.col("history_rows") >= min_history, F.col("_account_typical"))
-        .otherwise(F.col("_kind_typical"))
-        .alias("typical_amount"),
+        F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("kind_typical_amount")
     )
+    typical = per_account.withColumns({"source": F.col("history.source"), "kind": F.col("history.kind")})
+    typical = typical.join(per_kind, ["source", "kind"]).drop("source", "kind")
     # A busy account's lines are spread over several tasks for both joins back.
-    with_typical = salted_key_join(observations, typical, KEYS, "history_rows", rows_per_task).checkpoint()
+    with_typical = salted_key_join(observations, typical, ["history"], "history_rows", rows_per_task).checkpoint()
     spread = (
-        with_typical.groupBy(*KEYS)
+        with_typical.groupBy("history")
         .agg(
             F.percentile_approx(F.abs(size - F.col("typical_amount")), 0.5, TYPICAL_ACCURACY).alias("mad"),
             F.count(F.lit(1)).alias("_rows"),
         )
     )
-    scored = salted_key_join(with_typical, spread, KEYS, "_rows", rows_per_task).drop("_rows")
-    magnitude = F.log10(size / F.col("typical_amount"))
+    scored = salted_key_join(with_typical, spread, ["history"], "_rows", rows_per_task).drop("_rows")
+    magnitude = F.log10((size + 1) / (F.col("typical_amount") + 1))
     robust_z = F.when(F.col("mad") > 0, (size - F.col("typical_amount")) / (F.lit(MAD_SCALE) * F.col("mad")))
     return scored.select(
         *KEYS,
@@ -91,6 +94,7 @@ def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOL
         "movement_sequence_id",
         "amount",
         "typical_amount",
+        "kind_typical_amount",
         "history_rows",
         magnitude.alias("magnitude_score"),
         robust_z.alias("robust_z"),

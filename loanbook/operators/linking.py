@@ -3,7 +3,8 @@
 Links are rewired towards the smallest node in reach until every component is a star around its smallest node.
 Two steps alternate: a node hands its smallest neighbour to its larger neighbours, then to its smaller ones.
 Each pair of steps shortens the longest chain by a constant factor, so long chains take few rounds, and the
-joins spread a node with very many links over several tasks. Links are checkpointed after each step.
+joins spread a node with very many links over several tasks. Links are written after each step, so that neither
+the plan nor what the optimizer infers about its columns grows with the rounds.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.skew import salted_key_join
+from loanbook.session import stored
 
 
 def _joined_to_lowest(links: DataFrame, rows_per_task: int) -> DataFrame:
@@ -21,7 +23,7 @@ def _joined_to_lowest(links: DataFrame, rows_per_task: int) -> DataFrame:
 
 
 def _rewired(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col("node") != F.col("near")).distinct().checkpoint()
+    return stored(pairs.where(F.col("node") != F.col("near")).distinct(), "links")
 
 
 def _fingerprint(links: DataFrame) -> tuple:

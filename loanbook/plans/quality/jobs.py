@@ -107,8 +107,8 @@ def inputs_quarantine(spark: SparkSession, folder: str, output_folder: str | Non
     receipts.write.partitionBy("status").parquet(f"{out}/receipts")
     movements.write.partitionBy("status").parquet(f"{out}/movements")
     parts = []
-    for table in ("receipts", "movements"):
-        written = spark.read.parquet(f"{out}/{table}")
+    for table, rows in (("receipts", receipts), ("movements", movements)):
+        written = spark.read.schema(rows.schema).parquet(f"{out}/{table}")
         parts.append(
             written.where(F.col("status") == "quarantined").withColumn("source", F.lit(table)).select(*QUARANTINE_COLUMNS)
         )

@@ -110,6 +110,6 @@ def audit_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every receipt line and movement scored against its account's typical amount."""
-    observations = anomalies.amount_observations(_lines(spark, folder), read_table(spark, folder, "movements"))
+    """Every receipt component and movement scored against its account's typical amount."""
+    observations = anomalies.amount_observations(read_table(spark, folder, "receipts"), read_table(spark, folder, "movements"))
     return anomalies.score_amounts(observations)

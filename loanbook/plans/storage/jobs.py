@@ -19,11 +19,13 @@ from loanbook.config import LedgerConfig, as_date
 from loanbook.plans.ledger.booking import loan_ledger_all_dates, loan_ledger_day
 from loanbook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from loanbook.session import work_folder
+from loanbook.sources.cutoff import read_if_written, with_kept_cutoff
 from loanbook.sources.parquet import LedgerInputs, read_table
 from loanbook.sources.sinks import legacy_parquet_session, write_date_partition, write_legacy_parquet
 
 PARTITION = "gf_operation_date"
 DONE_FOLDER = "_completed_dates"
+CUTOFF_FOLDER = "_cutoff_date"
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -63,11 +65,13 @@ def business_dates(inputs: LedgerInputs) -> list[dt.date]:
 
 
 def completed_dates(spark: SparkSession, root: str) -> set[dt.date]:
-    try:
-        done = spark.read.schema("business_date date").parquet(f"{root}/{DONE_FOLDER}")
-        return {row.business_date for row in done.distinct().collect()}
-    except AnalysisException:
-        return set()
+    done = read_if_written(spark, f"{root}/{DONE_FOLDER}", "business_date date")
+    return {row.business_date for row in done.distinct().collect()}
+
+
+def _write_empty_partitions(spark: SparkSession, root: str, days: set[dt.date]) -> None:
+    for day in sorted(days):
+        write_date_partition(spark.createDataFrame([], LEDGER_SCHEMA), root, PARTITION, day)
 
 
 def ledger_backfill(
@@ -76,7 +80,6 @@ def ledger_backfill(
     cutoff_date=None,
     output_folder: str | None = None,
     dates_per_job: int = 31,
-    max_jobs: int | None = None,
 ) -> DataFrame:
     """Book and store every business date of the inputs, resuming where a stopped run left off.
 
@@ -85,16 +88,18 @@ def ledger_backfill(
     partitions of its dates (dynamic partition overwrite) and then records the
     dates in ``_completed_dates``; a rerun skips recorded dates and rewrites any
     date whose batch stopped before being recorded, so no date is lost or
-    stored twice. ``max_jobs`` bounds how many batches this run books (the
-    rest are left for the next run). Returns the whole ledger folder read back.
+    stored twice. A date that books no line gets an empty partition, which also
+    replaces lines of an earlier run. The first run fixes the cutoff date for the
+    whole folder. Returns the whole ledger folder read back.
     """
     out = (output_folder or work_folder(spark, "ledger_backfill")).rstrip("/")
     inputs = LedgerInputs.read(spark, folder)
-    cfg = LedgerConfig(cutoff_date=cutoff_date)
-    pending = [d for d in business_dates(inputs) if d not in completed_dates(spark, out)]
-    batches = [pending[i:i + dates_per_job] for i in range(0, len(pending), dates_per_job)]
-    for batch in batches[:max_jobs]:
+    cfg = with_kept_cutoff(spark, f"{out}/{CUTOFF_FOLDER}", LedgerConfig(cutoff_date=cutoff_date))
+    completed = completed_dates(spark, out)
+    pending = [d for d in business_dates(inputs) if d not in completed]
+    for batch in (pending[i:i + dates_per_job] for i in range(0, len(pending), dates_per_job)):
         ledger = loan_ledger_all_dates(inputs, cfg, dates=batch)
+        _write_empty_partitions(spark, out, set(batch) & set(ledger_dates(spark, out)))
         with legacy_parquet_session(spark):
             # Rows of one date go to the same tasks (split when a date is large),
             # so each date gets a few full files rather than one per upstream task.
@@ -105,6 +110,7 @@ def ledger_backfill(
                 .partitionBy(PARTITION)
                 .parquet(out)
             )
+        _write_empty_partitions(spark, out, set(batch) - set(ledger_dates(spark, out)))
         done = spark.createDataFrame([(d,) for d in batch], T.StructType([T.StructField("business_date", T.DateType())]))
         done.coalesce(1).write.mode("append").parquet(f"{out}/{DONE_FOLDER}")
     try:
@@ -133,4 +139,6 @@ def parquet_corrected_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_dates(spark: SparkSession, root: str) -> list[dt.date]:
-    return sorted({as_date(r[0]) for r in read_ledger(spark, root).select(PARTITION).distinct().collect()})
+    """Dates with lines in a ledger folder; none if there is no folder yet."""
+    stored = read_if_written(spark, root, LEDGER_SCHEMA)
+    return sorted({as_date(r[0]) for r in stored.select(PARTITION).distinct().collect()})

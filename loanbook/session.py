@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins and partition counts from measured shuffle
 # sizes: it turns a join into a broadcast only when the measured side is small,
@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # State that only grows is kept on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -55,3 +57,10 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared checkpoint folder for one run of ``job``."""
     return f"{shared_folder(spark)}/loanbook/{job}/{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """Write ``table`` to the shared folder and read it back: later passes start from it, also after a lost executor."""
+    path = work_folder(table.sparkSession, job)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -25,8 +25,9 @@ from loanbook.operators.reporting import TOTAL
 from loanbook.plans.ledger.booking import book_receipts, labelled_movements
 from loanbook.schema import INPUT_SCHEMAS, LEDGER_COLUMNS, LEDGER_SCHEMA
 from loanbook.session import work_folder
+from loanbook.sources.cutoff import with_kept_cutoff
 from loanbook.sources.parquet import read_table
-from loanbook.streaming.sources import read_stream, run_to_end
+from loanbook.streaming.sources import ANY_AGE, read_stream, run_to_end
 
 
 def _folders(spark, job, output_folder, checkpoint_folder):
@@ -127,18 +128,14 @@ def ledger_stream_receipts(spark: SparkSession, folder: str, cutoff_date=None, o
     line is stored twice.
     """
     output, checkpoint = _folders(spark, "ledger_stream_receipts", output_folder, checkpoint_folder)
-    cfg = LedgerConfig(cutoff_date=cutoff_date)
+    cfg = with_kept_cutoff(spark, f"{checkpoint}/cutoff", LedgerConfig(cutoff_date=cutoff_date))
     accounts = read_table(spark, folder, "accounts")
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            days = [r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None]
-            snapshots = accounts.where(F.col("information_date").isin(days))
-            lines = book_receipts(batch, snapshots, cfg).select(*LEDGER_COLUMNS)
-            lines.hint("rebalance").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        days = [r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None]
+        snapshots = accounts.where(F.col("information_date").isin(days))
+        lines = book_receipts(batch, snapshots, cfg).select(*LEDGER_COLUMNS)
+        lines.hint("rebalance").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     stream = read_stream(spark, folder, "receipts", files_per_batch)
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(book))
@@ -161,18 +158,14 @@ def ledger_stream_movements(spark: SparkSession, folder: str, cutoff_date=None,
     writing to a file sink.
     """
     output, checkpoint = _folders(spark, "ledger_stream_movements", output_folder, checkpoint_folder)
-    cfg = LedgerConfig(cutoff_date=cutoff_date)
+    cfg = with_kept_cutoff(spark, f"{checkpoint}/cutoff", LedgerConfig(cutoff_date=cutoff_date))
     catalog = read_table(spark, folder, "catalog_values")
     accounts = read_table(spark, folder, "accounts")
     staged_folder = f"{checkpoint}/staged"
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            staged = stage_labelled_movements(batch, catalog, accounts, cfg)
-            staged.write.mode("overwrite").parquet(f"{staged_folder}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        staged = stage_labelled_movements(batch, catalog, accounts, cfg)
+        staged.write.mode("overwrite").parquet(f"{staged_folder}/batch={batch_id}")
 
     movements = read_stream(spark, folder, "movements", files_per_batch)
     run_to_end(movements.writeStream.option("checkpointLocation", f"{checkpoint}/label").foreachBatch(stage))
@@ -180,7 +173,7 @@ def ledger_stream_movements(spark: SparkSession, folder: str, cutoff_date=None,
         spark.read.parquet(staged_folder).limit(1).count()
     except AnalysisException:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    staged_stream = spark.readStream.schema(STAGED_MOVEMENTS_SCHEMA).parquet(staged_folder)
+    staged_stream = spark.readStream.schema(STAGED_MOVEMENTS_SCHEMA).option("maxFileAge", ANY_AGE).parquet(staged_folder)
     return _ledger_sink(spark, movement_ledger_from_staged(staged_stream, cfg), output, f"{checkpoint}/book")
 
 

@@ -8,11 +8,17 @@ from loanbook.schema import INPUT_SCHEMAS
 from loanbook.sources.parquet import stream_path
 
 
+#: Files count as new however old they are; by default those a week older than the newest are skipped.
+ANY_AGE = "36500d"
+#: Input bytes of a micro-batch, so that the first one is not the whole table.
+BYTES_PER_BATCH = "64g"
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream input ``name`` from ``folder``; files are taken in arrival (modification) order."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("datetimeRebaseMode", "CORRECTED")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = reader.option("maxFileAge", ANY_AGE).option(*bound)
     return reader.parquet(stream_path(folder, name))
 
 

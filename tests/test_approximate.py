@@ -4,6 +4,7 @@ import datetime as dt
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+from loanbook.config import RECEIPT_COMPONENTS
 from loanbook.operators.anomalies import score_amounts
 from loanbook.plans.reports import jobs
 from tests.conftest import data_folder
@@ -99,18 +100,30 @@ def test_anomaly_scores_flag_an_amount_a_million_times_typical(spark):
     assert flagged == {"s9"}
 
 
-def test_anomaly_scores_cover_every_line(spark):
+def test_anomaly_scores_cover_every_amount(spark):
     path = data_folder("sf0.01")
     scored = jobs.amount_anomaly_scores(spark, path)
-    lines = duck(path).execute(f"SELECT count(*) FROM ({LINES_SQL})").fetchall()[0][0]
-    movements = duck(path).execute(
-        "SELECT count(*) FROM movements WHERE movement_amount <> 0 AND associated_contract_account_id IS NOT NULL"
-    ).fetchall()[0][0]
-    receipt_lines_with_account = scored.where("source = 'receipts'").count()
-    assert receipt_lines_with_account <= lines
+    known = [f"(coalesce({', '.join(terms)}) IS NOT NULL)::int" for _, terms in RECEIPT_COMPONENTS]
+    components = duck(path).execute(f"SELECT sum({' + '.join(known)}) FROM receipts").fetchall()[0][0]
+    movements = duck(path).execute("SELECT count(movement_amount) FROM movements").fetchall()[0][0]
+    assert scored.where("source = 'receipts'").count() == components
     assert scored.where("source = 'movements'").count() == movements
     huge = {r[0] for r in duck(path).execute(
-        "SELECT movement_sequence_id FROM receipts WHERE movement_capital_amount > 1000000000"
+        "SELECT movement_sequence_id FROM receipts WHERE abs(movement_capital_amount) > 1000000000"
     ).fetchall()}
     flagged = {r.movement_sequence_id for r in scored.where("is_outlier AND kind = 'capital'").collect()}
     assert huge and huge <= flagged
+
+
+def test_anomaly_scores_flag_a_reversal_of_a_row_without_account(spark):
+    # Made-up rows without an account: ordinary payments, a zero and one reversal a million times typical.
+    amounts = [10.0, 11.0, 12.0, 9.0, 0.0, -10000000.0]
+    rows = [("receipts", "10010001", None, "capital", dt.date(2022, 6, 15), f"s{i}", a) for i, a in enumerate(amounts)]
+    obs = spark.createDataFrame(
+        rows,
+        "source string, contract_entity_branch_id string, associated_contract_account_id string, kind string, "
+        "transaction_date date, movement_sequence_id string, amount double",
+    )
+    scored = score_amounts(obs).collect()
+    assert len(scored) == len(amounts)
+    assert {r.movement_sequence_id for r in scored if r.is_outlier} == {"s5"}

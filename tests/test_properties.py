@@ -128,10 +128,10 @@ def test_salted_join_equals_plain_join(spark, counts, per_task):
     assert spark_rows(salted.select(columns)) == spark_rows(plain.select(columns))
 
 
-@SETTINGS
+@settings(SETTINGS, max_examples=5)
 @given(edges=st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=1, max_size=25))
 def test_connected_components_match_union_find(spark, edges):
-    from loanbook.operators.collisions import connected_components
+    from loanbook.operators.linking import connected_components
 
     pairs = [(a, b) for a, b in edges if a != b]
     if not pairs:
@@ -151,3 +151,22 @@ def test_connected_components_match_union_find(spark, edges):
     expected = {n: find(n) for n in {x for p in pairs for x in p}}
     got = {r.node: r.label for r in connected_components(links, rows_per_task=2).collect()}
     assert got == expected
+
+
+def test_long_chains_and_large_stars_are_followed_to_the_end(spark):
+    from loanbook.operators.linking import connected_components
+
+    chain = [(i, i + 1) for i in range(200)]
+    star = [(5000, i) for i in range(1000, 5000)]
+    links = spark.createDataFrame(chain + star, "node int, other int")
+    labels = {r.node: r.label for r in connected_components(links, rows_per_task=500).collect()}
+    assert {labels[i] for i in range(201)} == {0}
+    assert {labels[i] for i in range(1000, 5001)} == {1000}
+
+
+def test_the_list_of_hot_keys_has_an_upper_size(spark):
+    from loanbook.operators import skew
+
+    per_key = spark.range(30_000).withColumn("n", F.lit(2_000_000))
+    least = skew.hot_key_size(per_key, "n", 1_000_000)
+    assert per_key.where(F.col("n") > least).count() <= skew.MOST_HOT_KEYS

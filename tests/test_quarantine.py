@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from loanbook.plans.quality import jobs
@@ -17,3 +18,13 @@ def test_quarantine_splits_every_row_once(spark, scratch):
         assert held > 0
     reasons = {r for row in quarantined.select("reasons").collect() for r in row.reasons}
     assert reasons == {"missing_id_part", "bad_audit_stamp", "unknown_concept"}
+
+
+@pytest.mark.parametrize("empty", [("receipts",), ("movements",), ("receipts", "movements")])
+def test_quarantine_of_empty_tables(spark, scratch, empty):
+    folder, source = data_folder("odd"), f"{scratch}/source"
+    for table in ("receipts", "movements", "catalog_values"):
+        rows = read_table(spark, folder, table)
+        (rows.limit(0) if table in empty else rows).write.parquet(f"{source}/{table}.parquet")
+    held = jobs.inputs_quarantine(spark, source, output_folder=f"{scratch}/quarantine")
+    assert {r.source for r in held.select("source").distinct().collect()} == {"receipts", "movements"} - set(empty)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.plans.sql import reference_sql
 from loanbook.plans.storage import jobs
+from loanbook.sources.parquet import read_table
 from tests.conftest import data_folder
 from tests.helpers import assert_same_rows, duck, spark_rows
 
@@ -59,13 +60,24 @@ def test_empty_day_writes_readable_partition(spark, scratch):
     assert df.columns == list(jobs.LEDGER_COLUMNS)
 
 
-def test_backfill_resumes_without_loss_or_duplicates(spark, scratch):
+def test_backfill_resumes_without_loss_or_duplicates(spark, scratch, monkeypatch):
     path = data_folder("sf0.001")
     whole = jobs.ledger_backfill(spark, path, cutoff_date="2022-07-01", output_folder=f"{scratch}/whole",
                                  dates_per_job=5)
     partial_out = f"{scratch}/resumed"
-    partial = jobs.ledger_backfill(spark, path, cutoff_date="2022-07-01", output_folder=partial_out,
-                                   dates_per_job=5, max_jobs=2).count()
+    book, calls = jobs.loan_ledger_all_dates, []
+
+    def failing(*args, **kwargs):
+        calls.append(kwargs)
+        if len(calls) == 3:
+            raise RuntimeError("the made-up failure of the third batch")
+        return book(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "loan_ledger_all_dates", failing)
+    with pytest.raises(RuntimeError):
+        jobs.ledger_backfill(spark, path, cutoff_date="2022-07-01", output_folder=partial_out, dates_per_job=5)
+    monkeypatch.undo()
+    partial = jobs.read_ledger(spark, partial_out).count()
     done_before = jobs.completed_dates(spark, partial_out)
     assert 0 < len(jobs.ledger_dates(spark, partial_out)) < len(jobs.ledger_dates(spark, f"{scratch}/whole"))
     first_day = min(done_before)
@@ -77,3 +89,22 @@ def test_backfill_resumes_without_loss_or_duplicates(spark, scratch):
     assert partial < whole.count()
     assert_same_rows(whole, duck(path), reference_sql("ledger_backfill").replace("current_date", "DATE '2022-07-01'"))
     assert whole.where(F.col("gf_cutoff_date") != F.lit("2022-07-01").cast("date")).count() == 0
+
+
+def test_backfill_replaces_stale_partitions_and_keeps_its_cutoff(spark, scratch):
+    source, out = f"{scratch}/source", f"{scratch}/ledger"
+    for table in ("receipts", "movements", "accounts", "catalog_values"):
+        rows = read_table(spark, data_folder("sf0.001"), table)
+        # A made-up case: the one receipt of its day books nothing, since all its amounts are null.
+        if table == "receipts":
+            amounts = [c for c, kind in rows.dtypes if kind.startswith("decimal")]
+            rows = rows.limit(1).withColumns({c: F.lit(None).cast("decimal(17,2)") for c in amounts})
+            day = rows.first().transaction_date
+        rows.limit(0 if table == "movements" else 10**6).write.parquet(f"{source}/{table}.parquet")
+    stale = jobs.ledger_daily_write(spark, data_folder("sf0.001"), day, cutoff_date="2022-07-01", output_folder=out)
+    assert stale.count() > 0
+    assert jobs.ledger_backfill(spark, source, cutoff_date="2022-07-01", output_folder=out).count() == 0
+    assert glob.glob(f"{out}/gf_operation_date={day}/*.parquet")
+    with pytest.raises(ValueError):
+        jobs.ledger_backfill(spark, source, cutoff_date="2022-07-02", output_folder=out)
+    assert str(jobs.with_kept_cutoff(spark, f"{out}/{jobs.CUTOFF_FOLDER}", jobs.LedgerConfig()).cutoff) == "2022-07-01"

@@ -1,4 +1,7 @@
 import datetime as dt
+import glob
+import os
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -38,7 +41,10 @@ def test_receipt_stream_restarts_to_batch_result(spark, scratch):
     kwargs = dict(cutoff_date=CUTOFF, output_folder=f"{scratch}/out", checkpoint_folder=f"{scratch}/ck",
                   files_per_batch=1)
     jobs.ledger_stream_receipts(spark, source, **kwargs).count()
+    before = set(glob.glob(f"{source}/receipts.parquet/*"))
     _stage(spark, source, "receipts", second)
+    for file in set(glob.glob(f"{source}/receipts.parquet/*")) - before:  # files may arrive long after they were written
+        os.utime(file, (time.time() - 10 * 86400,) * 2)
     streamed = jobs.ledger_stream_receipts(spark, source, **kwargs)
     batch = book_receipts(receipts, read_table(spark, folder, "accounts"), LedgerConfig(cutoff_date=CUTOFF))
     assert spark_rows(streamed) == spark_rows(batch)
