@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.session import work_folder
+from loanbook.session import stored
 from loanbook.sources import parquet
 
 
@@ -14,12 +14,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet.table_path(folder, name))
 
 
-def stored(table: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
-    """Write ``table`` to the shared folder and read it back: later passes start from it, also after a lost executor."""
-    path = work_folder(table.sparkSession, job)
-    table.write.option("compression", compression).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
+__all__ = ["read_corpus", "sent_whole_if_small", "stored"]
 
 #: Rows of a few numbers each that are sent whole to every executor: some tens of megabytes.
 SENT_ROWS = 2_000_000
