@@ -11,7 +11,7 @@ from loanbook.sources.parquet import stream_path
 #: Files count as new however old they are; by default those a week older than the newest are skipped.
 ANY_AGE = "36500d"
 #: Input bytes of a micro-batch, so that the first one is not the whole table.
-BYTES_PER_BATCH = "64g"
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
