@@ -12,6 +12,8 @@ import xxhash
 
 #: Bytes of text that a task holds as words at once; a longer single text forms a block of its own.
 BLOCK_BYTES = 5_000_000
+#: Bytes up to which words are hashed together.
+LONG_WORD = 64
 
 
 class WordBlock(NamedTuple):
@@ -56,9 +58,29 @@ def split_words(texts: pa.Array, lower: bool = False) -> WordBlock:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    """64-bit hash of each word."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(word) for word in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+    """64-bit hash of each word: eight bytes of all words at a time, and the few very long words one by one."""
+    words = words.cast(pa.large_binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int64)
+    at, left = offsets[:-1], np.diff(offsets)
+    text = (words.buffers()[2] or b"") if len(words) else b""
+    padded = np.concatenate([np.frombuffer(text, np.uint8), np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = mixed_bits(left.astype(np.uint64) + np.uint64(1))
+    short = np.flatnonzero(left <= LONG_WORD)
+    for done in range(0, LONG_WORD, 8):
+        short = short[left[short] > done]
+        unused = np.maximum(8 - (left[short] - done), 0).astype(np.uint64) * np.uint64(8)
+        hashes[short] = mixed_bits(hashes[short] ^ (eight[at[short] + done] << unused))
+    for row in np.flatnonzero(left > LONG_WORD):
+        hashes[row] = xxhash.xxh3_64_intdigest(words[int(row)].as_py())
+    return hashes
+
+
+def mixed_bits(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mapping of 64-bit numbers in which every input bit changes about half of the output bits."""
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        values = (values ^ (values >> np.uint64(30))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
 
 
 def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
