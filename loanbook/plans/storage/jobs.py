@@ -1,4 +1,4 @@
-"""Storing the ledger as Parquet: one date's partition, a resumable backfill, legacy files.
+"""Storing the ledger as Parquet: one date's partition, a resumable backfill, an audit of what is stored, legacy files.
 
 The ledger folder holds one ``gf_operation_date=YYYY-MM-DD`` partition per
 business date, written in the legacy Parquet layout with dates rebased to the
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.config import LedgerConfig, as_date
-from loanbook.plans.ledger.booking import loan_ledger_all_dates, loan_ledger_day
+from loanbook.plans.ledger.booking import ledger_totals_all_dates, loan_ledger_all_dates, loan_ledger_day
 from loanbook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from loanbook.session import work_folder
 from loanbook.sources.cutoff import read_if_written, with_kept_cutoff
@@ -119,6 +119,35 @@ def ledger_backfill(
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def ledger_partition_audit(spark: SparkSession, folder: str, ledger_folder: str) -> DataFrame:
+    """Compare each stored date of a ledger folder with a fresh booking of the inputs by line count and amount.
+
+    ``status`` is ``match``, ``differs`` (a partial or outdated partition), ``missing`` (lines only in the fresh
+    booking) or ``extra`` (lines only in the folder). The fresh side is summed before its currency joins and never
+    written; the folder is only read.
+    """
+    stored = read_if_written(spark, ledger_folder, LEDGER_SCHEMA).groupBy(PARTITION).agg(
+        F.count(F.lit(1)).alias("stored_line_count"), F.sum("gf_detail_loan_amount").alias("stored_amount")
+    )
+    totals = ledger_totals_all_dates(LedgerInputs.read(spark, folder), LedgerConfig())
+    fresh = totals.where(F.col(PARTITION).isNotNull()).groupBy(PARTITION).agg(
+        F.sum("line_count").alias("fresh_line_count"), F.sum("total_amount").cast("decimal(31,2)").alias("fresh_amount")
+    )
+    same = (F.col("stored_line_count") == F.col("fresh_line_count")) & F.col("stored_amount").eqNullSafe(F.col("fresh_amount"))
+    status = (
+        F.when(F.col("stored_line_count").isNull(), "missing").when(F.col("fresh_line_count").isNull(), "extra")
+        .when(same, "match").otherwise("differs")
+    )
+    return stored.join(fresh, PARTITION, "full").select(
+        PARTITION,
+        F.coalesce("stored_line_count", F.lit(0)).alias("stored_line_count"),
+        F.coalesce("fresh_line_count", F.lit(0)).alias("fresh_line_count"),
+        "stored_amount",
+        "fresh_amount",
+        status.alias("status"),
+    )
+
+
 def parquet_legacy_write(
     spark: SparkSession,
     folder: str,

@@ -108,3 +108,17 @@ def test_backfill_replaces_stale_partitions_and_keeps_its_cutoff(spark, scratch)
     with pytest.raises(ValueError):
         jobs.ledger_backfill(spark, source, cutoff_date="2022-07-02", output_folder=out)
     assert str(jobs.with_kept_cutoff(spark, f"{out}/{jobs.CUTOFF_FOLDER}", jobs.LedgerConfig()).cutoff) == "2022-07-01"
+
+
+def test_audit_tells_whole_partial_stale_and_missing_partitions(spark, scratch):
+    path, out = data_folder("sf0.001"), f"{scratch}/ledger"
+    whole = jobs.ledger_daily_write(spark, path, "2022-06-13", output_folder=out).count()
+    lines = jobs.ledger_daily_write(spark, path, "2022-06-14", output_folder=f"{scratch}/other")
+    jobs.write_date_partition(lines.limit(lines.count() - 1), out, jobs.PARTITION, "2022-06-14")
+    jobs.write_date_partition(lines.limit(2), out, jobs.PARTITION, "2022-05-31")
+    found = {str(r.gf_operation_date): r for r in jobs.ledger_partition_audit(spark, path, out).collect()}
+    assert (found["2022-06-13"].status, found["2022-06-13"].stored_line_count) == ("match", whole)
+    assert found["2022-06-14"].status == "differs"
+    assert found["2022-06-14"].fresh_line_count - found["2022-06-14"].stored_line_count == 1
+    assert (found["2022-05-31"].status, found["2022-05-31"].fresh_line_count, found["2022-05-31"].fresh_amount) == ("extra", 0, None)
+    assert (found["2022-06-15"].status, found["2022-06-15"].stored_line_count, found["2022-06-15"].stored_amount) == ("missing", 0, None)
