@@ -33,8 +33,6 @@ WORDS = 5
 SIMILARITY = 75
 #: The most frequent shingles, which go last in the global order; the others count as equally rare.
 RANKED = 100_000
-#: Parts of a shingle set whose sizes bound the overlap of two sets.
-PARTS = 64
 
 
 def shingles(words: WordBlock, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +59,22 @@ def shingles(words: WordBlock, size: int = WORDS) -> tuple[np.ndarray, np.ndarra
     return mixed[new], np.concatenate([[0], np.cumsum(new)])[starts]
 
 
+def part_sizes(found: np.ndarray) -> bytes:
+    """How many shingles fall into each part of a set, a byte each; two sets' part sizes bound their overlap.
+
+    Parts grow in number with the set, by powers of two, and hold one or two shingles each, so that the bound stays
+    sharp for long texts.
+    """
+    parts = 1 << max(int(len(found)).bit_length() - 1, 4)
+    return np.bincount((found & np.uint64(parts - 1)).astype(np.int64), minlength=parts).astype(np.uint8).tobytes()
+
+
+def largest_overlap(left: bytes, right: bytes) -> int:
+    """The most shingles that two sets with these part sizes can share."""
+    one, other = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    return int(np.minimum(one, other.reshape(-1, len(one)).sum(axis=0)).sum())
+
+
 def frequent_shingles(docs: DataFrame, ranked: int = RANKED) -> tuple[np.ndarray, np.ndarray]:
     """At most ``ranked`` of the most frequent shingles, ascending, with their numbers of documents.
 
@@ -102,7 +116,7 @@ def shingle_profiles(docs: DataFrame, ranked: int = RANKED) -> DataFrame:
                 keys.append(xxhash.xxh3_128_digest(own.tobytes()) if b > a else None)
                 late = weight[a:b]
                 prefixes.append(own[np.argsort(late, kind="stable")[:n]] if late.any() else own[:n])
-                parts.append(np.bincount((own % np.uint64(PARTS)).astype(np.int64), minlength=PARTS).astype("<i4").tobytes())
+                parts.append(part_sizes(own))
             flat = np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
             prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(needed)]), pa.int32()), pa.array(flat))
             columns = [block.column("doc_id"), pa.array(sizes), pa.array(keys, pa.binary()), prefix, pa.array(parts, pa.binary())]
@@ -119,19 +133,29 @@ def could_match(n: str, at: str, other_n: str, other_at: str):
     return 100 * overlap >= SIMILARITY * union
 
 
+def with_both_documents(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs (a, b) with ``columns`` of both documents as a_... and b_...
+
+    The pairs find their documents where these are read, so only documents that are in a pair travel.
+    """
+    asked = sent_whole_if_small(pairs)
+    a, b = (table.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)) for side in "ab")
+    return a.join(asked, "a").join(b.join(asked, "b"), ["a", "b"])
+
+
 def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose whole shingle sets are similar enough."""
-    sizes = profiles.select("doc_id", "n_shingles", "parts")
-    a, b = sizes.toDF("a", "a_n", "a_parts"), sizes.toDF("b", "b_n", "b_parts")
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<i4").reshape(-1, PARTS) for c in ("a_parts", "b_parts"))
-            overlap = np.minimum(left, right).sum(axis=1)
-            union = left.sum(axis=1) + right.sum(axis=1) - overlap
+            parts = zip(batch.column("a_parts").to_pylist(), batch.column("b_parts").to_pylist())
+            overlap = np.array([largest_overlap(left, right) for left, right in parts], np.int64)
+            union = batch.column("a_n_shingles").to_numpy() + batch.column("b_n_shingles").to_numpy() - overlap
             yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= SIMILARITY * union))
 
-    pairs = stored(pairs.distinct().join(a, "a").join(b, "b").mapInArrow(bounded, "a long, b long"), "ngram-pairs")
+    met = stored(pairs.distinct(), "ngram-candidates")
+    pairs = with_both_documents(met, profiles, ["n_shingles", "parts"]).mapInArrow(bounded, "a long, b long")
+    pairs = stored(pairs.distinct(), "ngram-pairs")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "a_text"):
@@ -143,10 +167,7 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFram
             union = np.diff(left_at) + np.diff(right_at) - overlap
             yield block.select(["a", "b"]).filter(pa.array(100 * overlap >= SIMILARITY * union))
 
-    # The pairs find their texts where these are read; texts travel once per pair, and smaller than their shingles.
-    asked, texts = sent_whole_if_small(pairs), docs.select("doc_id", "text")
-    left = texts.toDF("a", "a_text").join(asked, "a")
-    return left.join(texts.toDF("b", "b_text").join(asked, "b"), ["a", "b"]).mapInArrow(compared, "a long, b long").distinct()
+    return with_both_documents(pairs, docs, ["text"]).mapInArrow(compared, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, ranked: int = RANKED) -> DataFrame:
