@@ -20,3 +20,8 @@ def audit_timestamp(
     c = F.col(stamp) if isinstance(stamp, str) else stamp
     parsed = F.try_to_timestamp(c, F.lit(pattern))
     return F.when(c.rlike(STAMP_SHAPE), F.date_trunc("second", parsed))
+
+
+def arrival_day() -> Column:
+    """The day a receipt or movement arrived: that of its audit stamp, or its transaction date if that is unreadable."""
+    return F.coalesce(audit_timestamp().cast("date"), F.col("transaction_date"))

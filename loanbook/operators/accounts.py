@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions import normalize_currency
+from loanbook.operators.components import component_lines
 
 ACCOUNT = ["concatenated_entity_branch_id", "account_id"]
 
@@ -135,3 +136,26 @@ def currency_as_of(receipts: DataFrame, accounts: DataFrame) -> DataFrame:
         "snapshot_date",
         "g_detail_loan_currency_id",
     )
+
+
+def payment_gaps(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How long each account went without a payment between its first and last snapshot.
+
+    A payment day has at least one receipt that books a line. Days outside the account's snapshots do not count.
+    """
+    opened = accounts.groupBy(*ACCOUNT).agg(F.min("information_date").alias("first_date"), F.max("information_date").alias("last_date"))
+    paid = component_lines(receipts).select(
+        F.col("contract_entity_branch_id").alias("_branch"),
+        F.col("associated_contract_account_id").alias("_account"),
+        F.col("gf_operation_date").alias("_paid"),
+    ).distinct()
+    same_account = (F.col(ACCOUNT[0]) == F.col("_branch")) & (F.col(ACCOUNT[1]) == F.col("_account"))
+    days = opened.join(paid, same_account & F.col("_paid").between(F.col("first_date"), F.col("last_date")), "left")
+    day_before = F.date_sub("first_date", 1)
+    previous = F.coalesce(F.lag("_paid").over(Window.partitionBy(*ACCOUNT).orderBy("_paid")), day_before)
+    payments = days.withColumn("_gap", F.datediff("_paid", previous) - 1).groupBy(*ACCOUNT, "first_date", "last_date").agg(
+        F.count("_paid").cast("int").alias("payment_days"), F.max("_paid").alias("last_payment_date"), F.max("_gap").alias("_gap")
+    )
+    unpaid = F.datediff("last_date", F.coalesce("last_payment_date", day_before))
+    # greatest() skips the null gap of an account that never paid.
+    return payments.withColumns({"days_unpaid": unpaid, "longest_gap": F.greatest("_gap", unpaid)}).drop("_gap")

@@ -31,3 +31,8 @@ def accounts_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def receipts_currency_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each receipt's currency from its account's latest snapshot on or before its date."""
     return ops.currency_as_of(read_table(spark, folder, "receipts"), read_table(spark, folder, "accounts"))
+
+
+def account_payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's payment days, days since its last payment and longest run of days without one."""
+    return ops.payment_gaps(read_table(spark, folder, "accounts"), read_table(spark, folder, "receipts"))

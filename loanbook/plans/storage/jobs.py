@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.config import LedgerConfig, as_date
+from loanbook.functions.audit import arrival_day
 from loanbook.plans.ledger.booking import ledger_totals_all_dates, loan_ledger_all_dates, loan_ledger_day
 from loanbook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
-from loanbook.session import work_folder
+from loanbook.session import stored, work_folder
 from loanbook.sources.cutoff import read_if_written, with_kept_cutoff
 from loanbook.sources.parquet import LedgerInputs, read_table
 from loanbook.sources.sinks import legacy_parquet_session, write_date_partition, write_legacy_parquet
@@ -74,6 +75,22 @@ def _write_empty_partitions(spark: SparkSession, root: str, days: set[dt.date])
         write_date_partition(spark.createDataFrame([], LEDGER_SCHEMA), root, PARTITION, day)
 
 
+def _replace_partitions(ledger: DataFrame, root: str) -> None:
+    """Replace the partitions of the dates in ``ledger``; those of other dates are not touched.
+
+    Rows of one date go to the same tasks (split when a date is large), so each date gets a few full files rather
+    than one per upstream task.
+    """
+    with legacy_parquet_session(ledger.sparkSession):
+        (
+            ledger.hint("rebalance", PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(root)
+        )
+
+
 def ledger_backfill(
     spark: SparkSession,
     folder: str,
@@ -100,16 +117,7 @@ def ledger_backfill(
     for batch in (pending[i:i + dates_per_job] for i in range(0, len(pending), dates_per_job)):
         ledger = loan_ledger_all_dates(inputs, cfg, dates=batch)
         _write_empty_partitions(spark, out, set(batch) & set(ledger_dates(spark, out)))
-        with legacy_parquet_session(spark):
-            # Rows of one date go to the same tasks (split when a date is large),
-            # so each date gets a few full files rather than one per upstream task.
-            (
-                ledger.hint("rebalance", PARTITION)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION)
-                .parquet(out)
-            )
+        _replace_partitions(ledger, out)
         _write_empty_partitions(spark, out, set(batch) - set(ledger_dates(spark, out)))
         done = spark.createDataFrame([(d,) for d in batch], T.StructType([T.StructField("business_date", T.DateType())]))
         done.coalesce(1).write.mode("append").parquet(f"{out}/{DONE_FOLDER}")
@@ -119,6 +127,28 @@ def ledger_backfill(
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def ledger_late_refresh(
+    spark: SparkSession, folder: str, ledger_folder: str, last_run="2022-06-15", cutoff_date=None
+) -> DataFrame:
+    """Book again every date with rows that arrived after ``last_run``, and list the lines the ledger gained.
+
+    Only those dates' partitions are replaced, each whole, so a rerun after a stop neither loses nor repeats lines
+    and a rerun without new rows gains none. Returns each distinct line that has more copies than before, with
+    ``copies_added``; it is written before the ledger folder changes.
+    """
+    inputs = LedgerInputs.read(spark, folder)
+    cfg = with_kept_cutoff(spark, f"{ledger_folder}/{CUTOFF_FOLDER}", LedgerConfig(cutoff_date=cutoff_date))
+    late = arrival_day() > F.lit(as_date(last_run))
+    days = business_dates(LedgerInputs(inputs.receipts.where(late), inputs.movements.where(late)))
+    fresh = stored(loan_ledger_all_dates(inputs, cfg, dates=days), "refreshed_ledger")
+    before = read_if_written(spark, ledger_folder, LEDGER_SCHEMA).where(F.col(PARTITION).isin(days))
+    copies = fresh.withColumn("_copies", F.lit(1)).unionByName(before.withColumn("_copies", F.lit(-1)))
+    gained = copies.groupBy(*LEDGER_COLUMNS).agg(F.sum("_copies").alias("copies_added")).where("copies_added > 0")
+    gained = stored(gained, "gained_lines")
+    _replace_partitions(fresh, ledger_folder)
+    return gained
+
+
 def ledger_partition_audit(spark: SparkSession, folder: str, ledger_folder: str) -> DataFrame:
     """Compare each stored date of a ledger folder with a fresh booking of the inputs by line count and amount.
 
@@ -126,7 +156,7 @@ def ledger_partition_audit(spark: SparkSession, folder: str, ledger_folder: str)
     booking) or ``extra`` (lines only in the folder). The fresh side is summed before its currency joins and never
     written; the folder is only read.
     """
-    stored = read_if_written(spark, ledger_folder, LEDGER_SCHEMA).groupBy(PARTITION).agg(
+    kept = read_if_written(spark, ledger_folder, LEDGER_SCHEMA).groupBy(PARTITION).agg(
         F.count(F.lit(1)).alias("stored_line_count"), F.sum("gf_detail_loan_amount").alias("stored_amount")
     )
     totals = ledger_totals_all_dates(LedgerInputs.read(spark, folder), LedgerConfig())
@@ -138,7 +168,7 @@ def ledger_partition_audit(spark: SparkSession, folder: str, ledger_folder: str)
         F.when(F.col("stored_line_count").isNull(), "missing").when(F.col("fresh_line_count").isNull(), "extra")
         .when(same, "match").otherwise("differs")
     )
-    return stored.join(fresh, PARTITION, "full").select(
+    return kept.join(fresh, PARTITION, "full").select(
         PARTITION,
         F.coalesce("stored_line_count", F.lit(0)).alias("stored_line_count"),
         F.coalesce("fresh_line_count", F.lit(0)).alias("fresh_line_count"),
@@ -169,5 +199,5 @@ def parquet_corrected_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_dates(spark: SparkSession, root: str) -> list[dt.date]:
     """Dates with lines in a ledger folder; none if there is no folder yet."""
-    stored = read_if_written(spark, root, LEDGER_SCHEMA)
-    return sorted({as_date(r[0]) for r in stored.select(PARTITION).distinct().collect()})
+    lines = read_if_written(spark, root, LEDGER_SCHEMA)
+    return sorted({as_date(r[0]) for r in lines.select(PARTITION).distinct().collect()})
