@@ -9,6 +9,8 @@ from collections import Counter
 
 import duckdb
 
+from loanbook.schema import INPUT_SCHEMAS, RECEIPT_AMOUNT_COLUMNS
+
 INPUTS = ("receipts", "movements", "accounts", "catalog_values")
 
 
@@ -53,3 +55,29 @@ def assert_same_rows(df, con, sql: str) -> None:
             f"rows differ: spark={sum(got.values())} duckdb={sum(want.values())}\n"
             f"only in spark: {extra}\nonly in duckdb: {missing}"
         )
+
+
+#: What made-up rows hold unless a test says otherwise.
+DAY = dt.date(2022, 6, 15)
+STAMP = "2022-06-15-10.20.30.999999"
+BRANCH = "10010001"
+
+
+def receipt_row(account, **overrides):
+    row = {
+        "contract_entity_branch_id": BRANCH, "associated_contract_account_id": account, "gl_account_date": DAY,
+        "movement_sequence_id": STAMP, "user_audit_id": "U1", "settlement_date": DAY, "transaction_date": DAY,
+    }
+    row.update({c: decimal.Decimal("0.00") for c in RECEIPT_AMOUNT_COLUMNS})
+    row.update(overrides)
+    return tuple(row[f.name] for f in INPUT_SCHEMAS["receipts"].fields)
+
+
+def movement_row(account, concept, amount, **overrides):
+    row = {
+        "contract_entity_branch_id": BRANCH, "associated_contract_account_id": account, "gl_account_date": DAY,
+        "movement_sequence_id": STAMP, "concept_id": concept, "transaction_date": DAY, "user_audit_id": "U1",
+        "movement_amount": amount and decimal.Decimal(amount),
+    }
+    row.update(overrides)
+    return tuple(row[f.name] for f in INPUT_SCHEMAS["movements"].fields)

@@ -9,53 +9,32 @@ from loanbook.config import LedgerConfig
 from loanbook.plans.ledger.booking import loan_ledger_day, movement_ledger_day, receipt_ledger_day
 from loanbook.schema import INPUT_SCHEMAS, RECEIPT_AMOUNT_COLUMNS
 from loanbook.sources.parquet import LedgerInputs
+from tests.helpers import BRANCH, movement_row, receipt_row
 
 DAY = dt.date(2022, 6, 15)
-STAMP = "2022-06-15-10.20.30.999999"
-BRANCH = "10010001"
 CFG = LedgerConfig(business_date=DAY, cutoff_date="2022-06-16")
 
 
-def _receipt(account, **overrides):
-    row = {
-        "contract_entity_branch_id": BRANCH, "associated_contract_account_id": account, "gl_account_date": DAY,
-        "movement_sequence_id": STAMP, "user_audit_id": "U1", "settlement_date": DAY, "transaction_date": DAY,
-    }
-    row.update({c: Decimal("0.00") for c in RECEIPT_AMOUNT_COLUMNS})
-    row.update(overrides)
-    return tuple(row[f.name] for f in INPUT_SCHEMAS["receipts"].fields)
-
-
-def _movement(account, concept, amount, **overrides):
-    row = {
-        "contract_entity_branch_id": BRANCH, "associated_contract_account_id": account, "gl_account_date": DAY,
-        "movement_sequence_id": STAMP, "concept_id": concept, "transaction_date": DAY, "user_audit_id": "U1",
-        "movement_amount": Decimal(amount),
-    }
-    row.update(overrides)
-    return tuple(row[f.name] for f in INPUT_SCHEMAS["movements"].fields)
-
-
 @pytest.fixture(scope="module")
 def inputs(spark):
     one = {c: Decimal("1.00") for c in RECEIPT_AMOUNT_COLUMNS}
     receipts = [
-        _receipt("A1", **one),
-        _receipt("A1", movement_capital_amount=Decimal("-5.00"), tax_over_interest_amount=Decimal("9.00"),
+        receipt_row("A1", **one),
+        receipt_row("A1", movement_capital_amount=Decimal("-5.00"), tax_over_interest_amount=Decimal("9.00"),
                  vat_commission_amount=None, movement_interest_amount=Decimal("4.00"),
                  overdue_capital_interest_amount=Decimal("-4.00")),
-        _receipt("A2", movement_interest_amount=Decimal("10.00"), overdue_capital_interest_amount=Decimal("-3.00")),
-        _receipt("A3", movement_capital_amount=Decimal("20.00"), settlement_date=None),
-        _receipt("A1", movement_capital_amount=Decimal("30.00"), transaction_date=dt.date(2022, 6, 14)),
+        receipt_row("A2", movement_interest_amount=Decimal("10.00"), overdue_capital_interest_amount=Decimal("-3.00")),
+        receipt_row("A3", movement_capital_amount=Decimal("20.00"), settlement_date=None),
+        receipt_row("A1", movement_capital_amount=Decimal("30.00"), transaction_date=dt.date(2022, 6, 14)),
     ]
     movements = [
-        _movement("A1", "01", "-8.00"),
-        _movement("A2", "02", "6.00"),
-        _movement("A1", "03", "1.00"),
-        _movement("A1", "04", "1.00"),
-        _movement("A4", "01", "0.00"),
-        _movement("A4", "01", "3.00", gl_account_date=None),
-        _movement("A1", "01", "2.00", movement_sequence_id="BAD"),
+        movement_row("A1", "01", "-8.00"),
+        movement_row("A2", "02", "6.00"),
+        movement_row("A1", "03", "1.00"),
+        movement_row("A1", "04", "1.00"),
+        movement_row("A4", "01", "0.00"),
+        movement_row("A4", "01", "3.00", gl_account_date=None),
+        movement_row("A1", "01", "2.00", movement_sequence_id="BAD"),
     ]
     accounts = [
         (BRANCH, "A1", "MXP ", DAY), (BRANCH, "A2", "USD", DAY), (BRANCH, "A2", "USD", DAY),

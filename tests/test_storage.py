@@ -1,5 +1,7 @@
+import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,9 +9,11 @@ from pyspark.sql import functions as F
 
 from loanbook.plans.sql import reference_sql
 from loanbook.plans.storage import jobs
+from loanbook.plans.storage.sharing import shareable_inputs
+from loanbook.schema import INPUT_SCHEMAS
 from loanbook.sources.parquet import read_table
 from tests.conftest import data_folder
-from tests.helpers import assert_same_rows, duck, spark_rows
+from tests.helpers import assert_same_rows, duck, receipt_row, spark_rows
 
 
 @pytest.mark.parametrize("name", ["ledger_daily_write", "parquet_legacy_write", "parquet_corrected_read"])
@@ -122,3 +126,42 @@ def test_audit_tells_whole_partial_stale_and_missing_partitions(spark, scratch):
     assert found["2022-06-14"].fresh_line_count - found["2022-06-14"].stored_line_count == 1
     assert (found["2022-05-31"].status, found["2022-05-31"].fresh_line_count, found["2022-05-31"].fresh_amount) == ("extra", 0, None)
     assert (found["2022-06-15"].status, found["2022-06-15"].stored_line_count, found["2022-06-15"].stored_amount) == ("missing", 0, None)
+
+
+def test_refresh_books_late_rows_and_leaves_other_dates_alone(spark, scratch):
+    out, source = f"{scratch}/ledger", f"{scratch}/source"
+    # Made-up arrivals: one receipt in time, one for the same date that arrives two days later, one on another date.
+    receipts = [
+        receipt_row("A1", movement_capital_amount=Decimal(1)),
+        receipt_row("A1", movement_capital_amount=Decimal(2), transaction_date=dt.date(2022, 6, 14)),
+        receipt_row("A1", movement_capital_amount=Decimal(4), movement_sequence_id="2022-06-17-01.01.01.000001"),
+    ]
+    for name, rows in {"receipts": receipts[:2], "movements": [], "accounts": [], "catalog_values": []}.items():
+        spark.createDataFrame(rows, INPUT_SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    jobs.ledger_backfill(spark, source, cutoff_date="2022-07-01", output_folder=out)
+    untouched = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/gf_operation_date=2022-06-14/*")}
+    spark.createDataFrame(receipts[2:], INPUT_SCHEMAS["receipts"]).write.mode("append").parquet(f"{source}/receipts.parquet")
+    gained = jobs.ledger_late_refresh(spark, source, out).collect()
+    assert [(r.gf_detail_loan_amount, r.copies_added, str(r.gf_cutoff_date)) for r in gained] == [(4, 1, "2022-07-01")]
+    assert sorted(r.gf_detail_loan_amount for r in jobs.read_ledger(spark, out).collect()) == [1, 2, 4]
+    assert {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/gf_operation_date=2022-06-14/*")} == untouched
+    assert jobs.ledger_late_refresh(spark, source, out).count() == 0 and jobs.read_ledger(spark, out).count() == 3
+
+
+def test_shared_copies_hide_names_and_still_join(spark, scratch):
+    source = data_folder("sf0.001")
+    for run in ("a", "b"):
+        shareable_inputs(spark, source, secret="made up for the test", output_folder=f"{scratch}/{run}")
+    shareable_inputs(spark, source, output_folder=f"{scratch}/c")
+    a, b, c = (read_table(spark, f"{scratch}/{run}", "receipts") for run in "abc")
+    plain = read_table(spark, source, "receipts")
+    key = ["contract_entity_branch_id", "associated_contract_account_id"]
+    assert a.exceptAll(b).count() == 0 and a.count() == plain.count() and a.select(*key).intersect(c.select(*key)).count() == 0
+    assert a.drop(*key, "user_audit_id").exceptAll(plain.drop(*key, "user_audit_id")).count() == 0
+    assert a.select(*key).distinct().count() == plain.select(*key).distinct().count()
+    assert a.select(*key).intersect(plain.select(*key)).count() == 0
+
+    def matches(folder):
+        return read_table(spark, folder, "receipts").join(read_table(spark, folder, "accounts").toDF(*key, "currency", "day"), key).count()
+
+    assert matches(f"{scratch}/a") == matches(source) > 0
