@@ -1,7 +1,8 @@
 """Credentials in texts, judged by who else has them.
 
-A key that stands in the documents of many owners is an example that was copied around. One that a single owner
-has is likely a live credential, and its value is marked for removal.
+A key that several owners wrote into texts of their own is an example that was copied around. Any other is likely a
+live credential, and its value is marked for removal. Copies of one document make no further owners, whoever holds
+them: where a value has the same text before or after it, only one of the holders counts.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
-#: Candidates in the documents of so many owners count as copied examples.
-COPIED_OWNERS = 2
-SPAN = "struct<start:int,kind:int,stop:int,value_start:int,value:binary>"
+#: Candidates of so many owners count as copied examples.
+COPIED_OWNERS = 3
+#: Characters on either side of a value that tell copies of a document from texts of their own.
+SURROUNDINGS = 100
+SPAN = "struct<start:int,kind:int,stop:int,value_start:int,value:binary,before:bigint,after:bigint>"
 
 
 def candidate_spans(text: Column, number: int, pattern: str, group: int, least: int) -> Column:
@@ -34,9 +37,12 @@ def candidate_spans(text: Column, number: int, pattern: str, group: int, least:
     def step(seen: Column, x: Column) -> Column:
         start = seen["at"] + F.char_length(x["gap"])
         stop = start + F.char_length(x["whole"])
+        value_start = stop - F.char_length(x["value"])
+        before = text.substr(F.greatest(value_start - SURROUNDINGS, F.lit(0)) + 1, F.least(value_start, F.lit(SURROUNDINGS)))
         span = F.struct(
             start.alias("start"), F.lit(number).alias("kind"), stop.alias("stop"),
-            (stop - F.char_length(x["value"])).alias("value_start"), F.unhex(F.sha2(x["value"], 256)).alias("value"),
+            value_start.alias("value_start"), F.unhex(F.sha2(x["value"], 256)).alias("value"),
+            F.xxhash64(before).alias("before"), F.xxhash64(text.substr(stop + 1, F.lit(SURROUNDINGS))).alias("after"),
         )
         long_enough = F.char_length(x["value"]) >= least
         return F.struct(stop.alias("at"), F.when(long_enough, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).cast(f"array<{SPAN}>").alias("spans"))
@@ -53,7 +59,7 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
 
 
 def judged_secrets(docs: DataFrame, copied_owners: int = COPIED_OWNERS) -> DataFrame:
-    """``doc_id``, ``spans`` and ``live``: the values among them that one owner alone has, with their ``owners``.
+    """``doc_id``, ``spans`` and ``live``: places of the values among them that fewer than ``copied_owners`` have.
 
     ``source`` names a document's owner; a null source is an owner of its own. Null texts hold no secrets. Rows
     that repeat a ``doc_id`` count as one document with the spans of all. Other columns are ignored.
@@ -61,7 +67,12 @@ def judged_secrets(docs: DataFrame, copied_owners: int = COPIED_OWNERS) -> DataF
     found = stored(secret_candidates(docs), "secret-candidates")
     held = found.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.explode("spans").alias("span"))
     held = held.withColumn("value", F.col("span.value"))
-    owners = held.groupBy("value", "source").agg(F.count(F.lit(1)).alias("n")).groupBy("value")
+    places = held.groupBy("value", F.col("span.before").alias("before"), F.col("span.after").alias("after"))
+    places = places.agg(F.min("source").alias("source"), F.count(F.lit(1)).alias("n"))
+    # A copy that was changed on one side of the value still has the other side in common with the rest.
+    places = places.withColumn("source", F.expr("min(source) over (partition by value, before)"))
+    owners = places.groupBy("value", "after").agg(F.min("source").alias("source"), F.sum("n").alias("n"))
+    owners = owners.groupBy("value", "source").agg(F.sum("n").alias("n")).groupBy("value")
     owners = owners.agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("uses"))
     owned = owners.where(F.col("owners") < copied_owners)
     live = salted_key_join(held, stored(owned, "secret-owners"), ["value"], "uses").groupBy("doc_id").agg(
