@@ -1,10 +1,11 @@
-"""Removal of lines that stood in the corpus before, word for word or with one word changed.
+"""Removal of lines that stood in the corpus before, word for word or with one word changed, inserted or missing.
 
 Two lines of equal length differ in at most one word exactly if deleting the same place from both leaves the
-same words. So each line emits one hashed key per deleted place, and lines that share a key are duplicates; the
-earliest keeps its place. Keys of a whole corpus would be as many as its words. Hence a first join finds the
-lines that have half of their words in common with another one, since a single change leaves one half as it
-was, and only those emit their deletions. No step compares all lines of a group with each other.
+same words, and one word was inserted exactly if deleting it leaves the other line. So each line emits one hashed key
+per deleted place and one for itself, and lines that share a key are duplicates; the earliest keeps its place. Keys of
+a whole corpus would be as many as its words. Hence a first join finds the lines that begin or end with the same
+half as another one, since a single edit leaves one half as it was, and only those emit their deletions. No step
+compares all lines of a group with each other.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from loanbook.operators.skew import salted_key_join
 #: Lines of fewer words are common phrases and stay.
 LEAST_WORDS = 5
 #: Lines of fewer words must be equal to count as duplicates: one word makes a different short line.
-LEAST_WORDS_CHANGED = 10
+LEAST_WORDS_EDITED = 10
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -28,51 +29,84 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_keys(docs: DataFrame, least_words: int) -> DataFrame:
-    """Place, length, key and the hashes of both halves of every line of enough words."""
+    """Place, length and key of every line of enough words, and the hashes of the halves it may share after an edit.
+
+    Halves count half of the line's words, rounded down, and half of one word less, so that a line and one with a word
+    more have a length in common.
+    """
     lines = numbered_lines(docs).where(F.size("words") >= least_words)
     half = F.floor(F.size("words") / 2).cast("int")
     first, second = F.slice("words", F.lit(1), half), F.slice("words", half + 1, F.size("words"))
+    shorter = F.floor((F.size("words") - 1) / 2).cast("int")
+    end = lambda length: F.xxhash64(F.slice("words", F.size("words") - length + 1, length))
+    even = F.array(F.xxhash64(second), F.xxhash64(F.slice("words", F.lit(1), shorter)), end(shorter))
+    halves = F.when(F.size("words") >= LEAST_WORDS_EDITED, F.when(F.size("words") % 2 == 0, even).otherwise(F.array(end(half))))
     return lines.select(
-        "doc_id", "line", F.size("words").alias("n"),
+        "doc_id", "line", F.size("words").alias("n"), halves.alias("halves"),
         F.struct(F.xxhash64(first).alias("a"), F.xxhash64(second).alias("b"), F.hash(F.lit(1), "words").alias("c")).alias("key"),
     )
 
 
-def changed_lines(docs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Keys of ``kinds`` (distinct lines, each with its first place) that are an earlier one with one word changed."""
-    long_enough = kinds.where(F.col("n") >= LEAST_WORDS_CHANGED)
-    halves = long_enough.select("key", "n", F.explode(F.array(
-        F.struct(F.lit("a").alias("side"), F.col("key.a").alias("half")), F.struct(F.lit("b").alias("side"), F.col("key.b").alias("half"))
-    )).alias("half"))
-    shared = halves.groupBy("half", "n").agg(F.count(F.lit(1)).alias("kinds"), F.min("key").alias("key")).where("kinds > 1")
-    near = stored(salted_key_join(halves, shared.drop("key"), ["half", "n"], "kinds").select("key").distinct(), "lines-near")
+def one_edit_apart(words: Column, others: Column) -> Column:
+    """Whether two word lists are equal but for one word changed, inserted or missing."""
+    differing = F.transform(F.arrays_zip(words.alias("a"), others.alias("b")), lambda x: ~x["a"].eqNullSafe(x["b"]))
+    first = F.array_position(differing, True).cast("int")
+    less = lambda x: F.concat(F.slice(x, F.lit(1), first - 1), F.slice(x, first + 1, F.size(x)))
+    longer, shorter = F.when(F.size(words) > F.size(others), words).otherwise(others), F.when(F.size(words) > F.size(others), others).otherwise(words)
+    same_length = F.size(F.filter(differing, lambda x: x)) <= 1
+    return F.when(F.size(words) == F.size(others), same_length).otherwise((F.size(longer) == F.size(shorter) + 1) & (less(longer) == shorter))
+
+
+def deletion_keys(lines: DataFrame) -> DataFrame:
+    """``first``, ``place`` and ``rest`` of each line with the word at each place deleted, and whole at place -1.
+
+    ``rest`` hashes the pairs of neighbours, of which a deletion changes three whatever the length of the line.
+    """
+    pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("")), F.lit(0), F.coalesce(b, F.lit("")))
+    word = lambda at: F.when(at >= 0, F.get("words", F.greatest(at, F.lit(0))))
+    whole = F.aggregate(
+        F.transform("words", lambda x, at: pair(word(at - 1), x)), pair(F.element_at("words", -1), F.lit(None).cast("string")),
+        lambda seen, x: seen.bitwiseXOR(x),
+    )
+    changed = F.transform("words", lambda x, at: pair(word(at - 1), x).bitwiseXOR(pair(x, word(at + 1))).bitwiseXOR(pair(word(at - 1), word(at + 1))))
+    hashed = lines.select("first", F.size("words").alias("n"), whole.alias("whole"), changed.alias("changed"))
+    deleted = hashed.select("first", "n", "whole", F.posexplode("changed").alias("place", "change"))
+    deleted = deleted.select("first", "place", F.struct((F.col("n") - 1).alias("n"), F.col("whole").bitwiseXOR(F.col("change")).alias("hash")).alias("rest"))
+    return deleted.unionByName(hashed.select("first", F.lit(-1).alias("place"), F.struct("n", F.col("whole").alias("hash")).alias("rest")))
+
+
+def edited_lines(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Keys of ``kinds`` (distinct lines, each with its first place) that are an earlier one with one word edited."""
+    long_enough = kinds.where(F.col("n") >= LEAST_WORDS_EDITED)
+    halves = long_enough.select("key", F.explode(F.array_distinct(F.concat(F.array("key.a"), "halves"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    near = stored(salted_key_join(halves, shared, ["half"], "kinds").select("key").distinct(), "lines-near")
     asked = stored(long_enough.join(sent_whole_if_small(near), "key", "left_semi").select("key", "first"), "lines-asked")
 
     holders = sent_whole_if_small(asked.select(F.col("first.doc_id").alias("doc_id")).distinct())
     lines = numbered_lines(docs.join(holders, "doc_id", "left_semi")).withColumn("first", F.struct("doc_id", "line"))
     lines = stored(lines.join(sent_whole_if_small(asked), "first").select("key", "first", "words"), "lines-words")
-    hashes = F.transform("words", lambda word, at: F.xxhash64(word, at))
-    hashed = lines.select("first", F.size("words").alias("n"), hashes.alias("hashes"))
-    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda seen, x: seen.bitwiseXOR(x))
-    deletions = hashed.withColumn("whole", whole).select("first", "n", "whole", F.posexplode("hashes").alias("place", "hash"))
-    keyed = deletions.select("first", F.struct("n", "place", F.col("whole").bitwiseXOR(F.col("hash")).alias("rest")).alias("rest"))
-    earliest = keyed.groupBy("rest").agg(F.min("first").alias("earlier"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    found = salted_key_join(keyed, earliest, ["rest"], "lines").where("earlier < first").select("first", "earlier").distinct()
+    keyed = deletion_keys(lines)
+    deleted, whole = keyed.where("place >= 0"), keyed.where("place < 0")
+    earliest = deleted.groupBy("rest", "place").agg(F.min("first").alias("earlier"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    changed = salted_key_join(deleted, earliest, ["rest", "place"], "lines").where("earlier < first").select("first", "earlier")
+    whole = stored(whole.select("rest", F.col("first").alias("other")), "lines-whole")
+    inserted = deleted.join(sent_whole_if_small(whole), "rest").select(F.greatest("first", "other").alias("first"), F.least("first", "other").alias("earlier"))
+    found = changed.unionByName(inserted).where("earlier < first").distinct()
 
     own, other = lines.toDF("key", "first", "words"), lines.select(F.col("first").alias("earlier"), F.col("words").alias("earlier_words"))
-    differing = F.size(F.filter(F.arrays_zip("words", "earlier_words"), lambda x: x["words"] != x["earlier_words"]))
-    return found.join(own, "first").join(other, "earlier").where(differing <= 1).select("key").distinct()
+    return found.join(own, "first").join(other, "earlier").where(one_edit_apart(F.col("words"), F.col("earlier_words"))).select("key").distinct()
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of its lines that an earlier line makes superfluous."""
     lines = stored(line_keys(docs, least_words), "lines")
-    kinds = lines.groupBy("key", "n").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    kinds = lines.groupBy("key", "n").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves"))
     kinds = stored(kinds, "line-kinds")
-    changed = sent_whole_if_small(stored(changed_lines(docs, kinds).withColumn("changed", F.lit(True)), "lines-changed"))
-    superfluous = kinds.join(changed, "key", "left").where("changed or copies > 1")
-    marked = salted_key_join(lines.drop("n"), superfluous, ["key"], "copies")
-    marked = marked.where(F.coalesce("changed", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first")))
+    edited = sent_whole_if_small(stored(edited_lines(docs, kinds).withColumn("edited", F.lit(True)), "lines-edited"))
+    superfluous = kinds.drop("halves").join(edited, "key", "left").where("edited or copies > 1")
+    marked = salted_key_join(lines.drop("n", "halves"), superfluous, ["key"], "copies")
+    marked = marked.where(F.coalesce("edited", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first")))
     return marked.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
 
