@@ -28,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stood in an earlier one; those of which nothing is left go."""
     cleaned = line_dedup.without_repeated_lines(docs)
-    left = (F.col("lines_removed") == 0) | (F.trim("text") != "")
+    left = (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")
     return cleaned.where(left).withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

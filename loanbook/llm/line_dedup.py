@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
 from loanbook.operators.skew import salted_key_join
 
-#: Lines of fewer words are common phrases and stay.
+#: Lines of fewer words are common phrases and stay, unless all longer lines of their document are copies.
 LEAST_WORDS = 5
 #: Lines of fewer words must be equal to count as duplicates: one word makes a different short line.
 LEAST_WORDS_EDITED = 10
@@ -29,12 +29,12 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_keys(docs: DataFrame, least_words: int) -> DataFrame:
-    """Place, length and key of every line of enough words, and the hashes of the halves it may share after an edit.
+    """Place, length and key of every line that is not blank, and the hashes of the halves it may share after an edit.
 
     Halves count half of the line's words, rounded down, and half of one word less, so that a line and one with a word
     more have a length in common.
     """
-    lines = numbered_lines(docs).where(F.size("words") >= least_words)
+    lines = numbered_lines(docs).where((F.size("words") >= least_words) | (F.col("words") != F.array(F.lit(""))))
     half = F.floor(F.size("words") / 2).cast("int")
     first, second = F.slice("words", F.lit(1), half), F.slice("words", half + 1, F.size("words"))
     shorter = F.floor((F.size("words") - 1) / 2).cast("int")
@@ -107,14 +107,21 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     superfluous = kinds.drop("halves").join(edited, "key", "left").where("edited or copies > 1")
     marked = salted_key_join(lines.drop("n", "halves"), superfluous, ["key"], "copies")
     marked = marked.where(F.coalesce("edited", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first")))
-    return marked.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    long = F.col("n") >= least_words
+    held_before = ~long & (F.col("first.doc_id") < F.col("doc_id"))
+    found = marked.groupBy("doc_id").agg(F.collect_set(F.when(long, F.col("line"))).alias("gone"), F.collect_set(F.when(held_before, F.col("line"))).alias("short"))
+    found = stored(found.where(F.size("gone") > 0), "lines-found")
+    counted = lines.where(long).join(sent_whole_if_small(found.select("doc_id")), "doc_id", "left_semi")
+    counted = counted.groupBy("doc_id").agg(F.count_distinct("line").alias("long_lines"))
+    gone = F.when(F.size("gone") == F.col("long_lines"), F.concat("gone", "short")).otherwise(F.col("gone"))
+    return found.join(counted, "doc_id").select("doc_id", gone.alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every later copy of a line taken out of ``text``, and ``lines_removed``.
 
     Lines are compared by their words, split at single spaces, without edge spaces; order is by ``doc_id``, then
-    by line. Null texts stay null. Rows that repeat a ``doc_id`` lose the lines found in either. All other
+    by line. Short lines go only from documents whose longer lines all go, if an earlier document has them. Null texts stay null. Rows that repeat a ``doc_id`` lose the lines found in either. All other
     columns are kept; one named ``lines_removed`` is replaced.
     """
     gone = stored(repeated_lines(docs, least_words), "lines-gone")
