@@ -33,8 +33,9 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return without(docs, ngram_join.similar_groups(docs).where("component_id != doc_id"))
+    """The first document of each group of near duplicates; of rows that share an id, all stay if one does."""
+    groups = ngram_join.similar_groups(docs).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
+    return without(docs, groups.where("component_id != doc_id"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

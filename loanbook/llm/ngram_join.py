@@ -179,11 +179,13 @@ def similar_groups(docs: DataFrame, ranked: int = RANKED) -> DataFrame:
     profiles = stored(shingle_profiles(docs, ranked), "ngram-profiles")
     sized = profiles.select("doc_id", "n_shingles", "set_key")
     classes = sized.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    members = salted_key_join(sized.where("n_shingles > 0"), classes, ["set_key"], "copies").select("doc_id", "n_shingles", "first")
-    members = stored(members.unionByName(sized.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("first"))), "ngram-members")
-    copies = members.where("doc_id != first").select("doc_id").distinct()
+    members = salted_key_join(sized.where("n_shingles > 0"), classes, ["set_key"], "copies").select(
+        "doc_id", "n_shingles", "first", F.when(F.col("doc_id") != F.col("first"), F.col("set_key")).alias("copied")
+    )
+    members = stored(members.unionByName(sized.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("first"), F.lit(None).cast("binary").alias("copied"))), "ngram-members")
+    copies = members.where("doc_id != first").select("doc_id", F.col("copied").alias("set_key")).distinct()
 
-    places = profiles.where("n_shingles > 0").join(sent_whole_if_small(copies), "doc_id", "left_anti").select(
+    places = profiles.where("n_shingles > 0").join(sent_whole_if_small(copies), ["doc_id", "set_key"], "left_anti").select(
         F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle")
     )
     # Most shingles in the prefixes are found in one document alone and end here.
