@@ -65,11 +65,3 @@ class LedgerConfig:
     @property
     def cutoff(self) -> dt.date | None:
         return as_date(self.cutoff_date)
-
-    def with_date(self, business_date: str | dt.date) -> "LedgerConfig":
-        from dataclasses import replace
-
-        return replace(self, business_date=business_date)
-
-
-DEFAULT_CONFIG = LedgerConfig()

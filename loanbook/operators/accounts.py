@@ -17,7 +17,7 @@ from loanbook.operators.components import component_lines
 ACCOUNT = ["concatenated_entity_branch_id", "account_id"]
 
 
-def _with_null_first(values, has_null):
+def with_null_first(values, has_null):
     """The sorted distinct non-null values, with a leading null when the group had one."""
     return F.when(has_null, F.concat(F.array(F.lit(None).cast(T.StringType())), values)).otherwise(values)
 
@@ -33,7 +33,7 @@ def daily_currency_sets(accounts: DataFrame) -> DataFrame:
     return grouped.select(
         *ACCOUNT,
         "information_date",
-        _with_null_first(F.col("_values"), F.col("_has_null")).alias("currencies"),
+        with_null_first(F.col("_values"), F.col("_has_null")).alias("currencies"),
         "snapshot_rows",
     )
 

@@ -83,10 +83,3 @@ def label_movements(
     keyed = keyed_movements(movements, prefix, code)
     joined = keyed.join(labels, keyed["concept_id"] == labels["concept_code"], "inner")
     return joined.select(*LABELLED_MOVEMENT_COLUMNS)
-
-
-def unmatched_concepts(movements: DataFrame, catalog: DataFrame, catalog_id: str = "C362",
-                       frequency: str = "D") -> DataFrame:
-    """Movements whose concept code has no loan-catalog entry (null codes included)."""
-    codes = loan_catalog(catalog, catalog_id, frequency).select("concept_code").distinct()
-    return movements.join(codes, movements["concept_id"] == codes["concept_code"], "left_anti")

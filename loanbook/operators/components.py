@@ -29,10 +29,6 @@ def component_sum(label: str) -> Column:
     return reduce(lambda a, b: a + b, [F.col(t) for t in terms])
 
 
-def with_receipt_key(receipts: DataFrame, prefix: str = "MX", code: str = "14") -> DataFrame:
-    return receipts.withColumn("g_movement_id", receipt_key(prefix, code))
-
-
 def component_line(receipts: DataFrame, label: str, prefix: str = "MX", code: str = "14") -> DataFrame:
     """Lines of one component: one per receipt whose component sum is above zero."""
     amount = component_sum(label)
@@ -122,5 +118,4 @@ __all__ = [
     "component_sum",
     "component_sums",
     "unpivot_components",
-    "with_receipt_key",
 ]

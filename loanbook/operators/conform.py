@@ -67,8 +67,4 @@ def conform_ledger(
     )
 
 
-def empty_ledger(spark) -> DataFrame:
-    return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-__all__ = ["LEDGER_COLUMNS", "add_placeholders", "conform_ledger", "empty_ledger", "rename_to_ledger"]
+__all__ = ["LEDGER_COLUMNS", "add_placeholders", "conform_ledger", "rename_to_ledger"]

@@ -116,9 +116,9 @@ def ledger_backfill(
     pending = [d for d in business_dates(inputs) if d not in completed]
     for batch in (pending[i:i + dates_per_job] for i in range(0, len(pending), dates_per_job)):
         ledger = loan_ledger_all_dates(inputs, cfg, dates=batch)
-        _write_empty_partitions(spark, out, set(batch) & set(ledger_dates(spark, out)))
+        _write_empty_partitions(spark, out, set(ledger_dates(spark, out, batch)))
         _replace_partitions(ledger, out)
-        _write_empty_partitions(spark, out, set(batch) - set(ledger_dates(spark, out)))
+        _write_empty_partitions(spark, out, set(batch) - set(ledger_dates(spark, out, batch)))
         done = spark.createDataFrame([(d,) for d in batch], T.StructType([T.StructField("business_date", T.DateType())]))
         done.coalesce(1).write.mode("append").parquet(f"{out}/{DONE_FOLDER}")
     try:
@@ -134,14 +134,22 @@ def ledger_late_refresh(
 
     Only those dates' partitions are replaced, each whole, so a rerun after a stop neither loses nor repeats lines
     and a rerun without new rows gains none. Returns each distinct line that has more copies than before, with
-    ``copies_added``; it is written before the ledger folder changes.
+    ``copies_added``; it is written before the ledger folder changes. A date that was stored before keeps the cutoff
+    date of its lines, whichever run they are from; the others take the folder's own, or else the latest one found.
     """
     inputs = LedgerInputs.read(spark, folder)
+    stored_lines = read_if_written(spark, ledger_folder, LEDGER_SCHEMA)
+    cutoffs = stored_lines.groupBy(PARTITION).agg(F.max("gf_cutoff_date").alias("kept_cutoff"))
+    begun = read_if_written(spark, f"{ledger_folder}/{CUTOFF_FOLDER}", "cutoff_date date").first()
+    if begun is None and cutoff_date is None:
+        cutoff_date = cutoffs.agg(F.max("kept_cutoff")).first()[0]
     cfg = with_kept_cutoff(spark, f"{ledger_folder}/{CUTOFF_FOLDER}", LedgerConfig(cutoff_date=cutoff_date))
     late = arrival_day() > F.lit(as_date(last_run))
     days = business_dates(LedgerInputs(inputs.receipts.where(late), inputs.movements.where(late)))
-    fresh = stored(loan_ledger_all_dates(inputs, cfg, dates=days), "refreshed_ledger")
-    before = read_if_written(spark, ledger_folder, LEDGER_SCHEMA).where(F.col(PARTITION).isin(days))
+    booked = loan_ledger_all_dates(inputs, cfg, dates=days).join(F.broadcast(cutoffs), PARTITION, "left")  # a row per calendar day
+    booked = booked.withColumn("gf_cutoff_date", F.coalesce("kept_cutoff", "gf_cutoff_date"))
+    fresh = stored(booked.select(*LEDGER_COLUMNS), "refreshed_ledger")
+    before = stored_lines.where(F.col(PARTITION).isin(days))
     copies = fresh.withColumn("_copies", F.lit(1)).unionByName(before.withColumn("_copies", F.lit(-1)))
     gained = copies.groupBy(*LEDGER_COLUMNS).agg(F.sum("_copies").alias("copies_added")).where("copies_added > 0")
     gained = stored(gained, "gained_lines")
@@ -197,7 +205,8 @@ def parquet_corrected_read(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "receipts", rebase_mode="CORRECTED")
 
 
-def ledger_dates(spark: SparkSession, root: str) -> list[dt.date]:
-    """Dates with lines in a ledger folder; none if there is no folder yet."""
+def ledger_dates(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> list[dt.date]:
+    """Dates with lines in a ledger folder, none if there is no folder yet; of ``days`` only, if given, which reads no other."""
     lines = read_if_written(spark, root, LEDGER_SCHEMA)
+    lines = lines if days is None else lines.where(F.col(PARTITION).isin(days))
     return sorted({as_date(r[0]) for r in lines.select(PARTITION).distinct().collect()})

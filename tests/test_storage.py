@@ -148,6 +148,17 @@ def test_refresh_books_late_rows_and_leaves_other_dates_alone(spark, scratch):
     assert jobs.ledger_late_refresh(spark, source, out).count() == 0 and jobs.read_ledger(spark, out).count() == 3
 
 
+def test_refresh_keeps_the_cutoff_of_an_earlier_daily_run(spark, scratch):
+    out, source = f"{scratch}/ledger", f"{scratch}/source"
+    # Made-up receipt that arrives two days after the last run, and is already in the ledger.
+    late = receipt_row("A1", movement_capital_amount=Decimal(4), movement_sequence_id="2022-06-17-01.01.01.000001")
+    for name, rows in {"receipts": [late], "movements": [], "accounts": [], "catalog_values": []}.items():
+        spark.createDataFrame(rows, INPUT_SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    jobs.ledger_daily_write(spark, source, "2022-06-15", cutoff_date="2022-06-20", output_folder=out)
+    assert jobs.ledger_late_refresh(spark, source, out).count() == 0
+    assert [str(r.gf_cutoff_date) for r in jobs.read_ledger(spark, out).collect()] == ["2022-06-20"]
+
+
 def test_shared_copies_hide_names_and_still_join(spark, scratch):
     source = data_folder("sf0.001")
     for run in ("a", "b"):
