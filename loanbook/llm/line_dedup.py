@@ -22,28 +22,33 @@ LEAST_WORDS = 5
 LEAST_WORDS_EDITED = 10
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0) and ``words`` of every line of every text."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "text"))
-    return lines.select("doc_id", "line", F.split(F.trim("text"), " ", -1).alias("words"))
+def row_key() -> Column:
+    """What tells rows apart: the id, which may be null, and a hash of the text, so that rows with one id stay two documents."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
-def line_keys(docs: DataFrame, least_words: int) -> DataFrame:
+def numbered_lines(texts: DataFrame) -> DataFrame:
+    """``doc``, ``line`` (from 0) and ``words`` of every line of every text."""
+    lines = texts.select("doc", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "text"))
+    return lines.select("doc", "line", F.split(F.trim("text"), " ", -1).alias("words"))
+
+
+def line_keys(texts: DataFrame, least_words: int, least_words_edited: int) -> DataFrame:
     """Place, length and key of every line that is not blank, and the hashes of the halves it may share after an edit.
 
     Halves count half of the line's words, rounded down, and half of one word less, so that a line and one with a word
     more have a length in common.
     """
-    lines = numbered_lines(docs).where((F.size("words") >= least_words) | (F.col("words") != F.array(F.lit(""))))
+    lines = numbered_lines(texts).where((F.size("words") >= least_words) | (F.col("words") != F.array(F.lit(""))))
     half = F.floor(F.size("words") / 2).cast("int")
     first, second = F.slice("words", F.lit(1), half), F.slice("words", half + 1, F.size("words"))
     shorter = F.floor((F.size("words") - 1) / 2).cast("int")
     end = lambda length: F.xxhash64(F.slice("words", F.size("words") - length + 1, length))
     even = F.array(F.xxhash64(second), F.xxhash64(F.slice("words", F.lit(1), shorter)), end(shorter))
-    halves = F.when(F.size("words") >= LEAST_WORDS_EDITED, F.when(F.size("words") % 2 == 0, even).otherwise(F.array(end(half))))
+    halves = F.when(F.size("words") >= least_words_edited, F.when(F.size("words") % 2 == 0, even).otherwise(F.array(end(half))))
     return lines.select(
-        "doc_id", "line", F.size("words").alias("n"), halves.alias("halves"),
-        F.struct(F.xxhash64(first).alias("a"), F.xxhash64(second).alias("b"), F.hash(F.lit(1), "words").alias("c")).alias("key"),
+        "doc", "line", F.size("words").alias("n"), halves.alias("halves"),
+        F.struct(F.xxhash64(first).alias("a"), F.xxhash64(second).alias("b")).alias("key"),
     )
 
 
@@ -75,16 +80,16 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
     return deleted.unionByName(hashed.select("first", F.lit(-1).alias("place"), F.struct("n", F.col("whole").alias("hash")).alias("rest")))
 
 
-def edited_lines(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+def edited_lines(texts: DataFrame, kinds: DataFrame, least_words_edited: int) -> DataFrame:
     """Keys of ``kinds`` (distinct lines, each with its first place) that are an earlier one with one word edited."""
-    long_enough = kinds.where(F.col("n") >= LEAST_WORDS_EDITED)
+    long_enough = kinds.where(F.col("n") >= least_words_edited)
     halves = long_enough.select("key", F.explode(F.array_distinct(F.concat(F.array("key.a"), "halves"))).alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     near = stored(salted_key_join(halves, shared, ["half"], "kinds").select("key").distinct(), "lines-near")
     asked = stored(long_enough.join(sent_whole_if_small(near), "key", "left_semi").select("key", "first"), "lines-asked")
 
-    holders = sent_whole_if_small(asked.select(F.col("first.doc_id").alias("doc_id")).distinct())
-    lines = numbered_lines(docs.join(holders, "doc_id", "left_semi")).withColumn("first", F.struct("doc_id", "line"))
+    holders = sent_whole_if_small(asked.select("first.doc").distinct())
+    lines = numbered_lines(texts.join(holders, "doc", "left_semi")).withColumn("first", F.struct("doc", "line"))
     lines = stored(lines.join(sent_whole_if_small(asked), "first").select("key", "first", "words"), "lines-words")
     keyed = deletion_keys(lines)
     deleted, whole = keyed.where("place >= 0"), keyed.where("place < 0")
@@ -98,37 +103,47 @@ def edited_lines(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     return found.join(own, "first").join(other, "earlier").where(one_edit_apart(F.col("words"), F.col("earlier_words"))).select("key").distinct()
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``gone``, the numbers of its lines that an earlier line makes superfluous."""
-    lines = stored(line_keys(docs, least_words), "lines")
-    kinds = lines.groupBy("key", "n").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves"))
+def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, least_words_edited: int = LEAST_WORDS_EDITED) -> DataFrame:
+    """``doc`` (see :func:`row_key`) and ``gone``, the numbers of its lines that an earlier line makes superfluous."""
+    texts = docs.select(row_key().alias("doc"), "text")
+    lines = stored(line_keys(texts, least_words, least_words_edited), "lines")
+    kinds = lines.groupBy("key", "n").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves"))
     kinds = stored(kinds, "line-kinds")
-    edited = sent_whole_if_small(stored(edited_lines(docs, kinds).withColumn("edited", F.lit(True)), "lines-edited"))
+    edited = edited_lines(texts, kinds, least_words_edited).withColumn("edited", F.lit(True))
+    edited = sent_whole_if_small(stored(edited, "lines-edited"))
     superfluous = kinds.drop("halves").join(edited, "key", "left").where("edited or copies > 1")
     marked = salted_key_join(lines.drop("n", "halves"), superfluous, ["key"], "copies")
-    marked = marked.where(F.coalesce("edited", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first")))
+    marked = marked.where(F.coalesce("edited", F.lit(False)) | (F.struct("doc", "line") != F.col("first")))
     long = F.col("n") >= least_words
-    held_before = ~long & (F.col("first.doc_id") < F.col("doc_id"))
-    found = marked.groupBy("doc_id").agg(F.collect_set(F.when(long, F.col("line"))).alias("gone"), F.collect_set(F.when(held_before, F.col("line"))).alias("short"))
+    held_before = ~long & (F.col("first.doc") < F.col("doc"))
+    found = marked.groupBy("doc").agg(F.collect_set(F.when(long, F.col("line"))).alias("gone"), F.collect_set(F.when(held_before, F.col("line"))).alias("short"))
     found = stored(found.where(F.size("gone") > 0), "lines-found")
-    counted = lines.where(long).join(sent_whole_if_small(found.select("doc_id")), "doc_id", "left_semi")
-    counted = counted.groupBy("doc_id").agg(F.count_distinct("line").alias("long_lines"))
+    counted = lines.where(long).join(sent_whole_if_small(found.select("doc")), "doc", "left_semi")
+    counted = counted.groupBy("doc").agg(F.count_distinct("line").alias("long_lines"))
     gone = F.when(F.size("gone") == F.col("long_lines"), F.concat("gone", "short")).otherwise(F.col("gone"))
-    return found.join(counted, "doc_id").select("doc_id", gone.alias("gone"))
+    return found.join(counted, "doc").select("doc", gone.alias("gone"))
 
 
-def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, least_words_edited: int = LEAST_WORDS_EDITED) -> DataFrame:
     """``docs`` with every later copy of a line taken out of ``text``, and ``lines_removed``.
 
-    Lines are compared by their words, split at single spaces, without edge spaces; order is by ``doc_id``, then
-    by line. Short lines go only from documents whose longer lines all go, if an earlier document has them. Null texts stay null. Rows that repeat a ``doc_id`` lose the lines found in either. All other
-    columns are kept; one named ``lines_removed`` is replaced.
+    Lines are compared by their words, split at single spaces, without edge spaces; order is by ``doc_id``, null first,
+    then by line. Lines of fewer than ``least_words`` go only from documents whose longer lines all go, if an earlier
+    document has them. Lines of fewer than ``least_words_edited`` must be equal to count as copies.
+
+    Null texts stay null, and an empty table stays empty. Rows with one id and different texts are different documents,
+    ordered by a hash of the text. Rows repeated whole are one document and lose the same lines. All other columns are
+    kept, whatever their names; one named ``lines_removed`` is replaced.
     """
-    gone = stored(repeated_lines(docs, least_words), "lines-gone")
-    joined = docs.drop("lines_removed").join(sent_whole_if_small(gone.withColumnRenamed("gone", "_gone"), 500_000), "doc_id", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("_gone", at))
-    text: Column = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumns({"text": text, "lines_removed": F.coalesce(F.size("_gone"), F.lit(0))}).select(*docs.drop("lines_removed").columns, "lines_removed")
+    docs = docs.drop("lines_removed")
+    gone = stored(repeated_lines(docs, least_words, least_words_edited), "lines-gone")
+    # Names in the result come from ``docs`` alone, so no column of it can clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("doc")).join(sent_whole_if_small(gone), "doc", "left")
+    text, lines = F.col("row.text"), F.col("gone")
+    kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains(lines, at))
+    left = F.when(lines.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")
+    columns = [left if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.select(*columns, F.coalesce(F.size(lines), F.lit(0)).alias("lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,15 +80,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document, learned from ``labels.quality``.
 
     Documents whose CRC-32 of the id leaves 2 when divided by 4 are held out from learning. Null texts count as
-    empty; null labels teach nothing; repeated labels count once each. Other columns of either table are ignored.
+    empty; null labels teach nothing; repeated labels count once each. Without labels of both kinds, all documents get one
+    score, and without documents there are no rows. Other columns of either table are ignored.
     """
     features = stored(text_features(docs), "quality-features")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     known = labels.where(F.col("quality").isNotNull() & F.coalesce(~held_out, F.lit(False))).select("doc_id", "quality")
     sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(most_labelled)
     rows = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id", "quality").select("features", "quality").toPandas()
-    matrix = np.array(rows["features"].tolist(), float).reshape(len(rows), -1)
-    weights, cut = fit_preferences(matrix, rows["quality"].to_numpy() == 1) if len(rows) else (np.zeros(1), -1.0)
+    weights, cut = np.zeros(1), -1.0
+    if len(rows):
+        weights, cut = fit_preferences(np.array(rows["features"].tolist(), float), rows["quality"].to_numpy() == 1)
     total = F.lit(float(np.log(ACCEPTED / (1 - ACCEPTED)) - cut))
     for i, weight in enumerate(weights):
         total = total + F.col("features")[i] * float(weight)

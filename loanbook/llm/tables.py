@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.session import stored
 from loanbook.sources import parquet
@@ -17,9 +20,13 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 __all__ = ["read_corpus", "sent_whole_if_small", "stored"]
 
 #: Rows of a few numbers each that are sent whole to every executor: some tens of megabytes.
-SENT_ROWS = 2_000_000
+SENT_ROWS = 500_000
 
 
 def sent_whole_if_small(side: DataFrame, most: int = SENT_ROWS) -> DataFrame:
-    """A narrow join side, broadcast if it has been counted to ``most`` rows at most; beyond, both sides are shuffled."""
-    return F.broadcast(side) if side.limit(most + 1).count() <= most else side
+    """A narrow join side, broadcast if it has ``most`` rows at most, array entries counting as rows; beyond, both sides are shuffled."""
+    if side.limit(most + 1).count() > most:
+        return side
+    lists = [F.coalesce(F.size(f.name), F.lit(0)) for f in side.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    entries = side.agg(F.sum(reduce(Column.__add__, lists))).first()[0] if lists else 0
+    return F.broadcast(side) if (entries or 0) <= most else side
