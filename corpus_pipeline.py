@@ -1,51 +1,55 @@
 """A training corpus from raw documents in five stages, each written before the next one reads it.
 
-Documents of low quality go first. Repeated lines are taken out of the rest, one document of each group of near
-duplicates stays, documents that hold benchmark passages go, and what is left is encoded as token ids.
+Documents of low quality go first. Near duplicates and repeated lines are taken out of the rest, then documents that
+only now are near duplicates and those that hold benchmark passages. What is left is encoded as token ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import bpe_codec, decontamination, line_dedup, ngram_join, quality_ranking
 from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` is in ``rejected``."""
-    rejected = stored(rejected.select("doc_id"), "rejected")
-    return docs.join(sent_whole_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
+    """``docs`` but those whose ``doc_id`` was rejected, null ids included; of rows that share an id, all stay if one does."""
+    ids = judged.groupBy(F.col("doc_id").alias("id")).agg(F.bool_and(rejected).alias("rejected")).where("rejected").select("id")
+    ids = sent_whole_if_small(stored(ids, "rejected"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model accepts; it learns from the corpus's labels."""
-    scored = quality_ranking.quality_scores(docs, read_corpus(spark, sf_dir, "labels"))
-    return without(docs, scored.where("predicted = 0"))
+    """Documents that the quality model accepts; it learns from the corpus's labels and accepts all without any."""
+    return without(docs, quality_ranking.quality_scores(docs, read_corpus(spark, sf_dir, "labels")), F.col("predicted") == 0)
 
 
-def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stood in an earlier one; those of which nothing is left go."""
-    cleaned = line_dedup.without_repeated_lines(docs)
-    left = (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")
-    return cleaned.where(left).withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group of near duplicates; documents without words are no duplicates."""
+    return without(docs, ngram_join.similar_groups(docs), F.col("component_id") != F.col("doc_id"))
 
 
-def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates; of rows that share an id, all stay if one does."""
-    groups = ngram_join.similar_groups(docs).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    return without(docs, groups.where("component_id != doc_id"))
+def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that stood in an earlier one; those of which nothing is left go.
+
+    Near duplicates go first: without the lines they have in common nobody could recognise them any more, and their
+    few changed lines would stay behind as documents. The next stage finds those that only became alike by losing lines.
+    """
+    cleaned = line_dedup.without_repeated_lines(distinct_documents(spark, docs, sf_dir))
+    cut = F.col("lines_removed") > 0
+    left = cleaned.where(~cut | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.when(cut, F.char_length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark."""
+    """Documents of which less than a twentieth stands in the benchmark; null and empty texts hold nothing and stay."""
     found = decontamination.contaminated_documents(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return without(docs, found.where(decontamination.is_contaminated()))
+    return without(docs, found, decontamination.is_contaminated())
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with the ids of its tokens."""
+    """Every document with the ids of its tokens; null and empty texts have none."""
     return bpe_codec.encode_texts(docs).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
