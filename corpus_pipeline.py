@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import bpe_codec, decontamination, line_dedup, ngram_join, quality_ranking
 from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
+from loanbook.session import stored_so_far
 
 
-def without(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` was rejected, null ids included; of rows that share an id, all stay if one does."""
+def without(docs: DataFrame, judged: DataFrame, rejected: Column, since: int | None = None) -> DataFrame:
+    """``docs`` but those whose ``doc_id`` was rejected, null ids included; of rows that share an id, all stay if one does.
+
+    The work tables written ``since`` then only served the judgement and are removed.
+    """
     ids = judged.groupBy(F.col("doc_id").alias("id")).agg(F.bool_and(rejected).alias("rejected")).where("rejected").select("id")
-    ids = sent_whole_if_small(stored(ids, "rejected"))
+    ids = sent_whole_if_small(stored(ids, "rejected", since))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts; it learns from the corpus's labels and accepts all without any."""
-    return without(docs, quality_ranking.quality_scores(docs, read_corpus(spark, sf_dir, "labels")), F.col("predicted") == 0)
+    begun = stored_so_far()
+    return without(docs, quality_ranking.quality_scores(docs, read_corpus(spark, sf_dir, "labels")), F.col("predicted") == 0, begun)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates; documents without words are no duplicates."""
-    return without(docs, ngram_join.similar_groups(docs), F.col("component_id") != F.col("doc_id"))
+    begun = stored_so_far()
+    return without(docs, ngram_join.similar_groups(docs), F.col("component_id") != F.col("doc_id"), begun)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +50,9 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark; null and empty texts hold nothing and stay."""
+    begun = stored_so_far()
     found = decontamination.contaminated_documents(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return without(docs, found, decontamination.is_contaminated())
+    return without(docs, found, decontamination.is_contaminated(), begun)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

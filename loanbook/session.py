@@ -59,8 +59,27 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/loanbook/{job}/{uuid.uuid4().hex}"
 
 
-def stored(table: DataFrame, job: str) -> DataFrame:
-    """Write ``table`` to the shared folder and read it back: later passes start from it, also after a lost executor."""
-    path = work_folder(table.sparkSession, job)
+#: Tables that :func:`stored` has written in this process, in order.
+_written: list[str] = []
+
+
+def stored_so_far() -> int:
+    """How many tables :func:`stored` has written; to be given back to it as ``since``."""
+    return len(_written)
+
+
+def stored(table: DataFrame, job: str, since: int | None = None) -> DataFrame:
+    """Write ``table`` to the shared folder and read it back: later passes start from it, also after a lost executor.
+
+    With ``since``, the tables written from then on only led to this one and are removed once it is complete.
+    """
+    spark = table.sparkSession
+    path = work_folder(spark, job)
     table.write.option("compression", "zstd").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    if since is not None:
+        for old in _written[since:]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        del _written[since:]
+    _written.append(path)
+    return spark.read.schema(table.schema).parquet(path)
