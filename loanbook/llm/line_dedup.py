@@ -146,6 +146,38 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, leas
     return rows.select(*columns, F.coalesce(F.size(lines), F.lit(0)).alias("lines_removed"))
 
 
+def word_shingles(words: str, size: int = 5) -> Column:
+    """Hashes of the distinct runs of ``size`` words; fewer words are one run.
+
+    ``words`` names a column of a stored table: Spark would work out an expression anew for every run.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size))))
+
+
+def whole_copies(docs: DataFrame, similarity: int = 75, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id`` and ``copied`` for every row that shares a tenth of its text with one earlier document, line by line.
+
+    ``copied`` says whether the two are near duplicates: they have ``similarity`` hundredths of their 5-word runs in
+    common. Of several earlier documents, the one with the most of the row's lines counts. Null texts are no copies.
+    """
+    texts = docs.select(row_key().alias("doc"), "text").where("text is not null")
+    lines = texts.select("doc", F.char_length("text").alias("whole"), F.explode(F.split("text", "\n", -1)).alias("line"))
+    lines = lines.where(F.size(F.split(F.trim("line"), " ", -1)) >= least_words).select("doc", "whole", F.char_length("line").alias("n"), F.xxhash64(F.trim("line")).alias("key"))
+    first = lines.groupBy("key").agg(F.min("doc").alias("earlier"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    shared = salted_key_join(lines, stored(first, "copied-lines"), ["key"], "copies").where("earlier < doc")
+    shared = shared.groupBy("doc", "whole", "earlier").agg(F.sum("n").alias("n")).where("10 * n >= whole")
+    pairs = stored(shared.groupBy("doc").agg(F.max_by("earlier", F.struct("n", "earlier")).alias("earlier")), "copied-pairs")
+    involved = sent_whole_if_small(pairs.select("doc").unionByName(pairs.select(F.col("earlier").alias("doc"))).distinct())
+    words = F.filter(F.split(F.lower("text"), r"\s+", -1), lambda w: w != "")
+    words = stored(texts.join(involved, "doc", "left_semi").select("doc", words.alias("words")), "copied-words")
+    sets = stored(words.select("doc", word_shingles("words").alias("own")).dropDuplicates(["doc"]), "copied-shingles")
+    others = sets.select(F.col("doc").alias("earlier"), F.col("own").alias("other"))
+    overlap = F.size(F.array_intersect("own", "other"))
+    copied = 100 * overlap >= similarity * (F.size("own") + F.size("other") - overlap)
+    return pairs.join(sets, "doc").join(others, "earlier").select("doc.doc_id", copied.alias("copied"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the corpus without the lines that stood in it or an earlier document before."""
     return without_repeated_lines(read_corpus(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
