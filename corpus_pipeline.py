@@ -39,10 +39,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stood in an earlier one; those of which nothing is left go.
 
-    Near duplicates go first: without the lines they have in common nobody could recognise them any more, and their
-    few changed lines would stay behind as documents. The next stage finds those that only became alike by losing lines.
+    Near duplicates that share lines go first: without those lines nobody could recognise them any more, and their few
+    changed lines would stay behind as documents. The next stage finds all other near duplicates.
     """
-    cleaned = line_dedup.without_repeated_lines(distinct_documents(spark, docs, sf_dir))
+    begun = stored_so_far()
+    cleaned = line_dedup.without_repeated_lines(without(docs, line_dedup.whole_copies(docs), F.col("copied"), begun))
     cut = F.col("lines_removed") > 0
     left = cleaned.where(~cut | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.when(cut, F.char_length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
