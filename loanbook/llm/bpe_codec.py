@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.llm.lexicon import Lexicon, compile_lexicon
-from loanbook.llm.tables import read_corpus
+from loanbook.llm.tables import most_frequent, read_corpus
 from loanbook.llm.word_bpe import word_bpe
 from loanbook.llm.words import ragged_take, segment_sums, split_words, text_blocks
 
@@ -41,9 +41,8 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS, lower: bool = Fal
             top = top[np.argsort(-counts[top], kind="stable")[:size]]
             yield pa.RecordBatch.from_arrays([words.distinct.take(pa.array(top)), pa.array(counts[top])], ["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [row.word for row in top.collect()]
+    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [row.word for row in most_frequent(counted, "word", size)]
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
+from loanbook.llm.tables import most_frequent, read_corpus, sent_whole_if_small, stored
 from loanbook.llm.words import WordBlock, ragged_take, split_words, text_blocks, word_hashes
 from loanbook.operators.linking import connected_components
 from loanbook.operators.skew import salted_key_join
@@ -91,7 +91,7 @@ def frequent_shingles(docs: DataFrame, ranked: int = RANKED) -> tuple[np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(found[first[top]].view(np.int64)), pa.array(counts[top])], ["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(ranked).collect()
+    top = most_frequent(counted, "shingle", ranked)
     keys = np.array([row.shingle for row in top], np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], np.array([row.n for row in top], np.int64)[order]

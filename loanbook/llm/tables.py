@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet.table_path(folder, name))
 
 
-__all__ = ["read_corpus", "sent_whole_if_small", "stored"]
+__all__ = ["most_frequent", "read_corpus", "sent_whole_if_small", "stored"]
 
 #: Rows of a few numbers each that are sent whole to every executor: some tens of megabytes.
 SENT_ROWS = 500_000
@@ -30,3 +30,24 @@ def sent_whole_if_small(side: DataFrame, most: int = SENT_ROWS) -> DataFrame:
     lists = [F.coalesce(F.size(f.name), F.lit(0)) for f in side.schema.fields if isinstance(f.dataType, T.ArrayType)]
     entries = side.agg(F.sum(reduce(Column.__add__, lists))).first()[0] if lists else 0
     return F.broadcast(side) if (entries or 0) <= most else side
+
+
+#: Tasks that hand frequent entries to the driver, whatever the size of the corpus.
+HANDING_TASKS = 8
+
+
+def most_frequent(counted: DataFrame, key: str, size: int) -> list[Row]:
+    """The ``size`` rows of largest ``n``, ties in order of ``key``.
+
+    First only the numbers of rows per level of ``n`` are looked at, sixteen levels to a doubling. They tell from which
+    level on there are enough rows, and just those go to a fixed number of tasks, each of which hands over ``size`` at most.
+    """
+    counted = stored(counted, "counted")
+    level = F.floor(16 * F.log2("n"))
+    least, taken = None, 0
+    for row in counted.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("level")).collect():
+        if taken < size:
+            least, taken = row.level, taken + row.rows
+    if least is None:
+        return []
+    return counted.where(level >= least).repartition(HANDING_TASKS).orderBy(F.desc("n"), key).limit(size).collect()
