@@ -1,9 +1,10 @@
 """Token ids of a corpus as binary shards with constant-time access by document.
 
 A shard is one row of a Parquet folder, so any store that Spark reaches can hold it: ``payload`` has the ids of
-its documents one after the other, ``levels`` a minimal perfect hash of their keys, and ``slots`` for each hash
-number the key's fingerprint, its first document's place in the shard and how many documents share the key.
-``keys`` lists the keys in order for full scans; keyed reads never touch it.
+its documents one after the other, ``bounds`` where each begins and the last one ends, ``hash_...`` a minimal perfect
+hash of their keys, and ``slots`` for each hash number the key's fingerprint, its first document's place in the shard and
+how many documents share the key. ``keys`` lists the keys in order for full scans; keyed reads never touch it. Shards
+are numbered within the ``part`` that one task wrote; ``start`` counts the ids of a part's earlier shards.
 """
 
 from __future__ import annotations
@@ -30,32 +31,31 @@ SHARD_IDS = 1_000_000
 END_ID = 2
 SLOT = np.dtype([("fingerprint", "<u4"), ("first", "<u4"), ("copies", "<u4")])
 SHARD_SCHEMA = (
-    "part int, shard int, first_key long, last_key long, n_ids long, payload binary, ends binary, "
-    "level_sizes array<int>, levels binary, slots binary, keys binary"
+    "part int, shard int, start long, first_key long, last_key long, n_ids long, payload binary, bounds binary, "
+    "hash_sizes binary, hash_words binary, hash_ranks binary, slots binary, keys binary"
 )
 
 
-def pack_shard(part: int, shard: int, keys: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> dict:
-    """One shard row; ``keys`` ascend, ``ends`` are each document's end among ``ids``."""
+def pack_shard(keys: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> dict:
+    """What a shard row holds; ``keys`` ascend, ``ends`` are each document's end among ``ids``."""
     distinct, first, copies = np.unique(keys, return_index=True, return_counts=True)
-    levels = perfect_hash.build(distinct)
-    number = perfect_hash.numbers(levels, distinct)
+    index = perfect_hash.build(distinct)
+    number = perfect_hash.numbers(index, distinct)
     slots = np.zeros(len(distinct), SLOT)
     slots["fingerprint"][number], slots["first"][number], slots["copies"][number] = perfect_hash.fingerprints(distinct), first, copies
     return {
-        "part": part, "shard": shard, "first_key": int(keys[0]), "last_key": int(keys[-1]), "n_ids": len(ids),
-        "payload": ids.astype("<u4").tobytes(), "ends": ends.astype("<u8").tobytes(),
-        "level_sizes": [len(x) for x in levels], "levels": np.packbits(np.concatenate(levels)).tobytes(),
+        "first_key": int(keys[0]), "last_key": int(keys[-1]), "n_ids": len(ids),
+        "payload": ids.astype("<u4").tobytes(), "bounds": np.concatenate([[0], ends]).astype("<i8").tobytes(),
+        "hash_sizes": index.sizes.tobytes(), "hash_words": index.words.tobytes(), "hash_ranks": index.ranks.tobytes(),
         "slots": slots.tobytes(), "keys": keys.astype("<i8").tobytes(),
     }
 
 
 def find_documents(shard: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First document and number of documents of each key in a shard; none for keys that it does not hold."""
-    bits = np.unpackbits(np.frombuffer(shard["levels"], np.uint8)).astype(bool)
-    levels = np.split(bits[: sum(shard["level_sizes"])], np.cumsum(shard["level_sizes"])[:-1])
+    sizes, words, ranks = (np.frombuffer(shard[f"hash_{c}"], t) for c, t in (("sizes", "<u4"), ("words", "<u8"), ("ranks", "<u4")))
     slots = np.frombuffer(shard["slots"], SLOT)
-    number = perfect_hash.numbers(levels, keys)
+    number = perfect_hash.numbers(perfect_hash.PerfectHash(sizes, words, ranks), keys)
     slot = slots[np.maximum(number, 0)]
     held = (number >= 0) & (slot["fingerprint"] == perfect_hash.fingerprints(keys))
     return slot["first"].astype(np.int64), np.where(held, slot["copies"], 0).astype(np.int64)
@@ -71,7 +71,7 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, schema = TaskContext.get().partitionId(), 0, None
+        part, shard, before = TaskContext.get().partitionId(), 0, 0
         for block in text_blocks(batches):
             words = split_words(block.column("text"))
             word_ids, starts = word_bpe(vocabulary).encode(words.distinct)
@@ -85,8 +85,8 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int
             for a, b in zip(edges, edges[1:]):
                 if b > a:
                     start = int(ends[a - 1]) if a else 0
-                    row = pack_shard(part, shard, keys[a:b], flat[start : ends[b - 1]], ends[a:b] - start)
-                    shard += 1
+                    row = {"part": part, "shard": shard, "start": before, **pack_shard(keys[a:b], flat[start : ends[b - 1]], ends[a:b] - start)}
+                    shard, before = shard + 1, before + row["n_ids"]
                     yield pa.RecordBatch.from_pylist([row], schema=SHARD_ARROW)
 
     shards = ordered.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(pack, SHARD_SCHEMA)
@@ -94,9 +94,9 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int
 
 
 SHARD_ARROW = pa.schema([
-    ("part", pa.int32()), ("shard", pa.int32()), ("first_key", pa.int64()), ("last_key", pa.int64()), ("n_ids", pa.int64()),
-    ("payload", pa.binary()), ("ends", pa.binary()), ("level_sizes", pa.list_(pa.int32())), ("levels", pa.binary()),
-    ("slots", pa.binary()), ("keys", pa.binary()),
+    ("part", pa.int32()), ("shard", pa.int32()), ("start", pa.int64()), ("first_key", pa.int64()), ("last_key", pa.int64()),
+    ("n_ids", pa.int64()), ("payload", pa.binary()), ("bounds", pa.binary()), ("hash_sizes", pa.binary()),
+    ("hash_words", pa.binary()), ("hash_ranks", pa.binary()), ("slots", pa.binary()), ("keys", pa.binary()),
 ])
 
 
@@ -113,24 +113,21 @@ def read_documents(spark: SparkSession, path: str, keys: list[int]) -> DataFrame
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                ends = np.concatenate([[0], np.frombuffer(shard["ends"], "<u8")]).astype(np.int64) * 4
+                bounds = np.frombuffer(shard["bounds"], "<i8")
                 asked = wanted[(wanted >= shard["first_key"]) & (wanted <= shard["last_key"])]
                 first, copies = find_documents(shard, asked)
                 found = ragged_take(first, copies)
-                payloads = [shard["payload"][ends[d] : ends[d + 1]] for d in found]
+                payloads = [shard["payload"][4 * bounds[d] : 4 * bounds[d + 1]] for d in found]
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asked, copies)), pa.array(payloads, pa.binary())], ["doc_id", "token_ids"])
 
     return shards.where(reach).mapInArrow(look_up, "doc_id long, token_ids binary")
 
 
-def shard_starts(shards: DataFrame) -> DataFrame:
-    """``part``, ``shard`` and ``start``: the ids that stand in all earlier shards."""
-    within = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
+def part_starts(shards: DataFrame) -> DataFrame:
+    """``part`` and ``part_start``, the ids in all earlier parts: a row per task that wrote, so as many as shuffle partitions at most."""
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    own = shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("inside"))
-    return own.join(parts, "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("start"))
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    return parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"))
 
 
 def token_positions(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -145,11 +142,11 @@ def token_positions(spark: SparkSession, folder: str, output_folder: str | None
                 keys = np.frombuffer(shard["keys"], "<i8")
                 distinct = np.unique(keys)
                 documents = ragged_take(*find_documents(shard, distinct))
-                ends = np.concatenate([[0], np.frombuffer(shard["ends"], "<u8")]).astype(np.int64)
+                bounds = np.frombuffer(shard["bounds"], "<i8")
                 payload = memoryview(shard["payload"])
-                checks = [zlib.crc32(payload[4 * ends[d] : 4 * ends[d + 1]]) for d in documents]
-                columns = [keys[documents], shard["start"] + ends[documents], np.diff(ends)[documents], np.array(checks, np.int64)]
+                checks = [zlib.crc32(payload[4 * bounds[d] : 4 * bounds[d + 1]]) for d in documents]
+                columns = [keys[documents], shard["part_start"] + shard["start"] + bounds[documents], np.diff(bounds)[documents], np.array(checks, np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    placed = shards.drop("level_keys").join(F.broadcast(shard_starts(shards)), ["part", "shard"])
+    placed = shards.join(F.broadcast(part_starts(shards)), "part")
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
