@@ -37,16 +37,16 @@ def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def anchored_windows(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Windows by their rarest word in ``docs`` (``anchor``), each with that word's place; those with an absent word go."""
+    """Windows with their rarest word in ``docs`` (``anchor``) and its ``place``; those with an absent word go."""
     placed = windows.select("window", "items", F.posexplode("window").alias("place", "word")).withColumn("word", F.lower("word"))
     asked = sent_whole_if_small(placed.select("word").distinct())
     seen = docs.select(F.explode(words_of("text")).alias("word")).select(F.lower("word").alias("word"))
-    frequency = seen.join(asked, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = placed.join(frequency, "word", "left").groupBy("window", "items").agg(
+    frequency = stored(seen.join(asked, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n")), "window-words")
+    # Common words stand in a large share of all windows, so the counts travel to the windows.
+    ranked = placed.join(sent_whole_if_small(frequency), "word", "left").groupBy("window", "items").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "place")).alias("rarest")
     )
-    window = F.struct("rarest.place", "window", "items")
-    return ranked.where("rarest.n > 0").groupBy(F.col("rarest.word").alias("anchor")).agg(F.collect_list(window).alias("windows"))
+    return ranked.where("rarest.n > 0").select(F.col("rarest.word").alias("anchor"), "rarest.place", "window", "items")
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -59,15 +59,13 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW
     # The null behind each text's words stays in the outer join and carries their number.
     words = docs.select("doc_id", words_of("text").alias("words"))
     spread = words.select("doc_id", "words", F.posexplode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("at", "word"))
-    met = spread.join(sent_whole_if_small(anchors), F.lower("word") == F.col("anchor"), "left").where("anchor is not null or word is null")
-    start = lambda w: F.col("at") - w["place"]
-    occurs = lambda w: (start(w) >= 0) & (folded(F.slice("words", F.greatest(start(w), F.lit(0)) + 1, F.size(w["window"]))) == w["window"])
-    found = F.transform(
-        F.filter(F.coalesce("windows", F.array()), occurs),
-        lambda w: F.struct(start(w).alias("start"), (start(w) + F.size(w["window"])).alias("stop"), w["items"].alias("items")),
-    )
-    hits = met.select("doc_id", F.when(F.col("word").isNull(), F.col("at")).alias("n_words"), found.alias("found"))
-    by_doc = hits.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.flatten(F.collect_list("found")).alias("found"))
+    met = spread.join(sent_whole_if_small(anchors), F.lower("word") == F.col("anchor"), "left")
+    start = F.col("at") - F.col("place")
+    occurs = (start >= 0) & (folded(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window"))) == F.col("window"))
+    found = F.when(F.col("anchor").isNotNull(), F.struct(start.alias("start"), (start + F.size("window")).alias("stop"), "items"))
+    hits = met.where(F.col("word").isNull() | (F.col("anchor").isNotNull() & occurs))
+    hits = hits.select("doc_id", F.when(F.col("word").isNull(), F.col("at")).alias("n_words"), found.alias("found"))
+    by_doc = hits.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.collect_list("found").alias("found"))
     spans = F.array_sort(F.array_distinct(F.transform("found", lambda x: F.struct(x["start"], x["stop"]))))
     covered = F.aggregate(
         spans,
