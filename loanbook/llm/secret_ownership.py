@@ -62,7 +62,7 @@ def judged_secrets(docs: DataFrame, copied_owners: int = COPIED_OWNERS) -> DataF
     """``doc_id``, ``spans`` and ``live``: places of the values among them that fewer than ``copied_owners`` have.
 
     ``source`` names a document's owner; a null source is an owner of its own. Null texts hold no secrets. Rows
-    that repeat a ``doc_id`` count as one document with the spans of all. Other columns are ignored.
+    that repeat a ``doc_id``, null included, count as one document with the spans of all. Other columns are ignored.
     """
     found = stored(secret_candidates(docs), "secret-candidates")
     held = found.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.explode("spans").alias("span"))
@@ -79,7 +79,10 @@ def judged_secrets(docs: DataFrame, copied_owners: int = COPIED_OWNERS) -> DataF
         F.array_sort(F.collect_list(F.struct(F.col("span.value_start").alias("start"), F.col("span.stop").alias("stop")))).alias("live")
     )
     whole = found.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
-    return whole.join(live, "doc_id", "left").withColumn("live", F.array_distinct(F.coalesce("live", F.array())))
+    live = live.withColumnRenamed("doc_id", "id")
+    return whole.join(live, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+        "doc_id", "spans", F.array_distinct(F.coalesce("live", F.array())).alias("live")
+    )
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
