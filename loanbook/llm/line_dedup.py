@@ -22,9 +22,17 @@ LEAST_WORDS = 5
 LEAST_WORDS_EDITED = 10
 
 
-def row_key() -> Column:
-    """What tells rows apart: the id, which may be null, and a hash of the text, so that rows with one id stay two documents."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``row``, and ``doc``, which tells rows apart: the id, which may be null, and a hash of the text.
+
+    The hash is 0 unless several texts share the id, so that it takes hardly any room where lines are shuffled.
+    """
+    text = F.xxhash64("text")
+    ids = docs.groupBy(F.col("doc_id").alias("id")).agg(F.min(text).alias("least"), F.max(text).alias("most"))
+    shared = stored(ids.select("id", (F.col("least") < F.col("most")).alias("shared")).where("shared"), "shared-ids")
+    rows = docs.select(F.struct("*").alias("row")).join(sent_whole_if_small(shared), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+    part = F.when(F.col("shared"), F.xxhash64("row.text")).otherwise(F.lit(0))
+    return rows.select("row", F.struct(F.col("row.doc_id").alias("doc_id"), part.alias("text")).alias("doc"))
 
 
 def numbered_lines(texts: DataFrame) -> DataFrame:
@@ -65,7 +73,7 @@ def one_edit_apart(words: Column, others: Column) -> Column:
 def deletion_keys(lines: DataFrame) -> DataFrame:
     """``first``, ``place`` and ``rest`` of each line with the word at each place deleted, and whole at place -1.
 
-    ``rest`` hashes the pairs of neighbours, of which a deletion changes three whatever the length of the line.
+    ``rest`` hashes the number of words and the pairs of neighbours, of which a deletion changes three whatever the length of the line.
     """
     pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("")), F.lit(0), F.coalesce(b, F.lit("")))
     word = lambda at: F.when(at >= 0, F.get("words", F.greatest(at, F.lit(0))))
@@ -76,8 +84,8 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
     changed = F.transform("words", lambda x, at: pair(word(at - 1), x).bitwiseXOR(pair(x, word(at + 1))).bitwiseXOR(pair(word(at - 1), word(at + 1))))
     hashed = lines.select("first", F.size("words").alias("n"), whole.alias("whole"), changed.alias("changed"))
     deleted = hashed.select("first", "n", "whole", F.posexplode("changed").alias("place", "change"))
-    deleted = deleted.select("first", "place", F.struct((F.col("n") - 1).alias("n"), F.col("whole").bitwiseXOR(F.col("change")).alias("hash")).alias("rest"))
-    return deleted.unionByName(hashed.select("first", F.lit(-1).alias("place"), F.struct("n", F.col("whole").alias("hash")).alias("rest")))
+    deleted = deleted.select("first", "place", F.xxhash64(F.col("n") - 1, F.col("whole").bitwiseXOR(F.col("change"))).alias("rest"))
+    return deleted.unionByName(hashed.select("first", F.lit(-1).alias("place"), F.xxhash64("n", "whole").alias("rest")))
 
 
 def edited_lines(texts: DataFrame, kinds: DataFrame, least_words_edited: int) -> DataFrame:
@@ -103,9 +111,8 @@ def edited_lines(texts: DataFrame, kinds: DataFrame, least_words_edited: int) ->
     return found.join(own, "first").join(other, "earlier").where(one_edit_apart(F.col("words"), F.col("earlier_words"))).select("key").distinct()
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, least_words_edited: int = LEAST_WORDS_EDITED) -> DataFrame:
-    """``doc`` (see :func:`row_key`) and ``gone``, the numbers of its lines that an earlier line makes superfluous."""
-    texts = docs.select(row_key().alias("doc"), "text")
+def repeated_lines(texts: DataFrame, least_words: int = LEAST_WORDS, least_words_edited: int = LEAST_WORDS_EDITED) -> DataFrame:
+    """``doc`` (see :func:`keyed_rows`) and ``gone``, the numbers of its lines that an earlier line makes superfluous."""
     lines = stored(line_keys(texts, least_words, least_words_edited), "lines")
     kinds = lines.groupBy("key", "n").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves"))
     kinds = stored(kinds, "line-kinds")
@@ -136,9 +143,10 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, leas
     kept, whatever their names; one named ``lines_removed`` is replaced.
     """
     docs = docs.drop("lines_removed")
-    gone = stored(repeated_lines(docs, least_words, least_words_edited), "lines-gone")
+    keyed = keyed_rows(docs)
+    gone = stored(repeated_lines(keyed.select("doc", "row.text"), least_words, least_words_edited), "lines-gone")
     # Names in the result come from ``docs`` alone, so no column of it can clash with those used here.
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("doc")).join(sent_whole_if_small(gone), "doc", "left")
+    rows = keyed.join(sent_whole_if_small(gone), "doc", "left")
     text, lines = F.col("row.text"), F.col("gone")
     kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains(lines, at))
     left = F.when(lines.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")
@@ -161,7 +169,7 @@ def whole_copies(docs: DataFrame, similarity: int = 75, least_words: int = LEAST
     ``copied`` says whether the two are near duplicates: they have ``similarity`` hundredths of their 5-word runs in
     common. Of several earlier documents, the one with the most of the row's lines counts. Null texts are no copies.
     """
-    texts = docs.select(row_key().alias("doc"), "text").where("text is not null")
+    texts = keyed_rows(docs.select("doc_id", "text")).select("doc", "row.text").where("text is not null")
     lines = texts.select("doc", F.char_length("text").alias("whole"), F.explode(F.split("text", "\n", -1)).alias("line"))
     lines = lines.where(F.size(F.split(F.trim("line"), " ", -1)) >= least_words).select("doc", "whole", F.char_length("line").alias("n"), F.xxhash64(F.trim("line")).alias("key"))
     first = lines.groupBy("key").agg(F.min("doc").alias("earlier"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
