@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
+from loanbook.llm.tables import joined_by_key, read_corpus, sent_whole_if_small, stored
 from loanbook.operators.skew import salted_key_join
 
 #: Lines of fewer words are common phrases and stay, unless all longer lines of their document are copies.
@@ -92,8 +92,8 @@ def edited_lines(texts: DataFrame, kinds: DataFrame, least_words_edited: int) ->
     """Keys of ``kinds`` (distinct lines, each with its first place) that are an earlier one with one word edited."""
     long_enough = kinds.where(F.col("n") >= least_words_edited)
     halves = long_enough.select("key", F.explode(F.array_distinct(F.concat(F.array("key.a"), "halves"))).alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    near = stored(salted_key_join(halves, shared, ["half"], "kinds").select("key").distinct(), "lines-near")
+    shared = stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "lines-halves")
+    near = stored(joined_by_key(halves, shared, ["half"], "kinds").select("key").distinct(), "lines-near")
     asked = stored(long_enough.join(sent_whole_if_small(near), "key", "left_semi").select("key", "first"), "lines-asked")
 
     holders = sent_whole_if_small(asked.select("first.doc").distinct())
@@ -102,13 +102,16 @@ def edited_lines(texts: DataFrame, kinds: DataFrame, least_words_edited: int) ->
     keyed = deletion_keys(lines)
     deleted, whole = keyed.where("place >= 0"), keyed.where("place < 0")
     earliest = deleted.groupBy("rest", "place").agg(F.min("first").alias("earlier"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    changed = salted_key_join(deleted, earliest, ["rest", "place"], "lines").where("earlier < first").select("first", "earlier")
+    changed = joined_by_key(deleted, stored(earliest, "lines-earliest"), ["rest", "place"], "lines").where("earlier < first").select("first", "earlier")
     whole = stored(whole.select("rest", F.col("first").alias("other")), "lines-whole")
     inserted = deleted.join(sent_whole_if_small(whole), "rest").select(F.greatest("first", "other").alias("first"), F.least("first", "other").alias("earlier"))
-    found = changed.unionByName(inserted).where("earlier < first").distinct()
+    found = stored(changed.unionByName(inserted).where("earlier < first").distinct(), "lines-pairs")
 
-    own, other = lines.toDF("key", "first", "words"), lines.select(F.col("first").alias("earlier"), F.col("words").alias("earlier_words"))
-    return found.join(own, "first").join(other, "earlier").where(one_edit_apart(F.col("words"), F.col("earlier_words"))).select("key").distinct()
+    # The pairs find their lines where these are read, so only the words of lines in a pair travel.
+    pairs = sent_whole_if_small(found)
+    own = lines.join(pairs, "first")
+    other = lines.select(F.col("first").alias("earlier"), F.col("words").alias("earlier_words")).join(pairs, "earlier")
+    return own.join(other, ["first", "earlier"]).where(one_edit_apart(F.col("words"), F.col("earlier_words"))).select("key").distinct()
 
 
 def repeated_lines(texts: DataFrame, least_words: int = LEAST_WORDS, least_words_edited: int = LEAST_WORDS_EDITED) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.operators.skew import salted_key_join
 from loanbook.session import stored
 from loanbook.sources import parquet
 
@@ -17,7 +18,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet.table_path(folder, name))
 
 
-__all__ = ["most_frequent", "read_corpus", "sent_whole_if_small", "stored"]
+__all__ = ["joined_by_key", "most_frequent", "read_corpus", "sent_whole_if_small", "stored"]
 
 #: Rows of a few numbers each that are sent whole to every executor: some tens of megabytes.
 SENT_ROWS = 500_000
@@ -32,6 +33,16 @@ def sent_whole_if_small(side: DataFrame, most: int = SENT_ROWS) -> DataFrame:
     return F.broadcast(side) if (entries or 0) <= most else side
 
 
+def joined_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], rows_per_key: str, most: int = SENT_ROWS) -> DataFrame:
+    """``rows`` that have a row in the stored table ``per_key``, with its columns: one row per key, counting those of ``rows``.
+
+    Up to ``most`` keys travel to the rows; beyond, both sides are shuffled and frequent keys spread over several tasks.
+    """
+    if per_key.limit(most + 1).count() <= most:
+        return rows.join(F.broadcast(per_key), keys)
+    return salted_key_join(rows, per_key, keys, rows_per_key)
+
+
 #: Tasks that hand frequent entries to the driver, whatever the size of the corpus.
 HANDING_TASKS = 8
 

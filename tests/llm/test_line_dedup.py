@@ -3,6 +3,7 @@
 import numpy as np
 
 from loanbook.llm.line_dedup import without_repeated_lines
+from loanbook.llm.tables import joined_by_key
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -51,3 +52,10 @@ def test_rows_with_one_id_lose_only_their_own_copies(spark):
     left = {row.gone: row.text for row in found}
     assert left["c"] == other and left["b"] == "" and left["f"] == "" and left["g"] is None
     assert sorted(line for text in left.values() if text for line in text.split("\n")) == sorted([line, other, third])
+
+
+def test_key_joins_agree_with_and_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], "k int, v string")
+    per_key = spark.createDataFrame([(1, 2), (2, 1), (4, 1)], "k int, n int")
+    sent, shuffled = (joined_by_key(rows, per_key, ["k"], "n", most).select("k", "v", "n") for most in (3, 2))
+    assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, shuffled.collect())) == [(1, "a", 2), (1, "a", 2), (2, "b", 1)]
