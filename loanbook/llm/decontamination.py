@@ -2,7 +2,7 @@
 
 An item's windows are its runs of 13 words, or the whole item if it is shorter. A document can only hold a window
 if it holds the window's rarest word, at the same distance from the window's start. So the words of a
-document meet just those anchors, and only around a match are whole windows compared, word by word.
+document meet just those anchors, and only around a match are whole windows looked up, word by word.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
 
 WINDOW = 13
+#: Words that a document is cut into for the search.
+PIECE = 40
 #: Letters and digits of ASCII and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -49,6 +51,22 @@ def anchored_windows(windows: DataFrame, docs: DataFrame) -> DataFrame:
     return ranked.where("rarest.n > 0").select(F.col("rarest.word").alias("anchor"), "rarest.place", "window", "items")
 
 
+def text_pieces(docs: DataFrame, size: int) -> DataFrame:
+    """Texts in pieces of ``PIECE`` words, so that a word travels with its surroundings only, however long its text.
+
+    ``near`` holds ``margin`` words in front of the piece, the piece, and up to ``size`` - 1 words behind it; ``before``
+    is the number of words in front of ``near``. Each text has a piece, if only an empty one.
+    """
+
+    def piece(first: Column) -> Column:
+        margin = F.least(first, F.lit(size - 1))
+        near = F.slice("words", first - margin + 1, margin + PIECE + size - 1)
+        return F.struct((first - margin).alias("before"), margin.alias("margin"), near.alias("near"))
+
+    words = docs.select("doc_id", words_of("text").alias("words"))
+    return words.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), F.size("words"), F.lit(PIECE)), piece)))
+
+
 def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit`` (words inside any window's occurrence) and ``items``, the sorted ids found.
 
@@ -56,19 +74,28 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW
     that repeat a ``doc_id`` count as one document's parts. Other columns of either table are ignored.
     """
     anchors = stored(anchored_windows(stored(item_windows(items, size), "windows"), docs), "anchors")
-    # The null behind each text's words stays in the outer join and carries their number.
-    words = docs.select("doc_id", words_of("text").alias("words"))
-    spread = words.select("doc_id", "words", F.posexplode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("at", "word"))
-    met = spread.join(sent_whole_if_small(anchors), F.lower("word") == F.col("anchor"), "left")
-    start = F.col("at") - F.col("place")
-    occurs = (start >= 0) & (folded(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window"))) == F.col("window"))
-    found = F.when(F.col("anchor").isNotNull(), F.struct(start.alias("start"), (start + F.size("window")).alias("stop"), "items"))
-    hits = met.where(F.col("word").isNull() | (F.col("anchor").isNotNull() & occurs))
-    hits = hits.select("doc_id", F.when(F.col("word").isNull(), F.col("at")).alias("n_words"), found.alias("found"))
-    by_doc = hits.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.collect_list("found").alias("found"))
-    spans = F.array_sort(F.array_distinct(F.transform("found", lambda x: F.struct(x["start"], x["stop"]))))
+    # One row per rarest word, however many windows share it: a text's word meets it once.
+    spots = anchors.groupBy("anchor").agg(F.collect_set(F.struct("place", F.size("window").alias("size"))).alias("spots"))
+    spread = text_pieces(docs, size).select(
+        "doc_id", "before", "margin", "near",
+        # The null behind each piece's words stays in the outer joins and carries their number.
+        F.posexplode(F.concat(F.slice("near", F.col("margin") + 1, PIECE), F.array(F.lit(None).cast("string")))).alias("at", "word"),
+    )
+    met = spread.join(sent_whole_if_small(spots), F.lower("word") == F.col("anchor"), "left")
+    met = met.where("word IS NULL OR anchor IS NOT NULL").select("*", F.explode_outer("spots").alias("spot"))
+    start = F.col("margin") + F.col("at") - F.col("spot.place")
+    own = met.where("word IS NULL OR margin + at >= spot.place").select(
+        "doc_id", F.when(F.col("word").isNull(), F.col("at")).alias("n_words"), (F.col("before") + start).alias("start"),
+        F.col("spot.place").alias("place"), folded(F.slice("near", start + 1, F.col("spot.size"))).alias("window"),
+    )
+    hits = own.join(sent_whole_if_small(anchors.select("place", "window", "items")), ["place", "window"], "left")
+    hits = hits.where("n_words IS NOT NULL OR items IS NOT NULL")
+    span = F.when(F.col("items").isNotNull(), F.struct("start", (F.col("start") + F.size("window")).alias("stop")))
+    by_doc = hits.groupBy("doc_id").agg(
+        F.sum("n_words").alias("n_words"), F.collect_set(span).alias("spans"), F.collect_set("items").alias("items")
+    )
     covered = F.aggregate(
-        spans,
+        F.array_sort("spans"),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda seen, x: F.struct(
             (seen["n"] + F.greatest(x["stop"] - F.greatest(x["start"], seen["upto"]), F.lit(0))).alias("n"),
@@ -76,7 +103,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW
         ),
         lambda seen: seen["n"].cast("long"),
     )
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda x: x["items"]))))
+    ids = F.array_sort(F.array_distinct(F.flatten("items")))
     return by_doc.select("doc_id", F.col("n_words").cast("long").alias("n_words"), covered.alias("n_hit"), ids.alias("items"))
 
 
