@@ -194,7 +194,8 @@ def stream_daily_totals(spark: SparkSession, folder: str, output_folder: str | N
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output)
+        # The few totals are gathered behind a shuffle; otherwise one task would hold the state of all partitions.
+        batch.hint("rebalance").write.mode("overwrite").parquet(output)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
     run_to_end(writer)

@@ -119,3 +119,12 @@ def test_stream_dedup_never_reemits_after_restart(spark, scratch):
     _stage(spark, source, "receipts", second)
     streamed = jobs.stream_receipts_dedup(spark, source, **kwargs)
     assert spark_rows(streamed) == spark_rows(receipts.distinct())
+
+
+def test_stream_totals_keep_their_state_in_many_tasks(spark, scratch, monkeypatch):
+    queries, run = [], jobs.run_to_end
+    monkeypatch.setattr(jobs, "run_to_end", lambda *args: queries.append(run(*args)))
+    jobs.stream_daily_totals(spark, data_folder(), f"{scratch}/out", f"{scratch}/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [tracker.getStageInfo(s).numTasks for s in stages]
