@@ -135,7 +135,8 @@ def ledger_stream_receipts(spark: SparkSession, folder: str, cutoff_date=None, o
         days = [r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None]
         snapshots = accounts.where(F.col("information_date").isin(days))
         lines = book_receipts(batch, snapshots, cfg).select(*LEDGER_COLUMNS)
-        lines.hint("rebalance").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        # Lines stay where their receipts met the snapshot: moving them again would cost more than all else.
+        lines.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     stream = read_stream(spark, folder, "receipts", files_per_batch)
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(book))

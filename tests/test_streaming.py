@@ -128,3 +128,12 @@ def test_stream_totals_keep_their_state_in_many_tasks(spark, scratch, monkeypatc
     tracker = spark.sparkContext.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for s in tracker.getJobInfo(job).stageIds]
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [tracker.getStageInfo(s).numTasks for s in stages]
+
+
+def test_streamed_lines_are_not_moved_once_booked(spark, scratch, monkeypatch):
+    queries, run = [], jobs.run_to_end
+    monkeypatch.setattr(jobs, "run_to_end", lambda *args: queries.append(run(*args)))
+    jobs.ledger_stream_receipts(spark, data_folder(), "2022-07-01", f"{scratch}/out", f"{scratch}/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    last = max(tracker.getJobIdsForGroup(str(queries[0].runId)))  # writes the lines; the snapshot is small enough to be broadcast
+    assert len(tracker.getJobInfo(last).stageIds) == 1
