@@ -30,14 +30,20 @@ from loanbook.operators.currency import attach_currency, attach_movement_currenc
 from loanbook.sources.parquet import LedgerInputs, scan_accounts, scan_movements, scan_receipts
 
 
-def book_receipts(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
-    """Receipt ledger lines for every date present in ``receipts``."""
+def gathered_by_date(rows: DataFrame) -> DataFrame:
+    """Rows of one date in the same tasks, split when a date is large, for writing a few full files per date."""
+    return rows.hint("rebalance", "gf_operation_date")
+
+
+def book_receipts(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig, by_date: bool = False) -> DataFrame:
+    """Receipt ledger lines for every date present in ``receipts``, those of one date together if ``by_date``."""
     # Receipts meet the snapshot before the reshape: the join probes (and, when
     # it shuffles, moves) one row per receipt instead of up to six lines, and
     # the stamp is parsed once per receipt.
     stamp = {"_audit_ts": audit_timestamp("movement_sequence_id", cfg.stamp_pattern)}
     wide = component_sums(receipts, cfg.key_prefix, cfg.receipt_code, per_receipt=stamp)
-    lines = unpivot_components(attach_currency(wide, accounts))
+    with_currency = attach_currency(wide, accounts)
+    lines = unpivot_components(gathered_by_date(with_currency) if by_date else with_currency)
     return conform_ledger(
         lines, user_column="user_audit_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
     )
@@ -54,12 +60,14 @@ def labelled_movements(movements: DataFrame, catalog: DataFrame, cfg: LedgerConf
     )
 
 
-def book_movements(movements: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
-    """Movement ledger lines for every date present in ``movements``."""
+def book_movements(movements: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
+                   by_date: bool = False) -> DataFrame:
+    """Movement ledger lines for every date present in ``movements``, those of one date together if ``by_date``."""
     labelled = labelled_movements(movements, catalog, cfg)
     with_currency = attach_movement_currency(labelled, accounts)
     return conform_ledger(
-        with_currency, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
+        gathered_by_date(with_currency) if by_date else with_currency, user_column="gf_audit_operuser_id",
+        cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern,
     )
 
 
@@ -83,12 +91,15 @@ def loan_ledger_day(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     return receipt_ledger_day(inputs, cfg).unionByName(movement_ledger_day(inputs, cfg))
 
 
-def loan_ledger_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, dates: list | None = None) -> DataFrame:
+def loan_ledger_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, dates: list | None = None,
+                          by_date: bool = False) -> DataFrame:
     """The ledger of every business date, each date booked against its own snapshot.
 
     Equal to the union over dates D of :func:`loan_ledger_day` for D, computed as
     one plan instead of one job per date. ``dates`` restricts the run to some
     dates; the restriction is an ``IN`` list that reaches the Parquet scans.
+    ``by_date`` gathers the rows of each date in a few tasks, before receipts
+    are split into lines, so that far less is moved than lines would be.
     """
     receipts, movements, accounts = inputs.receipts, inputs.movements, inputs.accounts
     if dates is not None:
@@ -96,7 +107,8 @@ def loan_ledger_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, dates: list |
         receipts = receipts.where(F.col("transaction_date").isin(days))
         movements = movements.where(F.col("transaction_date").isin(days))
         accounts = accounts.where(F.col("information_date").isin(days))
-    return book_receipts(receipts, accounts, cfg).unionByName(book_movements(movements, inputs.catalog, accounts, cfg))
+    receipt_lines = book_receipts(receipts, accounts, cfg, by_date)
+    return receipt_lines.unionByName(book_movements(movements, inputs.catalog, accounts, cfg, by_date))
 
 
 TOTAL_KEYS = ["gf_operation_date", "g_detail_loan_type", "g_detail_loan_currency_id"]

@@ -78,13 +78,11 @@ def _write_empty_partitions(spark: SparkSession, root: str, days: set[dt.date])
 def _replace_partitions(ledger: DataFrame, root: str) -> None:
     """Replace the partitions of the dates in ``ledger``; those of other dates are not touched.
 
-    Rows of one date go to the same tasks (split when a date is large), so each date gets a few full files rather
-    than one per upstream task.
+    ``ledger`` is booked ``by_date``, so each date gets a few full files rather than one per upstream task.
     """
     with legacy_parquet_session(ledger.sparkSession):
         (
-            ledger.hint("rebalance", PARTITION)
-            .write.mode("overwrite")
+            ledger.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(root)
@@ -115,7 +113,7 @@ def ledger_backfill(
     completed = completed_dates(spark, out)
     pending = [d for d in business_dates(inputs) if d not in completed]
     for batch in (pending[i:i + dates_per_job] for i in range(0, len(pending), dates_per_job)):
-        ledger = loan_ledger_all_dates(inputs, cfg, dates=batch)
+        ledger = loan_ledger_all_dates(inputs, cfg, dates=batch, by_date=True)
         _write_empty_partitions(spark, out, set(ledger_dates(spark, out, batch)))
         _replace_partitions(ledger, out)
         _write_empty_partitions(spark, out, set(batch) - set(ledger_dates(spark, out, batch)))
@@ -146,7 +144,8 @@ def ledger_late_refresh(
     cfg = with_kept_cutoff(spark, f"{ledger_folder}/{CUTOFF_FOLDER}", LedgerConfig(cutoff_date=cutoff_date))
     late = arrival_day() > F.lit(as_date(last_run))
     days = business_dates(LedgerInputs(inputs.receipts.where(late), inputs.movements.where(late)))
-    booked = loan_ledger_all_dates(inputs, cfg, dates=days).join(F.broadcast(cutoffs), PARTITION, "left")  # a row per calendar day
+    booked = loan_ledger_all_dates(inputs, cfg, dates=days, by_date=True)
+    booked = booked.join(F.broadcast(cutoffs), PARTITION, "left")  # a row per calendar day
     booked = booked.withColumn("gf_cutoff_date", F.coalesce("kept_cutoff", "gf_cutoff_date"))
     fresh = stored(booked.select(*LEDGER_COLUMNS), "refreshed_ledger")
     before = stored_lines.where(F.col(PARTITION).isin(days))

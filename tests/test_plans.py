@@ -4,8 +4,11 @@ import contextlib
 import io
 import re
 
+from loanbook.config import LedgerConfig
 from loanbook.plans.ledger import jobs as ledger
+from loanbook.plans.ledger.booking import loan_ledger_all_dates
 from loanbook.plans.steps import jobs as steps
+from loanbook.sources.parquet import LedgerInputs
 from tests.conftest import data_folder
 
 
@@ -95,3 +98,9 @@ def test_busy_account_is_split_across_tasks(spark, scratch):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in final
+
+
+def test_dates_are_gathered_before_receipts_become_lines(spark):
+    ledger = loan_ledger_all_dates(LedgerInputs.read(spark, data_folder()), LedgerConfig(), by_date=True)
+    plan = ledger._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Expand") < plan.index("RebalancePartitions")
