@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import RECEIPT_COMPONENTS
 from loanbook.operators.skew import salted_key_join
+from loanbook.session import stored
 
 KEYS = ["source", "contract_entity_branch_id", "associated_contract_account_id", "kind"]
 # A line is flagged when it is at least this many orders of magnitude from typical.
@@ -62,22 +63,22 @@ def amount_observations(receipts: DataFrame, movements: DataFrame) -> DataFrame:
 def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOLD,
                   rows_per_task: int = 1_000_000) -> DataFrame:
     size = F.abs(F.col("amount"))
-    # Several steps below read the observations and the first join's result;
-    # checkpointing each computes it once and keeps the plan from repeating it.
-    # One key column: rows without an account then meet their own history, too.
-    observations = observations.withColumn("history", F.struct(*KEYS)).checkpoint()
+    # Several steps below read the observations and the first join's result; each is computed once and stored compressed.
+    # One key column: rows without an account then meet their own history, too. The keys stand in it alone.
+    observations = observations.select(F.struct(*KEYS).alias("history"), "transaction_date", "movement_sequence_id", "amount")
+    observations = stored(observations, "amounts")
     per_account = observations.groupBy("history").agg(
         F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("typical_amount"),
         F.count(F.lit(1)).alias("history_rows"),
     )
     # One row per (source, kind); adaptive execution broadcasts it once measured small.
-    per_kind = observations.groupBy("source", "kind").agg(
+    per_kind = observations.groupBy(F.col("history.source").alias("source"), F.col("history.kind").alias("kind")).agg(
         F.percentile_approx(F.abs("amount"), 0.5, TYPICAL_ACCURACY).alias("kind_typical_amount")
     )
     typical = per_account.withColumns({"source": F.col("history.source"), "kind": F.col("history.kind")})
     typical = typical.join(per_kind, ["source", "kind"]).drop("source", "kind")
     # A busy account's lines are spread over several tasks for both joins back.
-    with_typical = salted_key_join(observations, typical, ["history"], "history_rows", rows_per_task).checkpoint()
+    with_typical = stored(salted_key_join(observations, typical, ["history"], "history_rows", rows_per_task), "typical_amounts")
     spread = (
         with_typical.groupBy("history")
         .agg(
@@ -89,7 +90,7 @@ def score_amounts(observations: DataFrame, threshold: float = MAGNITUDE_THRESHOL
     magnitude = F.log10((size + 1) / (F.col("typical_amount") + 1))
     robust_z = F.when(F.col("mad") > 0, (size - F.col("typical_amount")) / (F.lit(MAD_SCALE) * F.col("mad")))
     return scored.select(
-        *KEYS,
+        "history.*",
         "transaction_date",
         "movement_sequence_id",
         "amount",
