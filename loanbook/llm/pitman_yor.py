@@ -5,12 +5,11 @@ own; those with one ending share a parent, and above all endings is the restaura
 table goes on to the parent, from the last one to a uniform choice. Gibbs sampling seats all customers again in
 several rounds, each given the tables of the round before, and a text's probability uses the mean of the later rounds.
 
-The work follows the words. The few thousand most frequent ones go straight to the ending's restaurant, for which a
-table of fixed size reaches every task. All other tokens are sent, packed, to the partition of their word, where its
-counts, seating and predictions are made; each is too rare to fill a partition. So the ending says whether a frequent
-word comes next, and which one, and the previous word's restaurant chooses among all others.
+The work follows the words: every token is sent, packed, to the partition of its word, where its counts, seating and
+predictions are made. A rare word has one partition. The few thousand most frequent ones have one for each ending before
+them, as no task could hold all their tokens, and only their customers in the restaurant of all words are known everywhere.
 
-Only the numbers of customers and tables of each restaurant are known everywhere. To bound them, previous words with
+So are the numbers of customers and tables of each restaurant. To bound them, previous words with
 one ending share 1,024 restaurants by their hash.
 """
 
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.bpe_codec import frequent_words
 from loanbook.llm.tables import read_corpus
-from loanbook.llm.words import segment_sums, split_words, text_blocks, word_hashes
+from loanbook.llm.words import mixed_bits, split_words, text_blocks, word_hashes
 
 ENDINGS, PER_ENDING = 256, 1_024
 CONTEXTS = ENDINGS * PER_ENDING
@@ -45,7 +44,7 @@ PIECES = 16
 END = np.uint64(0xE0D)
 #: Stands for a null id while texts are scored.
 NO_ID = -(2**63)
-TOKENS = "part int, words binary, contexts binary, counts binary, doc_ids binary, sizes binary"
+TOKENS = "part int, learned boolean, words binary, contexts binary, doc_ids binary, sizes binary"
 
 
 class Restaurants(NamedTuple):
@@ -60,45 +59,51 @@ class Restaurants(NamedTuple):
 
 
 class Totals(NamedTuple):
-    """A round's restaurants, and how much of the two upper levels belongs to the frequent words.
+    """A round's restaurants, and the frequent words' part in the one of all words with their training counts.
 
-    ``sizes`` are the numbers of training tokens, distinct words, and frequent ones among them.
+    ``sizes`` are the numbers of training tokens and of distinct words.
     """
 
     own: Restaurants
     endings: Restaurants
     root: Restaurants
     frequent: Restaurants
-    frequent_root: Restaurants
+    frequent_count: np.ndarray
     sizes: np.ndarray
 
     @staticmethod
     def unpacked(numbers: np.ndarray) -> Totals:
-        lengths = [CONTEXTS, CONTEXTS, ENDINGS, ENDINGS, 1, 1, ENDINGS, ENDINGS, 1, 1, 3]
-        parts = np.split(numbers[: sum(lengths)], np.cumsum(lengths)[:-1])
-        return Totals(*(Restaurants(*parts[i : i + 2]) for i in range(0, 10, 2)), parts[10])
-
-    def root_chance(self, customers, tables, words=1):
-        """Probability of words, or of so many together, in the restaurant of all words."""
-        uniform = self.root.new(STRENGTH) * words / (self.sizes[1] + 1)
-        return (customers - DISCOUNT * tables + uniform) / (STRENGTH + self.root.customers)
-
-    def ending_chance(self, customers, tables, ending, above):
+        """Totals of :func:`restaurant_numbers`; frequent words are seated in the restaurant of all words here."""
+        lengths = [CONTEXTS, CONTEXTS, ENDINGS, ENDINGS, 1, 1, 2]
+        *levels, (tokens, words), frequent = np.split(numbers, np.cumsum(lengths))
+        customers, count = frequent.reshape(2, -1)
+        words += (count > 0).sum()
+        new_table = (STRENGTH + DISCOUNT * (levels[5][0] + (count > 0).sum())) / (words + 1)
+        tables = seated(customers, np.full(len(customers), new_table), np.random.default_rng(len(customers)))
+        root = Restaurants(levels[4] + customers.sum(), levels[5] + tables.sum())
+        return Totals(Restaurants(*levels[:2]), Restaurants(*levels[2:4]), root, Restaurants(customers, tables), count, np.array([tokens, words]))
+
+    def root_chance(self, customers: np.ndarray, tables: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """Probability of words in the restaurant of all words; ``frequent`` is their row among frequent words, or -1."""
+        customers = np.where(frequent >= 0, padded(self.frequent.customers, frequent), customers)
+        tables = np.where(frequent >= 0, padded(self.frequent.tables, frequent), tables)
+        return (customers - DISCOUNT * tables + self.root.new(STRENGTH) / (self.sizes[1] + 1)) / (STRENGTH + self.root.customers)
+
+    def ending_chance(self, customers: np.ndarray, tables: np.ndarray, ending: np.ndarray, above: np.ndarray) -> np.ndarray:
         """Probability of words after an ending; ``above`` is theirs in the restaurant of all words."""
         own = customers - DISCOUNT * tables
         return (own + self.endings.new(STRENGTH)[ending] * above) / (STRENGTH + self.endings.customers[ending])
 
-    def others_share(self) -> np.ndarray:
-        """Per ending, how likely the next word is none of the frequent ones."""
-        above = self.root_chance(*self.frequent_root, self.sizes[2])
-        return np.maximum(1 - self.ending_chance(*self.frequent, np.arange(ENDINGS), above), 1e-12)
-
 
 class Counts(NamedTuple):
-    """Training counts of a partition's words: by word, by word and context (``pair``), and the pairs' words and endings (``place``)."""
+    """Training counts of a partition's words: by word, by word and context (``pair``), and the pairs' words and endings (``place``).
+
+    ``listed`` are the frequent words of the corpus, and ``frequent`` is each word's row there, or -1.
+    """
 
     words: np.ndarray
     total: np.ndarray
+    listed: np.ndarray
     frequent: np.ndarray
     pair: np.ndarray
     count: np.ndarray
@@ -141,33 +146,63 @@ def rows_of(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
     return np.where(known[row] == asked, row, -1)
 
 
+def padded(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``values`` at ``rows``, 0 where the row is -1."""
+    return np.append(values, 0)[rows]
+
+
+def narrow(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes each as the largest one needs, which the first byte tells."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def widened(data: bytes) -> np.ndarray:
+    """The numbers packed by :func:`narrow`."""
+    width = data[0]
+    size = 1 << (width - 1).bit_length()
+    return np.pad(np.frombuffer(data, np.uint8, offset=1).reshape(-1, width), ((0, 0), (0, size - width))).view(f"<u{size}").ravel()
+
+
+def packed_ids(doc_ids: np.ndarray) -> bytes:
+    """Ids as the first one and the steps between them, which are small where a table is in order of its ids."""
+    ids = doc_ids.astype(np.int64).view(np.uint64)
+    return ids[:1].tobytes() + narrow(np.diff(ids))
+
+
+def unpacked_ids(data: bytes) -> np.ndarray:
+    """The ids packed by :func:`packed_ids`."""
+    return np.cumsum(np.append(np.frombuffer(data, np.uint64, 1), widened(data[8:]).astype(np.uint64)), dtype=np.uint64).view(np.int64)
+
+
 def tokens_by_word(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """Packed tokens in the partition of their word: rare ones by document, frequent ones as training counts."""
+    """Packed tokens in the partition of their word, or for frequent ones of the word and the ending before it.
+
+    Rows hold either rare tokens, as hashes and contexts, or frequent ones, whose row among ``frequent`` and context are one number.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             doc_ids = block.column("doc_id").to_numpy()
             tokens, contexts, starts = token_stream(block.column("text"))
             owner = np.repeat(np.arange(len(doc_ids)), np.diff(starts))
+            learned = in_training(doc_ids)
             often = rows_of(frequent, tokens)
-            learned = (often >= 0) & in_training(doc_ids)[owner]
-            pairs, counts = np.unique(often[learned] * ENDINGS + contexts[learned] // PER_ENDING, return_counts=True)
-            rare = often < 0
-            tokens, contexts, owner = tokens[rare], contexts[rare], owner[rare]
+            known = often >= 0
+            part = tokens % np.uint64(parts)
+            part[known] = mixed_bits(tokens[known] + contexts[known] // np.uint64(PER_ENDING)) % np.uint64(parts)
+            group = (part.astype(np.int32) * 2 + known) * 2 + learned[owner]
+            order = np.argsort(group.astype(np.min_scalar_type(4 * parts)), kind="stable")
+            edges = np.searchsorted(group[order], np.arange(4 * parts + 1))
+            codes = np.where(known, often * CONTEXTS + contexts, contexts)
             rows = []
-            for of, hashes in ((0, tokens), (1, frequent[pairs // ENDINGS])):
-                part = (hashes % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                for number in np.flatnonzero(np.diff(edges)):
-                    own = order[edges[number] : edges[number + 1]]
-                    if of:
-                        rows.append((number, hashes[own], (pairs[own] % ENDINGS * PER_ENDING).astype(np.uint32), counts[own].astype("<i8"), None, None))
-                    else:
-                        first = np.flatnonzero(np.diff(owner[own], prepend=-1))
-                        rows.append((number, hashes[own], contexts[own], None, doc_ids[owner[own[first]]], np.diff(np.append(first, len(own)))))
-            raw = [[None if x is None else x.tobytes() for x in column] for column in list(zip(*rows))[1:]] if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array(c, pa.binary()) for c in raw)], [f.split()[0] for f in TOKENS.split(", ")])
+            for number in np.flatnonzero(np.diff(edges)):
+                own = order[edges[number] : edges[number + 1]]
+                first = np.flatnonzero(np.diff(owner[own], prepend=-1))
+                words = None if number & 2 else tokens[own].tobytes()
+                rows.append((number // 4, bool(number & 1), words, narrow(codes[own]), packed_ids(doc_ids[owner[own[first]]]), narrow(np.diff(np.append(first, len(own))))))
+            kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in TOKENS.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(pack, TOKENS).repartition(parts, "part").checkpoint()
 
@@ -178,27 +213,29 @@ def counted(words: np.ndarray, contexts: np.ndarray, weights: np.ndarray, freque
     pair, at = np.unique(row * CONTEXTS + contexts, return_inverse=True)
     place, place_of_pair = np.unique(pair // PER_ENDING, return_inverse=True)
     return Counts(
-        known, np.bincount(row, weights, len(known)).astype(np.int64), rows_of(frequent, known) >= 0,
+        known, np.bincount(row, weights, len(known)).astype(np.int64), frequent, rows_of(frequent, known),
         pair, np.bincount(at, weights, len(pair)).astype(np.int64), place, place_of_pair,
     )
 
 
-def unpacked(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> tuple[Counts, np.ndarray, np.ndarray, np.ndarray]:
-    """A partition's training counts, and its rare tokens: hashes, contexts and document ids."""
-    kinds = {"words": np.uint64, "contexts": np.uint32, "counts": np.int64, "doc_ids": np.int64, "sizes": np.int64}
-    rare, often = ([[np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]] for _ in range(2))
-    for batch in batches:
-        for row in batch.to_pylist():
-            row = {k: None if row[k] is None else np.frombuffer(row[k], kind) for k, kind in kinds.items()}
-            third = row["counts"] if row["doc_ids"] is None else np.repeat(row["doc_ids"], row["sizes"])
-            for held, new in zip(often if row["doc_ids"] is None else rare, (row["words"], row["contexts"], third)):
-                held.append(new)
-    (tokens, contexts, owners), (words, places, counts) = ([np.concatenate(x) for x in kind] for kind in (rare, often))
-    distinct, of = np.unique(owners, return_inverse=True)
-    learned = in_training(distinct)[of] if len(owners) else np.zeros(0, bool)
-    weights = np.concatenate([np.ones(int(learned.sum()), np.int64), counts])
-    found = counted(np.concatenate([tokens[learned], words]), np.concatenate([contexts[learned], places]), weights, frequent)
-    return found, tokens, contexts, owners
+def joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+    """One array of all, also of none."""
+    return np.concatenate([np.zeros(0, kind), *arrays], dtype=kind, casting="unsafe")
+
+
+def learned_counts(rows: list[dict], frequent: np.ndarray) -> Counts:
+    """Training counts of a partition's packed tokens."""
+    rare, often = ([r for r in rows if r["learned"] and (r["words"] is None) == kind] for kind in (False, True))
+    words, contexts = joined([np.frombuffer(r["words"], np.uint64) for r in rare], np.uint64), joined([widened(r["contexts"]) for r in rare], np.int64)
+    codes, counts = np.unique(joined([widened(r["contexts"]) for r in often], code_type(frequent)), return_counts=True)
+    codes = codes.astype(np.int64)
+    weights = np.concatenate([np.ones(len(words), np.int64), counts])
+    return counted(np.concatenate([words, frequent[codes // CONTEXTS]]), np.concatenate([contexts, codes % CONTEXTS]), weights, frequent)
+
+
+def code_type(frequent: np.ndarray) -> np.dtype:
+    """The smallest type for a frequent word's row and context in one number; short ones are sorted much faster."""
+    return np.min_scalar_type(len(frequent) * CONTEXTS)
 
 
 def seated(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -226,20 +263,17 @@ def sent_up(counts: Counts, pair: np.ndarray, seat_place, seat_word) -> Seating:
 
 def seatings(counts: Counts, rounds: list[Totals]) -> Iterator[Seating]:
     """The seating of each round so far and of the next one; a partition gets the same ones every time."""
-    frequent = counts.frequent[counts.pair // CONTEXTS]
     alone = lambda customers: np.minimum(customers, 1.0)
-    seating = sent_up(counts, np.where(frequent, counts.count, 1.0), alone, alone)
+    seating = sent_up(counts, alone(counts.count), alone, alone)
     yield seating
     random = np.random.default_rng(len(counts.pair))
     for totals in rounds:
         ending, word = counts.place % ENDINGS, counts.place // ENDINGS
-        root = totals.root_chance(seating.word_customers, seating.word)[word]
-        above = totals.ending_chance(seating.place_customers, seating.place, ending, root) / totals.others_share()[ending]
+        root = totals.root_chance(seating.word_customers, seating.word, counts.frequent)[word]
+        above = totals.ending_chance(seating.place_customers, seating.place, ending, root)
         new = totals.own.new(OWN_STRENGTH)[counts.pair % CONTEXTS] * above[counts.place_of_pair]
-        pair = counts.count.astype(float)
-        pair[~frequent] = seated(counts.count[~frequent], new[~frequent], random)
         seating = sent_up(
-            counts, pair, lambda customers: seated(customers, totals.endings.new(STRENGTH)[ending] * root, random),
+            counts, seated(counts.count, new, random), lambda customers: seated(customers, totals.endings.new(STRENGTH)[ending] * root, random),
             lambda customers: seated(customers, np.full(len(customers), totals.root.new(STRENGTH)[0] / (totals.sizes[1] + 1)), random),
         )
         yield seating
@@ -247,21 +281,19 @@ def seatings(counts: Counts, rounds: list[Totals]) -> Iterator[Seating]:
 
 def restaurant_numbers(counts: Counts, seating: Seating) -> np.ndarray:
     """A partition's part of all :class:`Totals`, in one row of numbers."""
-    rare, ending = ~counts.frequent[counts.pair // CONTEXTS], counts.place % ENDINGS
-    often = counts.frequent[counts.place // ENDINGS]
-    levels = [np.bincount(counts.pair[rare] % CONTEXTS, x[rare], CONTEXTS) for x in (counts.count, seating.pair)]
+    rare, ending = counts.frequent < 0, counts.place % ENDINGS
+    levels = [np.bincount(counts.pair % CONTEXTS, x, CONTEXTS) for x in (counts.count, seating.pair)]
     levels += [np.bincount(ending, x, ENDINGS) for x in (seating.place_customers, seating.place)]
-    levels += [[seating.word_customers.sum()], [seating.word.sum()]]
-    levels += [np.bincount(ending[often], x[often], ENDINGS) for x in (seating.place_customers, seating.place)]
-    levels += [[seating.word_customers[counts.frequent].sum()], [seating.word[counts.frequent].sum()]]
-    return np.concatenate([*levels, [counts.total.sum(), len(counts.words), counts.frequent.sum()]]).astype(float)
+    levels += [[seating.word_customers[rare].sum()], [seating.word[rare].sum()], [counts.total.sum(), rare.sum()]]
+    levels += [np.bincount(counts.frequent[~rare], x[~rare], len(counts.listed)) for x in (seating.word_customers, counts.total)]
+    return np.concatenate(levels).astype(float)
 
 
 def gathered_totals(tokens: DataFrame, frequent: np.ndarray, rounds: list[Totals]) -> Totals:
     """Seat the next round in every partition and add up its restaurants, a fixed number of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, *_ = unpacked(batches, frequent)
+        counts = learned_counts([row for batch in batches for row in batch.to_pylist()], frequent)
         *_, latest = seatings(counts, rounds)
         pieces = np.array_split(restaurant_numbers(counts, latest), PIECES)
         yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([x.tobytes() for x in pieces], pa.binary())], ["piece", "numbers"])
@@ -274,39 +306,40 @@ def gathered_totals(tokens: DataFrame, frequent: np.ndarray, rounds: list[Totals
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["piece", "numbers"])
 
     schema = "piece int, numbers binary"
-    rows = sorted(tokens.mapInArrow(count, schema).repartition(PIECES, "piece").mapInArrow(add_up, schema).collect())
+    learned = tokens.where("learned").select("learned", "words", "contexts")
+    rows = sorted(learned.mapInArrow(count, schema).repartition(PIECES, "piece").mapInArrow(add_up, schema).collect())
     return Totals.unpacked(np.concatenate([np.frombuffer(row.numbers) for row in rows]))
 
 
-def predictions(counts: Counts, rounds: list[Totals], asked: np.ndarray, contexts: np.ndarray, frequent: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Training count and mean predicted probability of each asked word, all ``frequent`` or none, in its context."""
-    row, ending = rows_of(counts.words, asked), contexts // PER_ENDING
+def predictions(counts: Counts, rounds: list[Totals], asked: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Training count and mean predicted probability of each asked word in its context."""
+    row, frequent, ending = rows_of(counts.words, asked), rows_of(counts.listed, asked), contexts // PER_ENDING
     place = np.where(row >= 0, rows_of(counts.place, row * ENDINGS + ending), -1)
-    pair = np.where(row >= 0, rows_of(counts.pair, row * CONTEXTS + contexts), -1)
+    pair = np.where(place >= 0, rows_of(counts.pair, row * CONTEXTS + contexts), -1)
     chance = np.zeros(len(asked))
-    padded = lambda values, at: np.append(values, 0)[at]
     for seating, totals in list(zip(seatings(counts, rounds[:-1]), rounds))[-AVERAGED:]:
-        root = totals.root_chance(padded(seating.word_customers, row), padded(seating.word, row))
+        root = totals.root_chance(padded(seating.word_customers, row), padded(seating.word, row), frequent)
         above = totals.ending_chance(padded(seating.place_customers, place), padded(seating.place, place), ending, root)
-        if frequent:
-            chance += above
-            continue
-        own = (padded(counts.count, pair) - DISCOUNT * padded(seating.pair, pair)) * totals.others_share()[ending]
+        own = padded(counts.count - DISCOUNT * seating.pair, pair)
         chance += (own + totals.own.new(OWN_STRENGTH)[contexts] * above) / (OWN_STRENGTH + totals.own.customers[contexts])
-    return padded(counts.total, row), chance / min(AVERAGED, len(rounds))
+    seen = np.where(frequent >= 0, padded(rounds[-1].frequent_count, frequent), padded(counts.total, row))
+    return seen, chance / min(AVERAGED, len(rounds))
 
 
-SUMS_ARROW = pa.schema([("part", pa.int32()), ("doc_ids", pa.binary()), ("sums", pa.binary())])
+SUMS = "part int, doc_ids binary, counts binary, base_scores binary, scores binary"
 
 
-def packed_sums(owners: np.ndarray, values: np.ndarray, parts: int) -> Iterator[dict]:
-    """Sums of ``values`` by document, one row for each partition of documents."""
-    doc_ids, of = np.unique(owners, return_inverse=True)
+def packed_sums(doc_ids: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Sums of ``values`` (tokens, known ones, both scores) by document, one row for each partition of documents."""
+    doc_ids, of = np.unique(doc_ids, return_inverse=True)
     sums = np.stack([np.bincount(of, x, len(doc_ids)) for x in values])
-    part = doc_ids % parts
-    for number in np.unique(part):
-        own = part == number
-        yield {"part": int(number), "doc_ids": doc_ids[own].tobytes(), "sums": sums[:, own].astype(float).tobytes()}
+    order = np.argsort(doc_ids % parts, kind="stable")
+    edges = np.searchsorted((doc_ids % parts)[order], np.arange(parts + 1))
+    numbers = np.flatnonzero(np.diff(edges))
+    groups = [order[edges[n] : edges[n + 1]] for n in numbers]
+    columns = [[packed_ids(doc_ids[g]) for g in groups], [narrow(sums[:2, g].astype(np.int64).ravel()) for g in groups]]
+    columns += [[sums[2, g].tobytes() for g in groups], [sums[3, g].astype("<f4").tobytes() for g in groups]]
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], [f.split()[0] for f in SUMS.split(", ")])
 
 
 def text_probabilities(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -324,52 +357,42 @@ def text_probabilities(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     rounds: list[Totals] = []
     for _ in range(ROUNDS):
         rounds.append(gathered_totals(tokens, often, rounds))
-    train_tokens, words, _ = rounds[-1].sizes
+    train_tokens, words = rounds[-1].sizes
     smoothing = np.log10(train_tokens + words + 1)
 
-    def frequent_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, *_ = unpacked(batches, often)
-        own = often[rows_of(counts.words, often) >= 0]
-        seen, chance = predictions(counts, rounds, np.repeat(own, ENDINGS), np.tile(np.arange(ENDINGS) * PER_ENDING, len(own)), True)
-        rows = [x.astype("<f4").tobytes() for x in np.log10(chance).reshape(-1, ENDINGS)]
-        yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(seen[::ENDINGS].astype(np.int64)), pa.array(rows, pa.binary())], ["word", "count", "chances"])
-
-    table = tokens.mapInArrow(frequent_table, "word long, count long, chances binary").collect()
-    count, chances = np.zeros(len(often), np.int64), np.zeros((len(often), ENDINGS), np.float32)
-    at = rows_of(often, np.array([r.word for r in table], np.int64).view(np.uint64))
-    if len(table):
-        count[at] = [r["count"] for r in table]
-        chances[at] = np.stack([np.frombuffer(r.chances, "<f4") for r in table])
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     names = [f.split()[0] for f in schema.split(", ")]
 
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, words, contexts, owners = unpacked(batches, often)
-        seen, chance = predictions(counts, rounds, words, contexts.astype(np.int64), False)
-        for row in packed_sums(owners, np.stack([np.ones(len(seen)), seen > 0, np.log10(seen + 1) - smoothing, np.log10(chance)]), parts):
-            yield pa.RecordBatch.from_pylist([row], schema=SUMS_ARROW)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        counts, doc_ids, sums = learned_counts(rows, often), [], []
+        for kind in (False, True):
+            own = [row for row in rows if (row["words"] is None) == kind]
+            if not own:
+                continue
+            if kind:
+                codes, of = np.unique(joined([widened(r["contexts"]) for r in own], code_type(often)), return_inverse=True)
+                asked, contexts = often[codes // CONTEXTS], codes.astype(np.int64) % CONTEXTS
+            else:
+                asked, contexts, of = joined([np.frombuffer(r["words"], np.uint64) for r in own], np.uint64), joined([widened(r["contexts"]) for r in own], np.int64), slice(None)
+            seen, chance = predictions(counts, rounds, asked, contexts)
+            sizes = joined([widened(r["sizes"]) for r in own], np.int64)
+            values = [np.add.reduceat(x[of], np.cumsum(sizes) - sizes) for x in ((seen > 0).astype(float), np.log10(seen + 1) - smoothing, np.log10(chance))]
+            doc_ids += [unpacked_ids(r["doc_ids"]) for r in own]
+            sums.append(np.stack([sizes, *values]))
+        if rows:
+            yield packed_sums(np.concatenate(doc_ids), np.concatenate(sums, axis=1), parts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
-            doc_ids, of = np.unique(np.concatenate([np.frombuffer(r["doc_ids"], np.int64) for r in rows]), return_inverse=True)
-            values = np.concatenate([np.frombuffer(r["sums"]).reshape(4, -1) for r in rows], axis=1)
+            doc_ids, of = np.unique(np.concatenate([unpacked_ids(r["doc_ids"]) for r in rows]), return_inverse=True)
+            values = [*np.concatenate([widened(r["counts"]).reshape(2, -1) for r in rows], axis=1)]
+            values += [np.concatenate([np.frombuffer(r[c], kind) for r in rows]) for c, kind in (("base_scores", "<f8"), ("scores", "<f4"))]
             sums = [np.bincount(of, x, len(doc_ids)) for x in values]
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids), *(pa.array(x.astype(kind)) for x, kind in zip(sums, (int, int, float, float)))], names)
 
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = np.log10(count + 1) - smoothing
-        for block in text_blocks(batches):
-            words, contexts, starts = token_stream(block.column("text"))
-            row = rows_of(often, words)
-            here = row >= 0
-            values = (here, here & (count[row] > 0), np.where(here, base[row], 0), np.where(here, chances[row, contexts // PER_ENDING], 0).astype(float))
-            sums = [segment_sums(x, starts) for x in values]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *(pa.array(x.astype(kind)) for x, kind in zip(sums, (int, int, float, float)))], names)
-
-    rare = tokens.mapInArrow(score_rare, "part int, doc_ids binary, sums binary").repartition(parts, "part").mapInArrow(add_up, schema)
-    scored = rare.unionByName(docs.select("doc_id", "text").mapInArrow(score_frequent, schema))
-    summed = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:]))
+    summed = tokens.mapInArrow(score, SUMS).repartition(parts, "part").mapInArrow(add_up, schema)
     doc_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")
     return summed.select(doc_id, held_out.alias("held_out"), "n_tokens", "n_known", F.lit(int(train_tokens)).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -16,22 +16,18 @@ def test_probabilities_of_all_words_add_up_to_one(n_frequent):
     words = np.minimum(random.zipf(1.3, 20_000), 200).astype(np.uint64)
     contexts = random.integers(0, 60, 20_000) * 700
     frequent = np.arange(1, n_frequent + 1, dtype=np.uint64)
-    often = np.isin(words, frequent)
-    contexts[often] = contexts[often] // model.PER_ENDING * model.PER_ENDING
     counts = model.counted(words, contexts, np.ones(len(words)), frequent)
     rounds = []
     for _ in range(model.ROUNDS):
         *_, latest = model.seatings(counts, rounds)
         rounds.append(model.Totals.unpacked(model.restaurant_numbers(counts, latest)))
-    others = np.append(np.setdiff1d(counts.words, frequent), np.uint64(999))  # the last one was never seen
+    asked = np.append(counts.words, np.uint64(999))  # the last one was never seen
     for context in (0, 700, 41_300, 99_999):
-        total = sum(
-            model.predictions(counts, rounds, asked, np.full(len(asked), context), kind)[1].sum() for asked, kind in ((frequent, True), (others, False))
-        )
-        assert total == pytest.approx(1, abs=1e-9)
+        assert model.predictions(counts, rounds, asked, np.full(len(asked), context))[1].sum() == pytest.approx(1, abs=1e-9)
 
 
-def test_learned_pairs_count_more_than_their_words(spark):
+@pytest.mark.parametrize("frequent", [1, 1_000])
+def test_learned_pairs_count_more_than_their_words(spark, frequent):
     # Made-up texts: "left17 right17" and the like always stand together; ids are chosen so that the last two are held out.
     random = np.random.default_rng(3)
     held_out = [i for i in range(5000) if zlib.crc32(str(i).encode()) % 7 == 2][-2:]
@@ -39,7 +35,7 @@ def test_learned_pairs_count_more_than_their_words(spark):
     together, apart = (" ".join(f"left{i} right{(i + step) % 40}" for i in range(40)) for step in (0, 7))
     rows = [*enumerate(texts), *zip(held_out, (together, apart)), (None, "left1 right1"), (None, None)]
     docs = spark.createDataFrame([(i, text, 1.0) for i, text in rows], "doc_id long, text string, score double")
-    found = {row.doc_id: row for row in model.text_probabilities(docs, frequent=1).collect()}
+    found = {row.doc_id: row for row in model.text_probabilities(docs, frequent=frequent).collect()}
     assert found[held_out[0]].held_out and found[held_out[0]].score > found[held_out[1]].score + 10
     assert found[held_out[0]].base_score == pytest.approx(found[held_out[1]].base_score)
 
