@@ -149,8 +149,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, leas
     keyed = keyed_rows(docs)
     gone = stored(repeated_lines(keyed.select("doc", "row.text"), least_words, least_words_edited), "lines-gone")
     # Names in the result come from ``docs`` alone, so no column of it can clash with those used here.
-    # Spark knows the stored table's size in bytes and picks the join; line numbers of a large corpus must not be broadcast.
-    rows = keyed.join(gone, "doc", "left")
+    # Line numbers of four bytes travel to the texts, which are shuffled only for a list of tens of megabytes.
+    rows = keyed.join(sent_whole_if_small(gone, entries_per_row=8), "doc", "left")
     text, lines = F.col("row.text"), F.col("gone")
     kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains(lines, at))
     left = F.when(lines.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")

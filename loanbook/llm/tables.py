@@ -24,13 +24,16 @@ __all__ = ["joined_by_key", "most_frequent", "read_corpus", "sent_whole_if_small
 SENT_ROWS = 500_000
 
 
-def sent_whole_if_small(side: DataFrame, most: int = SENT_ROWS) -> DataFrame:
-    """A narrow join side, broadcast if it has ``most`` rows at most, array entries counting as rows; beyond, both sides are shuffled."""
+def sent_whole_if_small(side: DataFrame, most: int = SENT_ROWS, entries_per_row: int = 1) -> DataFrame:
+    """A narrow join side, broadcast if it has ``most`` rows at most; beyond, both sides are shuffled.
+
+    So are they if its arrays hold more entries than that; of small ones, ``entries_per_row`` take the room of a row.
+    """
     if side.limit(most + 1).count() > most:
         return side
     lists = [F.coalesce(F.size(f.name), F.lit(0)) for f in side.schema.fields if isinstance(f.dataType, T.ArrayType)]
     entries = side.agg(F.sum(reduce(Column.__add__, lists))).first()[0] if lists else 0
-    return F.broadcast(side) if (entries or 0) <= most else side
+    return F.broadcast(side) if (entries or 0) <= most * entries_per_row else side
 
 
 def joined_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], rows_per_key: str, most: int = SENT_ROWS) -> DataFrame:

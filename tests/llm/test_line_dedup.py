@@ -59,3 +59,17 @@ def test_key_joins_agree_with_and_without_a_broadcast(spark):
     per_key = spark.createDataFrame([(1, 2), (2, 1), (4, 1)], "k int, n int")
     sent, shuffled = (joined_by_key(rows, per_key, ["k"], "n", most).select("k", "v", "n") for most in (3, 2))
     assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, shuffled.collect())) == [(1, "a", 2), (1, "a", 2), (2, "b", 1)]
+
+
+def test_a_short_list_of_removed_lines_travels_to_the_texts(spark, capsys):
+    line = " ".join(WORDS[:20])
+    docs = spark.createDataFrame([(1, line), (2, line)], "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = without_repeated_lines(docs)
+        found.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {row.doc_id: row.lines_removed for row in found.collect()} == {1: 0, 2: 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
