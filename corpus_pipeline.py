@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import bpe_codec, decontamination, line_dedup, ngram_join, quality_ranking
-from loanbook.llm.tables import read_corpus, sent_whole_if_small, stored
+from loanbook.llm.tables import read_corpus, sent_whole_if_small, small_batches, stored
 from loanbook.session import stored_so_far
 
 
@@ -27,13 +27,16 @@ def without(docs: DataFrame, judged: DataFrame, rejected: Column, since: int | N
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts; it learns from the corpus's labels and accepts all without any."""
     begun = stored_so_far()
-    return without(docs, quality_ranking.quality_scores(docs, read_corpus(spark, sf_dir, "labels")), F.col("predicted") == 0, begun)
+    with small_batches(spark):
+        scores = quality_ranking.quality_scores(docs, read_corpus(spark, sf_dir, "labels"))
+        return without(docs, scores, F.col("predicted") == 0, begun)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates; documents without words are no duplicates."""
     begun = stored_so_far()
-    return without(docs, ngram_join.similar_groups(docs), F.col("component_id") != F.col("doc_id"), begun)
+    with small_batches(spark):
+        return without(docs, ngram_join.similar_groups(docs), F.col("component_id") != F.col("doc_id"), begun)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +61,10 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with the ids of its tokens; null and empty texts have none."""
-    return bpe_codec.encode_texts(docs).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    begun = stored_so_far()
+    with small_batches(spark):
+        encoded = stored(bpe_codec.encode_texts(docs), "encoded", begun)
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

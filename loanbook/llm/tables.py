@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.operators.skew import salted_key_join
-from loanbook.session import stored
+from loanbook.session import session_settings, stored
 from loanbook.sources import parquet
 
 
@@ -18,7 +18,19 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet.table_path(folder, name))
 
 
-__all__ = ["joined_by_key", "most_frequent", "read_corpus", "sent_whole_if_small", "stored"]
+__all__ = ["joined_by_key", "most_frequent", "read_corpus", "sent_whole_if_small", "small_batches", "stored"]
+
+#: Whole texts that travel to Python together: some megabytes, where Spark's own 10,000 rows are tens of them.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession):
+    """Python steps that run inside the block get few texts at a time.
+
+    An executor holds a batch several times over, in its own memory and in that of each Python worker.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)})
+
 
 #: Rows of a few numbers each that are sent whole to every executor: some tens of megabytes.
 SENT_ROWS = 500_000

@@ -9,11 +9,11 @@ so :func:`legacy_parquet_session` sets them around one write and restores them.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import as_date
+from loanbook.session import session_settings
 
 LEGACY_WRITE_SETTINGS = {
     "spark.sql.parquet.writeLegacyFormat": "true",
@@ -21,19 +21,9 @@ LEGACY_WRITE_SETTINGS = {
 }
 
 
-@contextmanager
 def legacy_parquet_session(spark: SparkSession):
-    previous = {key: spark.conf.get(key, None) for key in LEGACY_WRITE_SETTINGS}
-    try:
-        for key, value in LEGACY_WRITE_SETTINGS.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """The legacy layout and calendar for all that is written inside the block."""
+    return session_settings(spark, LEGACY_WRITE_SETTINGS)
 
 
 def write_legacy_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

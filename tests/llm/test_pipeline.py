@@ -1,6 +1,7 @@
 """The whole corpus pipeline over a few made-up documents, and its stages on rows with null and repeated ids."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -47,3 +48,17 @@ def test_quality_without_labels_or_documents(spark):
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
     assert {row.predicted for row in quality_scores(docs, labels.limit(0)).collect()} == {1}
     assert quality_scores(docs.limit(0), labels).count() == 0
+
+
+def test_texts_travel_to_python_in_small_batches(spark, monkeypatch):
+    def batch_sizes(docs):
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([b"\0" * 4 * batch.num_rows])], ["token_ids"])
+
+        return docs.mapInArrow(sizes, "token_ids binary")
+
+    monkeypatch.setattr(corpus_pipeline.bpe_codec, "encode_texts", batch_sizes)
+    found = corpus_pipeline.token_ids(spark, spark.range(2_500, numPartitions=1), "").collect()
+    assert sorted(row.n_tokens for row in found) == [500, 1_000, 1_000]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
