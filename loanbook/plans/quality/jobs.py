@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.config import LedgerConfig
-from loanbook.operators import collisions, quality
+from loanbook.operators import collisions, quality, repeats
 from loanbook.plans.ledger.booking import loan_ledger_all_dates
 from loanbook.session import work_folder
 from loanbook.sources.parquet import LedgerInputs, read_table
@@ -23,9 +23,13 @@ def movements_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_duplicate_lines(spark: SparkSession, folder: str, cutoff_date=None) -> DataFrame:
-    """Ledger lines of all dates that occur more than once, with their number of copies."""
-    ledger = loan_ledger_all_dates(LedgerInputs.read(spark, folder), LedgerConfig(cutoff_date=cutoff_date))
-    return quality.repeated(ledger)
+    """Ledger lines of all dates that occur more than once, with their number of copies.
+
+    Only receipts and movements that can repeat a line are booked: all others need not be moved to be compared.
+    """
+    cfg = LedgerConfig(cutoff_date=cutoff_date)
+    inputs = repeats.repeating_inputs(LedgerInputs.read(spark, folder), cfg)
+    return quality.repeated(loan_ledger_all_dates(inputs, cfg))
 
 
 def unmatched_receipt_accounts(spark: SparkSession, folder: str) -> DataFrame:
