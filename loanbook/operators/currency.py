@@ -16,6 +16,19 @@ from loanbook.functions import normalize_currency
 
 CURRENCY = "g_detail_loan_currency_id"
 
+LINE_ACCOUNT = ("contract_entity_branch_id", "associated_contract_account_id")
+
+#: Tasks, and so files, that the rows of one date are spread over at most when they are gathered by date.
+DATE_PARTS = 16
+
+#: Lets a join use rows gathered by :func:`gathered_by_date` as they are, though it compares more columns than date and part.
+GATHERED_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def gathered_by_date(rows: DataFrame, date: str, *keys: str) -> DataFrame:
+    """Rows of one date in a few tasks, those with equal ``keys`` in the same one; ``_part`` tells them apart."""
+    return rows.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(DATE_PARTS))).hint("rebalance", date, "_part")
+
 
 def account_currencies(accounts: DataFrame) -> DataFrame:
     """Snapshot rows as join keys plus normalized currency, repeats kept."""
@@ -35,18 +48,25 @@ def _account_match(left: DataFrame, acc: DataFrame):
     )
 
 
-def attach_currency(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def attach_currency(lines: DataFrame, accounts: DataFrame, by_date: bool = False) -> DataFrame:
     """Left-join lines to the snapshot of their ``gf_operation_date``; one row per match.
 
     Lines without a match keep one row with a null currency. The snapshot is
     not broadcast by hint: adaptive execution converts the join to a broadcast
     at run time when the day's snapshot is measured to be small, and otherwise
     keeps a sort-merge join whose skewed partitions (a very busy account) it
-    splits.
+    splits. With ``by_date``, the lines are moved once, for the join and to
+    leave it gathered by date; a busy account then fills a task with one date's
+    lines at most.
     """
     acc = account_currencies(accounts)
-    joined = lines.join(acc, _account_match(lines, acc), "left")
-    return joined.drop("_acc_branch", "_acc_account", "_acc_date")
+    if by_date:
+        lines = lines if "_part" in lines.columns else gathered_by_date(lines, "gf_operation_date", *LINE_ACCOUNT)
+        acc = gathered_by_date(acc, "_acc_date", "_acc_branch", "_acc_account").withColumnRenamed("_part", "_acc_part")
+        match = _account_match(lines, acc) & (lines["_part"] == acc["_acc_part"])
+    else:
+        match = _account_match(lines, acc)
+    return lines.join(acc, match, "left").drop("_acc_branch", "_acc_account", "_acc_date", "_acc_part", "_part")
 
 
 def movement_currency_lookup(labelled: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -76,11 +96,17 @@ def movement_currency_sets(labelled: DataFrame, accounts: DataFrame) -> DataFram
     return movement_currency_lookup(keys, accounts).distinct()
 
 
-def attach_movement_currency(labelled: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each labelled movement once per distinct currency of its id on its date.
+def attach_movement_currency(labelled: DataFrame, accounts: DataFrame, by_date: bool = False) -> DataFrame:
+    """Each labelled movement once per distinct currency of its id on its date, gathered by date if ``by_date``.
 
     A row with a null id cannot match any currency set and keeps one row with a
     null currency, even when its account exists.
     """
-    sets = movement_currency_sets(labelled, accounts)
-    return labelled.join(sets, ["gf_operation_date", "g_movement_id"], "left")
+    keys = ["gf_operation_date", "g_movement_id"]
+    if by_date:
+        # As movement_currency_sets, but each distinct() finds its rows gathered for the join that follows.
+        named = labelled.where(F.col("g_movement_id").isNotNull()).select(*keys, *LINE_ACCOUNT)
+        found = attach_currency(gathered_by_date(named, "gf_operation_date", *LINE_ACCOUNT).distinct(), accounts, by_date)
+        sets = gathered_by_date(found.select(*keys, CURRENCY), *keys).distinct()
+        return gathered_by_date(labelled, *keys).join(sets, [*keys, "_part"], "left").drop("_part")
+    return labelled.join(movement_currency_sets(labelled, accounts), keys, "left")

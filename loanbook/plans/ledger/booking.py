@@ -26,26 +26,26 @@ from loanbook.functions import audit_timestamp
 from loanbook.operators.catalog import label_movements
 from loanbook.operators.components import component_sums, unpivot_components
 from loanbook.operators.conform import conform_ledger
-from loanbook.operators.currency import attach_currency, attach_movement_currency, movement_currency_sets
+from loanbook.operators.currency import CURRENCY, attach_currency, attach_movement_currency, movement_currency_sets
 from loanbook.sources.parquet import LedgerInputs, scan_accounts, scan_movements, scan_receipts
 
 
-def gathered_by_date(rows: DataFrame) -> DataFrame:
-    """Rows of one date in the same tasks, split when a date is large, for writing a few full files per date."""
-    return rows.hint("rebalance", "gf_operation_date")
-
-
 def book_receipts(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig, by_date: bool = False) -> DataFrame:
     """Receipt ledger lines for every date present in ``receipts``, those of one date together if ``by_date``."""
     # Receipts meet the snapshot before the reshape: the join probes (and, when
     # it shuffles, moves) one row per receipt instead of up to six lines, and
     # the stamp is parsed once per receipt.
     stamp = {"_audit_ts": audit_timestamp("movement_sequence_id", cfg.stamp_pattern)}
-    wide = component_sums(receipts, cfg.key_prefix, cfg.receipt_code, per_receipt=stamp)
-    with_currency = attach_currency(wide, accounts)
-    lines = unpivot_components(gathered_by_date(with_currency) if by_date else with_currency)
+    if by_date:
+        # Every receipt is moved here, so its id, longer than what it is made of, is built afterwards.
+        dated = receipts.withColumn("gf_operation_date", F.col("transaction_date"))
+        found = attach_currency(dated, accounts, by_date)
+        with_currency = component_sums(found, cfg.key_prefix, cfg.receipt_code, per_receipt=stamp | {CURRENCY: F.col(CURRENCY)})
+    else:
+        wide = component_sums(receipts, cfg.key_prefix, cfg.receipt_code, per_receipt=stamp)
+        with_currency = attach_currency(wide, accounts)
     return conform_ledger(
-        lines, user_column="user_audit_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
+        unpivot_components(with_currency), user_column="user_audit_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
     )
 
 
@@ -64,10 +64,9 @@ def book_movements(movements: DataFrame, catalog: DataFrame, accounts: DataFrame
                    by_date: bool = False) -> DataFrame:
     """Movement ledger lines for every date present in ``movements``, those of one date together if ``by_date``."""
     labelled = labelled_movements(movements, catalog, cfg)
-    with_currency = attach_movement_currency(labelled, accounts)
+    with_currency = attach_movement_currency(labelled, accounts, by_date)
     return conform_ledger(
-        gathered_by_date(with_currency) if by_date else with_currency, user_column="gf_audit_operuser_id",
-        cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern,
+        with_currency, user_column="gf_audit_operuser_id", cutoff=cfg.cutoff, stamp_pattern=cfg.stamp_pattern
     )
 
 
@@ -98,8 +97,8 @@ def loan_ledger_all_dates(inputs: LedgerInputs, cfg: LedgerConfig, dates: list |
     Equal to the union over dates D of :func:`loan_ledger_day` for D, computed as
     one plan instead of one job per date. ``dates`` restricts the run to some
     dates; the restriction is an ``IN`` list that reaches the Parquet scans.
-    ``by_date`` gathers the rows of each date in a few tasks, before receipts
-    are split into lines, so that far less is moved than lines would be.
+    ``by_date`` gathers the rows of each date in a few tasks, by the move that
+    their currency join needs anyway if ``GATHERED_JOIN_SETTINGS`` hold.
     """
     receipts, movements, accounts = inputs.receipts, inputs.movements, inputs.accounts
     if dates is not None:

@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 
 from loanbook.config import LedgerConfig, as_date
 from loanbook.functions.audit import arrival_day
+from loanbook.operators.currency import GATHERED_JOIN_SETTINGS
+from loanbook.operators.gains import gained_lines
 from loanbook.plans.ledger.booking import ledger_totals_all_dates, loan_ledger_all_dates, loan_ledger_day
 from loanbook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
-from loanbook.session import stored, work_folder
+from loanbook.session import session_settings, stored, work_folder
 from loanbook.sources.cutoff import read_if_written, with_kept_cutoff
 from loanbook.sources.parquet import LedgerInputs, read_table
 from loanbook.sources.sinks import legacy_parquet_session, write_date_partition, write_legacy_parquet
@@ -75,12 +77,15 @@ def _write_empty_partitions(spark: SparkSession, root: str, days: set[dt.date])
         write_date_partition(spark.createDataFrame([], LEDGER_SCHEMA), root, PARTITION, day)
 
 
-def _replace_partitions(ledger: DataFrame, root: str) -> None:
+def replace_partitions(ledger: DataFrame, root: str) -> None:
     """Replace the partitions of the dates in ``ledger``; those of other dates are not touched.
 
-    ``ledger`` is booked ``by_date``, so each date gets a few full files rather than one per upstream task.
+    ``ledger`` is booked ``by_date``, so each date gets a few full files rather than one per upstream task. A task
+    holds few dates and keeps a file open for each; otherwise it would sort its lines by date first, on disk if many.
     """
-    with legacy_parquet_session(ledger.sparkSession):
+    spark = ledger.sparkSession
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+    with legacy_parquet_session(spark), session_settings(spark, GATHERED_JOIN_SETTINGS | open_files):
         (
             ledger.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -115,7 +120,7 @@ def ledger_backfill(
     for batch in (pending[i:i + dates_per_job] for i in range(0, len(pending), dates_per_job)):
         ledger = loan_ledger_all_dates(inputs, cfg, dates=batch, by_date=True)
         _write_empty_partitions(spark, out, set(ledger_dates(spark, out, batch)))
-        _replace_partitions(ledger, out)
+        replace_partitions(ledger, out)
         _write_empty_partitions(spark, out, set(batch) - set(ledger_dates(spark, out, batch)))
         done = spark.createDataFrame([(d,) for d in batch], T.StructType([T.StructField("business_date", T.DateType())]))
         done.coalesce(1).write.mode("append").parquet(f"{out}/{DONE_FOLDER}")
@@ -132,7 +137,7 @@ def ledger_late_refresh(
 
     Only those dates' partitions are replaced, each whole, so a rerun after a stop neither loses nor repeats lines
     and a rerun without new rows gains none. Returns each distinct line that has more copies than before, with
-    ``copies_added``; it is written before the ledger folder changes. A date that was stored before keeps the cutoff
+    ``copies_added``; all it is read from is written before the ledger folder changes. A date that was stored before keeps the cutoff
     date of its lines, whichever run they are from; the others take the folder's own, or else the latest one found.
     """
     inputs = LedgerInputs.read(spark, folder)
@@ -147,12 +152,11 @@ def ledger_late_refresh(
     booked = loan_ledger_all_dates(inputs, cfg, dates=days, by_date=True)
     booked = booked.join(F.broadcast(cutoffs), PARTITION, "left")  # a row per calendar day
     booked = booked.withColumn("gf_cutoff_date", F.coalesce("kept_cutoff", "gf_cutoff_date"))
-    fresh = stored(booked.select(*LEDGER_COLUMNS), "refreshed_ledger")
+    with session_settings(spark, GATHERED_JOIN_SETTINGS):
+        fresh = stored(booked.select(*LEDGER_COLUMNS), "refreshed_ledger")
     before = stored_lines.where(F.col(PARTITION).isin(days))
-    copies = fresh.withColumn("_copies", F.lit(1)).unionByName(before.withColumn("_copies", F.lit(-1)))
-    gained = copies.groupBy(*LEDGER_COLUMNS).agg(F.sum("_copies").alias("copies_added")).where("copies_added > 0")
-    gained = stored(gained, "gained_lines")
-    _replace_partitions(fresh, ledger_folder)
+    gained = gained_lines(fresh, before, ledger_dates(spark, ledger_folder, days))
+    replace_partitions(fresh, ledger_folder)
     return gained
 
 

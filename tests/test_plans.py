@@ -5,9 +5,11 @@ import io
 import re
 
 from loanbook.config import LedgerConfig
+from loanbook.operators.currency import GATHERED_JOIN_SETTINGS
 from loanbook.plans.ledger import jobs as ledger
-from loanbook.plans.ledger.booking import loan_ledger_all_dates
+from loanbook.plans.ledger.booking import book_receipts, loan_ledger_all_dates
 from loanbook.plans.steps import jobs as steps
+from loanbook.session import session_settings
 from loanbook.sources.parquet import LedgerInputs
 from tests.conftest import data_folder
 
@@ -104,3 +106,11 @@ def test_dates_are_gathered_before_receipts_become_lines(spark):
     ledger = loan_ledger_all_dates(LedgerInputs.read(spark, data_folder()), LedgerConfig(), by_date=True)
     plan = ledger._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("Expand") < plan.index("RebalancePartitions")
+
+
+def test_receipts_gathered_by_date_are_moved_once(spark):
+    inputs = LedgerInputs.read(spark, data_folder())
+    with session_settings(spark, GATHERED_JOIN_SETTINGS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = book_receipts(inputs.receipts, inputs.accounts, LedgerConfig(), by_date=True)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the receipts and the snapshots
