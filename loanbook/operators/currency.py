ledger_late_refresh: tasks hold fewer rows and no longer sort them

Symptom: ledger_late_refresh spills to disk when it books dates again and replaces their partitions.
Evidence: With 8 shuffle partitions and 2 GB for 6 cores, Spark's event log over 71 MB of input shows 318 MB spilled: 186 while sorting lines by date to write partitions, 132 in tasks that sort whole receipts for the snapshot join and write the lines.
Fix: Booking tasks take 8 MB of moved rows. Snapshots measured to be small are looked up by hash, larger ones still by sorting. A task writes up to 31 dates side by side; more dates are replaced in batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2493 -> 2608 s, shuffle 4.41 -> 4.42 GB, spill 1.49 -> 0.00 GB, read 7.34 -> 7.71 GB, longest task 32 -> 41 s, peak JVM execution memory of a task 520 -> 336 MB; at 6 GB of input CPU 12346 -> 12176 s, shuffle 26.21 -> 26.18 GB, spill 0.87 -> 0.00 GB, read 42.70 -> 42.67 GB, longest task 47 -> 53 s, peak JVM execution memory of a task 839 -> 721 MB; with hot keys, at 1 GB of input CPU 2662 -> 2499 s, shuffle 4.30 -> 4.32 GB, spill 1.65 -> 0.00 GB, read 7.25 -> 7.62 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 520 -> 302 MB.

@@ -21,13 +21,19 @@ LINE_ACCOUNT = ("contract_entity_branch_id", "associated_contract_account_id")
 #: Tasks, and so files, that the rows of one date are spread over at most when they are gathered by date.
 DATE_PARTS = 16
 
-#: Lets a join use rows gathered by :func:`gathered_by_date` as they are, though it compares more columns than date and part.
-GATHERED_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+GATHERED_JOIN_SETTINGS = {
+    # Lets a join use rows gathered by :func:`gathered_by_date` as they are, though it compares more columns than date and part.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Moved rows grow some tenfold in memory once they are ledger lines, so a task takes few of them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Snapshots measured to be this small in every task are looked up by hash; otherwise all receipts are held to be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
+}
 
 
-def gathered_by_date(rows: DataFrame, date: str, *keys: str) -> DataFrame:
-    """Rows of one date in a few tasks, those with equal ``keys`` in the same one; ``_part`` tells them apart."""
-    return rows.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(DATE_PARTS))).hint("rebalance", date, "_part")
+def gathered_by_date(rows: DataFrame, date: str, *keys: str, part: str = "_part") -> DataFrame:
+    """Rows of one date in a few tasks, those with equal ``keys`` in the same one; ``part`` tells them apart."""
+    return rows.withColumn(part, F.pmod(F.xxhash64(*keys), F.lit(DATE_PARTS))).hint("rebalance", date, part)
 
 
 def account_currencies(accounts: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def attach_currency(lines: DataFrame, accounts: DataFrame, by_date: bool = False
     acc = account_currencies(accounts)
     if by_date:
         lines = lines if "_part" in lines.columns else gathered_by_date(lines, "gf_operation_date", *LINE_ACCOUNT)
-        acc = gathered_by_date(acc, "_acc_date", "_acc_branch", "_acc_account").withColumnRenamed("_part", "_acc_part")
+        acc = gathered_by_date(acc, "_acc_date", "_acc_branch", "_acc_account", part="_acc_part")
         match = _account_match(lines, acc) & (lines["_part"] == acc["_acc_part"])
     else:
         match = _account_match(lines, acc)

@@ -30,6 +30,12 @@ PARTITION = "gf_operation_date"
 DONE_FOLDER = "_completed_dates"
 CUTOFF_FOLDER = "_cutoff_date"
 
+#: Dates that a task writes side by side, a month's; a task with more sorts its lines by date first, on disk if many.
+OPEN_DATES = 31
+BY_DATE_SETTINGS = GATHERED_JOIN_SETTINGS | {
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DATES + 1)  # sorting begins when this is reached
+}
+
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """A ledger folder read back with the ledger's declared schema and column order."""
@@ -80,12 +86,10 @@ def _write_empty_partitions(spark: SparkSession, root: str, days: set[dt.date])
 def replace_partitions(ledger: DataFrame, root: str) -> None:
     """Replace the partitions of the dates in ``ledger``; those of other dates are not touched.
 
-    ``ledger`` is booked ``by_date``, so each date gets a few full files rather than one per upstream task. A task
-    holds few dates and keeps a file open for each; otherwise it would sort its lines by date first, on disk if many.
+    ``ledger`` is booked ``by_date``, so each date gets a few full files rather than one per upstream task.
     """
     spark = ledger.sparkSession
-    open_files = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-    with legacy_parquet_session(spark), session_settings(spark, GATHERED_JOIN_SETTINGS | open_files):
+    with legacy_parquet_session(spark), session_settings(spark, BY_DATE_SETTINGS):
         (
             ledger.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -152,11 +156,13 @@ def ledger_late_refresh(
     booked = loan_ledger_all_dates(inputs, cfg, dates=days, by_date=True)
     booked = booked.join(F.broadcast(cutoffs), PARTITION, "left")  # a row per calendar day
     booked = booked.withColumn("gf_cutoff_date", F.coalesce("kept_cutoff", "gf_cutoff_date"))
-    with session_settings(spark, GATHERED_JOIN_SETTINGS):
-        fresh = stored(booked.select(*LEDGER_COLUMNS), "refreshed_ledger")
+    batches = [days[i:i + OPEN_DATES] for i in range(0, len(days), OPEN_DATES)]
+    with session_settings(spark, BY_DATE_SETTINGS):
+        fresh = stored(booked.select(*LEDGER_COLUMNS), "refreshed_ledger", by=(PARTITION,) if len(batches) > 1 else ())
     before = stored_lines.where(F.col(PARTITION).isin(days))
     gained = gained_lines(fresh, before, ledger_dates(spark, ledger_folder, days))
-    replace_partitions(fresh, ledger_folder)
+    for batch in batches:
+        replace_partitions(fresh.where(F.col(PARTITION).isin(batch)), ledger_folder)
     return gained
 
 

@@ -85,14 +85,15 @@ def stored_so_far() -> int:
     return len(_written)
 
 
-def stored(table: DataFrame, job: str, since: int | None = None) -> DataFrame:
+def stored(table: DataFrame, job: str, since: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``table`` to the shared folder and read it back: later passes start from it, also after a lost executor.
 
     With ``since``, the tables written from then on only led to this one and are removed once it is complete.
+    A filter on the columns ``by`` then reads only the rows it keeps; these columns come last.
     """
     spark = table.sparkSession
     path = work_folder(spark, job)
-    table.write.option("compression", "zstd").parquet(path)
+    table.write.option("compression", "zstd").partitionBy(*by).parquet(path)
     if since is not None:
         for old in _written[since:]:
             folder = spark._jvm.org.apache.hadoop.fs.Path(old)

@@ -114,3 +114,13 @@ def test_receipts_gathered_by_date_are_moved_once(spark):
         lines = book_receipts(inputs.receipts, inputs.accounts, LedgerConfig(), by_date=True)
         plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the receipts and the snapshots
+
+
+def test_receipts_gathered_by_date_are_not_sorted_to_find_small_snapshots(spark):
+    inputs = LedgerInputs.read(spark, data_folder())
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, GATHERED_JOIN_SETTINGS | shuffled):
+        lines = book_receipts(inputs.receipts, inputs.accounts, LedgerConfig(), by_date=True)
+        lines.collect()
+        plan = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

@@ -148,6 +148,21 @@ def test_refresh_books_late_rows_and_leaves_other_dates_alone(spark, scratch):
     assert jobs.ledger_late_refresh(spark, source, out).count() == 0 and jobs.read_ledger(spark, out).count() == 3
 
 
+def test_refresh_of_many_dates_replaces_each_of_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "OPEN_DATES", 2)
+    out, source = f"{scratch}/ledger", f"{scratch}/source"
+    # Made-up receipts of five dates, each arriving after the last run.
+    late = [
+        receipt_row("A1", movement_capital_amount=Decimal(day), transaction_date=dt.date(2022, 6, day), movement_sequence_id="2022-06-17-01.01.01.000001")
+        for day in range(1, 6)
+    ]
+    for name, rows in {"receipts": late, "movements": [], "accounts": [], "catalog_values": []}.items():
+        spark.createDataFrame(rows, INPUT_SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    gained = jobs.ledger_late_refresh(spark, source, out, cutoff_date="2022-07-01")
+    assert sorted((r.gf_operation_date.day, r.gf_detail_loan_amount, r.copies_added) for r in gained.collect()) == [(d, d, 1) for d in range(1, 6)]
+    assert sorted((r.gf_operation_date.day, r.gf_detail_loan_amount) for r in jobs.read_ledger(spark, out).collect()) == [(d, d) for d in range(1, 6)]
+
+
 def test_refresh_keeps_the_cutoff_of_an_earlier_daily_run(spark, scratch):
     out, source = f"{scratch}/ledger", f"{scratch}/source"
     # Made-up receipt that arrives two days after the last run, and is already in the ledger.
