@@ -115,40 +115,36 @@ TOTAL_KEYS = ["gf_operation_date", "g_detail_loan_type", "g_detail_loan_currency
 
 def receipt_totals(receipts: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
                    by_branch: bool = False) -> DataFrame:
-    """Line count and amount of the receipt ledger per (date, type, currency), aggregated early.
+    """Line count and amount of the receipt ledger per (date, type, currency).
 
-    Lines are first summed per account, day and type, so the snapshot join
-    sees one row per account-day-type however many receipts a busy account
-    has; each matching snapshot row then repeats that partial total, exactly
-    as it repeats every line in the ledger itself.
+    Receipts meet the snapshot before the reshape, so the join moves one row
+    per receipt, once, and adaptive execution splits a busy account; each
+    matching snapshot row repeats the lines, exactly as in the ledger itself.
+    The sums take more room than the amounts they are made of, so they follow.
     """
-    lines = unpivot_components(component_sums(receipts, cfg.key_prefix, cfg.receipt_code))
-    partial = lines.groupBy(
-        "gf_operation_date", "contract_entity_branch_id", "associated_contract_account_id", "g_detail_loan_type"
-    ).agg(F.count(F.lit(1)).alias("_lines"), F.sum("gf_detail_loan_amount").alias("_amount"))
-    with_currency = attach_currency(partial, accounts)
+    found = attach_currency(receipts.withColumn("gf_operation_date", F.col("transaction_date")), accounts)
+    wide = component_sums(found, cfg.key_prefix, cfg.receipt_code, per_receipt={CURRENCY: F.col(CURRENCY)})
+    with_currency = unpivot_components(wide)
     keys = [*TOTAL_KEYS, "contract_entity_branch_id"] if by_branch else TOTAL_KEYS
     return with_currency.groupBy(*keys).agg(
-        F.sum("_lines").alias("line_count"), F.sum("_amount").alias("total_amount")
+        F.count(F.lit(1)).alias("line_count"), F.sum("gf_detail_loan_amount").alias("total_amount")
     )
 
 
 def movement_totals(movements: DataFrame, catalog: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
                     by_branch: bool = False) -> DataFrame:
-    """Line count and amount of the movement ledger per (date, type, currency), aggregated early.
+    """Line count and amount of the movement ledger per (date, type, currency).
 
-    Labelled rows are summed per (date, id, label) before meeting the per-id
-    currency sets; each currency of the set repeats the partial total.
+    Few movements share an id, so summing them per id first would move them
+    twice; they meet the per-id currency sets as they are, and adaptive
+    execution splits an id that carries very many.
     """
     labelled = labelled_movements(movements, catalog, cfg)
     sets = movement_currency_sets(labelled, accounts)
     branch = ["contract_entity_branch_id"] if by_branch else []
-    partial = labelled.groupBy("gf_operation_date", "g_movement_id", "g_detail_loan_type", *branch).agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("gf_detail_loan_amount").alias("_amount")
-    )
-    with_currency = partial.join(sets, ["gf_operation_date", "g_movement_id"], "left")
+    with_currency = labelled.join(sets, ["gf_operation_date", "g_movement_id"], "left")
     return with_currency.groupBy(*TOTAL_KEYS, *branch).agg(
-        F.sum("_lines").alias("line_count"), F.sum("_amount").alias("total_amount")
+        F.count(F.lit(1)).alias("line_count"), F.sum("gf_detail_loan_amount").alias("total_amount")
     )
 
 

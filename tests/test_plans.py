@@ -7,7 +7,7 @@ import re
 from loanbook.config import LedgerConfig
 from loanbook.operators.currency import GATHERED_JOIN_SETTINGS
 from loanbook.plans.ledger import jobs as ledger
-from loanbook.plans.ledger.booking import book_receipts, loan_ledger_all_dates
+from loanbook.plans.ledger.booking import book_receipts, loan_ledger_all_dates, movement_totals, receipt_totals
 from loanbook.plans.steps import jobs as steps
 from loanbook.session import session_settings
 from loanbook.sources.parquet import LedgerInputs
@@ -124,3 +124,13 @@ def test_receipts_gathered_by_date_are_not_sorted_to_find_small_snapshots(spark)
         lines.collect()
         plan = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_totals_move_receipts_and_movements_once_to_find_their_currency(spark):
+    inputs, cfg = LedgerInputs.read(spark, data_folder()), LedgerConfig()
+    receipts = receipt_totals(inputs.receipts, inputs.accounts, cfg)
+    movements = movement_totals(inputs.movements, inputs.catalog, inputs.accounts, cfg)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = [totals._jdf.queryExecution().executedPlan().toString() for totals in (receipts, movements)]
+    # The receipts, the snapshots and the totals; for movements also the catalog and the currencies of each movement id.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [3, 11]
